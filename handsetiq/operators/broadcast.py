@@ -1,0 +1,19 @@
+"""Size-checked broadcast: broadcast a join side only when it is proven small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The check runs a bounded count (it stops reading after ``max_rows + 1``
+    rows). Past the bound the side is returned unmarked, so Spark plans a
+    shuffle join and adaptive execution may still broadcast it at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
