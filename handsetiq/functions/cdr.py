@@ -56,7 +56,7 @@ def call_duration_seconds(start: Column, end: Column) -> Column:
 
 def parse_day(c: Column) -> Column:
     """A yyyyMMdd text as a date; null when it is not eight digits forming a real date."""
-    return F.when(F.coalesce(c.rlike(DAY_PATTERN), F.lit(False)), F.try_to_date(c, F.lit("yyyyMMdd")))
+    return F.when(F.coalesce(c.rlike(DAY_PATTERN), F.lit(False)), F.try_to_date(c, "yyyyMMdd"))
 
 
 def log_file_day(file_name: Column) -> Column:
