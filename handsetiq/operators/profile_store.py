@@ -1,0 +1,133 @@
+"""A durable current-profile table kept as a base snapshot plus per-batch deltas.
+
+Every profile row carries ``src``: the ordering key of the subscriber row it
+came from (month, file_name, then the usage-history tie-break order), or null
+for rows of the original stored table. The current table keeps, per IMSI, the
+row with the greatest ``src``. That merge is commutative and idempotent, so
+files may arrive in any order, a month may be reloaded, and a replayed batch
+changes nothing; an older month can never overwrite a newer profile.
+
+Each applied batch writes only the rows that change the table (``deltas/v=N``)
+and then records its version in a commit log; a version already in the log is
+skipped. ``compact`` folds the deltas into a new base.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from handsetiq.operators import usage as usage_ops
+from handsetiq.operators.profiles import PROFILE_COLUMNS
+
+SRC_FIELDS = [
+    ("month", "string"), ("file_name", "string"), ("data", "int"), ("call_duration", "int"), ("msg_num", "int"),
+    ("ARPU", "int"), ("brand", "string"), ("model", "string"), ("net", "int"), ("sex", "int"), ("age", "int"),
+]
+SRC_TYPE = "struct<" + ",".join(f"{n}:{t}" for n, t in SRC_FIELDS) + ">"
+STATE_SCHEMA = "IMSI string, net int, sex int, age int, brand string, model string, src " + SRC_TYPE
+DELTA_SCHEMA = STATE_SCHEMA + ", v int"
+COMMIT_SCHEMA = "v int, label string"
+
+
+def candidate_rows(raw: DataFrame) -> DataFrame:
+    """Per IMSI of a batch, its winning row as a state row (with ``src``)."""
+    latest = usage_ops.latest_month_rows(raw)
+    src = F.struct(*[F.col(n) for n, _ in SRC_FIELDS]).cast(SRC_TYPE)
+    return latest.select(*PROFILE_COLUMNS, src.alias("src"))
+
+
+def merge_latest(rows: DataFrame) -> DataFrame:
+    """Per IMSI keep the row with the greatest ``src`` (null lowest); a partial aggregate."""
+    w = F.max(F.struct(F.col("src"), *[F.col(c) for c in PROFILE_COLUMNS[1:]])).alias("_w")
+    return rows.groupBy("IMSI").agg(w).select("IMSI", *[F.col(f"_w.{c}").alias(c) for c in PROFILE_COLUMNS[1:]], F.col("_w.src").alias("src"))
+
+
+class ProfileStore:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    @property
+    def base_path(self) -> str:
+        return f"{self.root}/base"
+
+    @property
+    def deltas_path(self) -> str:
+        return f"{self.root}/deltas"
+
+    @property
+    def commits_path(self) -> str:
+        return f"{self.root}/commits"
+
+    # ---- setup ----
+    def exists(self) -> bool:
+        try:
+            self.spark.read.schema(STATE_SCHEMA).parquet(self.base_path).limit(0).collect()
+            return True
+        except AnalysisException:
+            return False
+
+    def initialize(self, stored: DataFrame) -> "ProfileStore":
+        """Create the base from a stored profile table (once; later calls keep the store)."""
+        if not self.exists():
+            base = stored.select(
+                F.col("imsi").alias("IMSI"), "net", "sex", "age", "brand", "model", F.lit(None).cast(SRC_TYPE).alias("src")
+            )
+            base.write.mode("overwrite").parquet(self.base_path)
+        return self
+
+    # ---- commit log ----
+    def commits(self) -> list[tuple[int, str]]:
+        try:
+            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
+        except AnalysisException:
+            return []
+        return sorted((r["v"], r["label"]) for r in rows)
+
+    def _commit(self, version: int, label: str) -> None:
+        self.spark.createDataFrame([(version, label)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+
+    # ---- reads ----
+    def _deltas(self, versions: list[int]) -> DataFrame | None:
+        if not versions:
+            return None
+        d = self.spark.read.schema(DELTA_SCHEMA).parquet(self.deltas_path)
+        return d.where(F.col("v").isin(versions)).drop("v")
+
+    def current_state(self, below: int | None = None) -> DataFrame:
+        versions = [v for v, _ in self.commits() if below is None or v < below]
+        base = self.spark.read.schema(STATE_SCHEMA).parquet(self.base_path)
+        deltas = self._deltas(versions)
+        return base if deltas is None else merge_latest(base.unionByName(deltas))
+
+    def current(self) -> DataFrame:
+        """The current-profile table (IMSI, net, sex, age, brand, model)."""
+        return self.current_state().select(*PROFILE_COLUMNS)
+
+    # ---- writes ----
+    def apply(self, raw_batch: DataFrame, version: int, label: str) -> int:
+        """Merge one batch of raw subscriber rows as ``version``; returns rows written.
+
+        A version already committed is skipped, so replays are no-ops.
+        """
+        if any(v == version for v, _ in self.commits()):
+            return 0
+        cand = candidate_rows(raw_batch)
+        cur = self.current_state(below=version).select("IMSI", F.col("src").alias("_cur"))
+        j = cand.join(cur, "IMSI", "left")
+        newer = F.col("_cur").isNull() | (F.struct(F.col("src")) > F.struct(F.col("_cur")))
+        delta = j.where(newer).drop("_cur").withColumn("v", F.lit(version))
+        delta.write.mode("overwrite").parquet(f"{self.deltas_path}/v={version}")
+        self._commit(version, label)
+        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.deltas_path}/v={version}").count()
+
+    def next_version(self) -> int:
+        c = self.commits()
+        return (c[-1][0] + 1) if c else 1
+
+    def compact(self, new_root: str) -> "ProfileStore":
+        """Write the current state as the base of a new store at ``new_root``."""
+        self.current_state().write.mode("overwrite").parquet(f"{new_root.rstrip('/')}/base")
+        return ProfileStore(self.spark, new_root)

@@ -29,7 +29,7 @@ def _relative_name(root: str) -> F.Column:
 def read_subscriber_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Headed monthly subscriber CSV files, all fields as text, plus ``file_name``."""
     df = (
-        spark.read.option("header", "true").option("encoding", "UTF-8").option("mode", "PERMISSIVE")
+        spark.read.option("header", "true").option("encoding", "UTF-8").option("escape", '"').option("mode", "PERMISSIVE")
         .schema(SUBSCRIBER_CSV_SCHEMA).csv(paths)
     )
     return df.select("*", F.col("_metadata.file_name").alias("file_name"))
