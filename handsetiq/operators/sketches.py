@@ -21,10 +21,26 @@ def approx_distinct_by(df: DataFrame, group_cols: list[str], value_col: str, rsd
 
 
 def approx_quantiles_by(
-    df: DataFrame, group_cols: list[str], value_col: str, probs: list[float], names: list[str], accuracy: int = 10000
+    df: DataFrame,
+    group_cols: list[str],
+    value_col: str,
+    probs: list[float],
+    names: list[str],
+    rank_tolerance: float = 0.01,
+    accuracy: int = 100000,
 ) -> DataFrame:
-    """Count and approximate quantiles (values that occur) per group; rank error about n/accuracy."""
-    q = F.percentile_approx(value_col, probs, accuracy).alias("_q")
+    """Count and approximate quantiles per group; each result is a value that occurs.
+
+    A returned value d for target q has between (q - rank_tolerance) * n and
+    (q + rank_tolerance) * n + 1 rows at or below it whenever such a value
+    exists. Spark returns the smallest value whose cumulative count reaches
+    the requested fraction, so asking for the bottom of that window (plus the
+    summary's own rank error of n / accuracy) gives the smallest qualifying
+    value, the one least pushed past the window by ties.
+    """
+    margin = 2.0 / accuracy
+    targets = [max(0.0, min(1.0, p - rank_tolerance + margin)) for p in probs]
+    q = F.percentile_approx(value_col, targets, accuracy).alias("_q")
     g = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("calls"), q)
     return g.select(*group_cols, "calls", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)])
 

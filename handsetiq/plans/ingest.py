@@ -30,3 +30,24 @@ def current_profiles_incremental_restart(
     resumed.reingest(raw, reload_month)
     resumed.run(raw, stored)
     return resumed.profiles.current()
+
+
+def save_table_modes(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Exercise every save mode on a fresh target built from the stored profile table.
+
+    One row per step: the mode used, what happened, and the target's row count after it.
+    """
+    from handsetiq.sources.sinks import save_table
+
+    profiles = tables.stored_profiles(spark, base_dir)
+    target = (target_dir or new_work_dir(spark, "save-modes")) + "/profiles"
+    steps = []
+    for i, mode in enumerate(["ignore", "error", "append", "ignore", "overwrite", "error"], start=1):
+        try:
+            save_table(profiles, target, mode)
+            outcome = "written" if mode != "ignore" or i == 1 else "skipped"
+        except Exception as exc:
+            outcome = "failed: target exists" if "exist" in str(exc).lower() else f"failed: {type(exc).__name__}"
+        rows = spark.read.parquet(target).count()
+        steps.append((i, mode, outcome, rows))
+    return spark.createDataFrame(steps, "step int, mode string, outcome string, rows bigint")
