@@ -57,67 +57,74 @@ def connected_components(edge_pairs: DataFrame, max_iterations: int = 100) -> Da
     Min-label propagation with pointer jumping: each round a vertex takes the
     smallest label among itself and its neighbours, then jumps to its label's
     label. Labels only decrease and always name a vertex of the same component,
-    so the fixed point is the component minimum. Rounds grow with the log of
-    the component diameter thanks to the jumps.
+    so the fixed point is the component minimum; the jumps make the number of
+    rounds grow with the log of the component diameter. The adjacency list is
+    hash-partitioned by vertex once, so each round shuffles only label
+    messages, and each round's labels are checkpointed with the previous label
+    carried along for the convergence test.
     """
-    ensure_checkpoint_dir(edge_pairs.sparkSession)
+    spark = edge_pairs.sparkSession
+    ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     und = edge_pairs.where(F.col("send") != F.col("receive")).select(F.col("send").alias("a"), F.col("receive").alias("b"))
-    both = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = _all_vertices(edge_pairs).select("id", F.col("id").alias("label")).checkpoint()
+    both = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().repartition(parts, "a").checkpoint()
+    labels = _all_vertices(edge_pairs).repartition(parts, "id").select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_iterations):
-        neigh = both.join(labels, both["a"] == labels["id"]).select(F.col("b").alias("id"), "label")
-        step = neigh.unionByName(labels).groupBy("id").agg(F.min("label").alias("label"))
+        neigh = both.join(labels.select(F.col("id").alias("a"), "label"), "a").select(F.col("b").alias("id"), "label", F.lit(None).cast("string").alias("_old"))
+        own = labels.select("id", "label", F.col("label").alias("_old"))
+        step = neigh.unionByName(own).groupBy("id").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
         hop = step.select(F.col("id").alias("_lid"), F.col("label").alias("_ll"))
         jumped = step.join(hop, step["label"] == hop["_lid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label")
+            "id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"), "_old"
         ).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "id").where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if changed == 0:
             break
     return labels.select(F.col("id").alias("number"), F.col("label").alias("component"))
 
 
-def pagerank(edge_pairs: DataFrame, damping: float = 0.85, tol: float = 1e-6, max_iterations: int = 300, check_every: int = 4) -> DataFrame:
+def pagerank(edge_pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5, max_iterations: int = 500) -> DataFrame:
     """PageRank over distinct directed edges between different numbers.
 
     Dangling vertices (no out-edges) spread their rank evenly over all vertices,
-    so ranks stay positive and sum to 1. Iterates until the largest relative
-    change between checks falls below ``tol``.
+    so ranks stay positive and sum to 1. Power iteration stops when no rank
+    changes by more than ``tol`` relative to itself in one step; the error
+    left is then at most about tol * damping / (1 - damping), below 6 * tol.
+    Edges are hash-partitioned by source once; each iteration shuffles only the
+    per-destination messages and checkpoints the new ranks.
     """
     spark = edge_pairs.sparkSession
     ensure_checkpoint_dir(spark)
-    verts = _all_vertices(edge_pairs).checkpoint()
-    n = verts.count()
-    if n == 0:
-        return spark.createDataFrame([], "number string, rank double")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    verts = _all_vertices(edge_pairs)
     e = edge_pairs.where(F.col("send") != F.col("receive")).select(F.col("send").alias("src"), F.col("receive").alias("dst")).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    e = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()
-    is_dangling = verts.join(outdeg.select(F.col("src").alias("id")), "id", "left_anti").select("id", F.lit(True).alias("dangling"))
-    ranks = verts.join(is_dangling, "id", "left").select(
-        "id", F.coalesce("dangling", F.lit(False)).alias("dangling"), F.lit(1.0 / n).alias("rank")
-    ).checkpoint()
+    e = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).repartition(parts, "src").checkpoint()
+    has_out = outdeg.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
+    ranks = (
+        verts.join(has_out, "id", "left")
+        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
+        .repartition(parts, "id")
+        .checkpoint()
+    )
+    n = ranks.count()
+    if n == 0:
+        return spark.createDataFrame([], "number string, rank double")
+    ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
-    it = 0
-    while it < max_iterations:
-        prev = ranks
-        for _ in range(check_every):
-            dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-            contrib = e.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
-                F.sum(F.col("rank") * F.col("w")).alias("_in")
-            )
-            ranks = ranks.select("id", "dangling").join(contrib, ranks["id"] == contrib["dst"], "left").select(
-                "id", "dangling",
-                (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling_mass / n)).alias("rank"),
-            )
-            it += 1
-        ranks = ranks.checkpoint()
-        delta = (
-            ranks.join(prev.select("id", F.col("rank").alias("_p")), "id")
-            .select(F.max(F.abs(F.col("rank") - F.col("_p")) / F.col("rank")).alias("d"))
-            .first()["d"]
+    for _ in range(max_iterations):
+        dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+        contrib = e.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
+            F.sum(F.col("rank") * F.col("w")).alias("_in")
         )
+        new = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
+            "id", "dangling",
+            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling_mass / n)).alias("rank"),
+            F.col("rank").alias("_prev"),
+        ).checkpoint()
+        delta = new.select(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
+        ranks = new.drop("_prev")
         if delta is None or delta < tol:
             break
     return ranks.select(F.col("id").alias("number"), "rank")

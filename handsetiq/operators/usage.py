@@ -76,8 +76,15 @@ def usage_history_with_codes(raw: DataFrame) -> DataFrame:
 
 
 def usage_history(raw: DataFrame) -> DataFrame:
-    """The usage table: one row per (IMSI, month); re-ingesting a month changes nothing."""
-    return usage_history_with_codes(raw).select(*USAGE_COLUMNS)
+    """The usage table: one row per (IMSI, month); re-ingesting a month changes nothing.
+
+    Rows that tie on the whole winner order up to ``model`` carry identical usage
+    columns, so the demographic tie-breakers (and their source columns) are not
+    needed here and are pruned from the scan.
+    """
+    usage = normalize_usage(raw, keep=["file_name"])
+    order = [c for c in _WINNER_ORDER if c not in PROFILE_CODE_COLUMNS]
+    return _pick_winner(usage, ["IMSI", "month"], order).select(*USAGE_COLUMNS)
 
 
 def latest_month_rows(raw: DataFrame) -> DataFrame:

@@ -42,13 +42,14 @@ def split_train_test_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _holdout_report(train: DataFrame, scored: DataFrame, label_col: str = "label") -> DataFrame:
-    spark = scored.sparkSession
     train_rows = train.count()
-    counts = scored.agg(F.count(F.lit(1)).alias("test_rows"), F.count(F.when(F.col(label_col) == 1, 1)).alias("test_positives"))
     auc = metrics.auc(scored, "score", label_col)
-    # Both sides are single-row aggregates.
-    out = counts.crossJoin(auc)
-    return out.select(F.lit(train_rows).cast("bigint").alias("train_rows"), "test_rows", "test_positives", "auc")
+    return auc.select(
+        F.lit(train_rows).cast("bigint").alias("train_rows"),
+        F.col("rows").cast("bigint").alias("test_rows"),
+        F.col("positives").cast("bigint").alias("test_positives"),
+        "auc",
+    )
 
 
 def predict_handset_change(spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = QUICK_DEPTH) -> DataFrame:

@@ -18,9 +18,7 @@ def clean_scores(scored: DataFrame) -> DataFrame:
 
 def holdout_auc_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
     s = clean_scores(tables.scored_holdout(spark, base_dir))
-    counts = s.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("label") == 1, 1)).alias("positives"))
-    auc = metrics.auc_by_group(s, GROUP, "score", "label")
-    return counts.join(auc, GROUP, "left").select(*GROUP, "rows", "positives", "auc")
+    return metrics.auc_by_group(s, GROUP, "score", "label").select(*GROUP, "rows", "positives", "auc")
 
 
 def top_risk_subscribers(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
