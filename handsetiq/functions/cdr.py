@@ -20,8 +20,11 @@ LOG_FILE_PATTERN = r"^cdr_([0-9]{8})\.log$"
 
 
 def split_fields(line: Column) -> Column:
-    """Split on the literal '|' keeping every empty field."""
-    return F.split(line, r"[|]", -1)
+    """Split on the literal '|' keeping every empty field.
+
+    The escaped single-character pattern takes the JVM's non-regex split path.
+    """
+    return F.split(line, r"\|", -1)
 
 
 def field(fields: Column, i: int) -> Column:

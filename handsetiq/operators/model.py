@@ -52,11 +52,17 @@ def handset_pipeline(**params) -> Pipeline:
     return Pipeline(stages=[assembler(), gbt])
 
 
-def fit_handset_model(train_features: DataFrame, **params) -> PipelineModel:
-    """Fit the handset-change pipeline (feature transform + boosted trees) on feature rows."""
+def fit_handset_model(train_features: DataFrame, with_count: bool = False, **params):
+    """Fit the handset-change pipeline (feature transform + boosted trees) on feature rows.
+
+    The training rows are cached for the boosting passes; with ``with_count``
+    their number is returned too, counted from the cache.
+    """
     train = with_model_inputs(train_features).cache()
     try:
-        return handset_pipeline(**params).fit(train)
+        n = train.count()
+        model = handset_pipeline(**params).fit(train)
+        return (model, n) if with_count else model
     finally:
         train.unpersist()
 
@@ -93,12 +99,14 @@ def libsvm_vectors(parsed: DataFrame, num_features: int) -> DataFrame:
     return parsed.withColumn("features", array_to_vector(dense))
 
 
-def fit_classifier(train: DataFrame, **params) -> PipelineModel:
+def fit_classifier(train: DataFrame, with_count: bool = False, **params):
     p = dict(LIBSVM_MODEL_PARAMS)
     p.update(params)
     train = train.cache()
     try:
-        return Pipeline(stages=[GBTClassifier(featuresCol="features", labelCol="label", **p)]).fit(train)
+        n = train.count()
+        model = Pipeline(stages=[GBTClassifier(featuresCol="features", labelCol="label", **p)]).fit(train)
+        return (model, n) if with_count else model
     finally:
         train.unpersist()
 
@@ -131,12 +139,14 @@ class PairwiseRanker:
 
 
 def fit_pairwise_ranker(
-    train: DataFrame, rounds: int = 210, max_depth: int = 10, step: float = 0.23, seed: int = 10000, checkpoint_every: int = 5
-) -> PairwiseRanker:
+    train: DataFrame, rounds: int = 210, max_depth: int = 10, step: float = 0.23, seed: int = 10000,
+    checkpoint_every: int = 5, with_count: bool = False,
+):
     """Fit :class:`PairwiseRanker` on rows with ``features`` and a 0/1 ``label``."""
     ensure_checkpoint_dir(train.sparkSession)
     model = PairwiseRanker(step=step)
     state = train.select("features", "label", F.lit(0.0).alias("s")).checkpoint()
+    n = state.count()
     for r in range(rounds):
         agg = state.select(
             F.count(F.when(F.col("label") == 1, 1)).alias("P"),
@@ -158,4 +168,4 @@ def fit_pairwise_ranker(
         state = tree.transform(state).select("features", "label", (F.col("s") + step * F.col("_p")).alias("s"))
         if (r + 1) % checkpoint_every == 0:
             state = state.checkpoint()
-    return model
+    return (model, n) if with_count else model

@@ -48,6 +48,7 @@ class ProfileStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._commits: list[tuple[int, str]] | None = None
 
     @property
     def base_path(self) -> str:
@@ -79,15 +80,19 @@ class ProfileStore:
         return self
 
     # ---- commit log ----
-    def commits(self) -> list[tuple[int, str]]:
-        try:
-            rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
-        except AnalysisException:
-            return []
-        return sorted((r["v"], r["label"]) for r in rows)
+    def commits(self, refresh: bool = False) -> list[tuple[int, str]]:
+        """Committed (version, label) pairs; read once per store object, then kept current."""
+        if self._commits is None or refresh:
+            try:
+                rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path).collect()
+            except AnalysisException:
+                rows = []
+            self._commits = sorted((r["v"], r["label"]) for r in rows)
+        return list(self._commits)
 
     def _commit(self, version: int, label: str) -> None:
         self.spark.createDataFrame([(version, label)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._commits = sorted(self.commits() + [(version, label)])
 
     # ---- reads ----
     def _deltas(self, versions: list[int]) -> DataFrame | None:
@@ -107,13 +112,14 @@ class ProfileStore:
         return self.current_state().select(*PROFILE_COLUMNS)
 
     # ---- writes ----
-    def apply(self, raw_batch: DataFrame, version: int, label: str) -> int:
-        """Merge one batch of raw subscriber rows as ``version``; returns rows written.
+    def apply(self, raw_batch: DataFrame, version: int, label: str) -> bool:
+        """Merge one batch of raw subscriber rows as ``version``; False when already applied.
 
-        A version already committed is skipped, so replays are no-ops.
+        A version already committed is skipped, so replays are no-ops. The commit
+        log is re-read first, so another writer's commits are seen.
         """
-        if any(v == version for v, _ in self.commits()):
-            return 0
+        if any(v == version for v, _ in self.commits(refresh=True)):
+            return False
         cand = candidate_rows(raw_batch)
         cur = self.current_state(below=version).select("IMSI", F.col("src").alias("_cur"))
         j = cand.join(cur, "IMSI", "left")
@@ -121,7 +127,7 @@ class ProfileStore:
         delta = j.where(newer).drop("_cur").withColumn("v", F.lit(version))
         delta.write.mode("overwrite").parquet(f"{self.deltas_path}/v={version}")
         self._commit(version, label)
-        return self.spark.read.schema(STATE_SCHEMA).parquet(f"{self.deltas_path}/v={version}").count()
+        return True
 
     def next_version(self) -> int:
         c = self.commits()

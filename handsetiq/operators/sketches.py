@@ -2,16 +2,19 @@
 
 Distinct counts use Spark's HyperLogLog++ and quantiles its Greenwald-Khanna
 summaries; both merge map-side, so hot groups never gather in one task.
-Heavy hitters use a two-pass candidate scheme that shuffles only a bounded
-number of candidates per partition.
+Heavy hitters use the JVM frequent-items sketch to find a bounded candidate
+set, then count only those exactly.
+
+HyperLogLog++ keeps a dense register array per group (about 13 KB at 1%
+error), so it pays off when groups are few and large (distinct subscribers
+per brand and month). For one group per sender, with most senders reaching a
+handful of numbers, an exact two-phase distinct count moves less data; the
+per-sender contact count uses that.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,34 +48,23 @@ def approx_quantiles_by(
     return g.select(*group_cols, "calls", *[F.col("_q")[i].cast("int").alias(n) for i, n in enumerate(names)])
 
 
-def _local_candidates(key: str, min_share: float):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        n = 0
-        for b in batches:
-            n += len(b)
-            vc = b[key].value_counts(dropna=False)
-            counts = vc if counts is None else counts.add(vc, fill_value=0)
-        if counts is None or n == 0:
-            return
-        hot = counts[counts >= min_share * n]
-        yield pd.DataFrame({key: hot.index.astype(object)})
-
-    return run
-
-
 def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, slack: float = 0.9, alias: str = "records") -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their exact counts.
 
-    Pass 1: every partition proposes the keys holding at least ``slack * share``
-    of its own rows. A key with a global share of ``share`` must reach that in
-    some partition, so no heavy key is missed, and each partition proposes at
-    most ``1 / (slack * share)`` keys: the candidate set is bounded by
-    partitions / (slack * share) rows and is safe to broadcast.
-    Pass 2: exact counts for the candidates only, filtered at ``share``.
+    Pass 1: Spark's frequent-items sketch (Misra-Gries summaries merged across
+    tasks in the JVM) proposes every key above ``slack * share`` of the rows;
+    it may add false candidates but never misses one, and it returns at most
+    ``1 / (slack * share)`` keys, a proven bound that makes the candidate set
+    safe to broadcast.
+    Pass 2: one aggregation counts each candidate exactly and, in the same
+    pass, all other rows together, which gives the total.
     """
-    min_share = share * slack
-    cands = df.select(key).mapInPandas(_local_candidates(key, min_share), f"{key} string").distinct()
-    total = df.select(F.count(F.lit(1))).scalar()
-    counted = df.select(key).join(F.broadcast(cands), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias(alias))
-    return counted.where(F.col(alias) >= F.lit(share) * total)
+    support = share * slack
+    cands = df.stat.freqItems([key], support).select(F.explode(f"{key}_freqItems").alias(key)).distinct()
+    cands = cands.withColumn("_cand", F.lit(True))
+    flagged = df.select(key).join(F.broadcast(cands), key, "left")
+    is_cand = F.coalesce(F.col("_cand"), F.lit(False))
+    g = flagged.groupBy(is_cand.alias("_cand"), F.when(is_cand, F.col(key)).alias(key)).agg(F.count(F.lit(1)).alias(alias))
+    # At most 1 / support + 1 groups, so a window over all of them is bounded.
+    g = g.withColumn("_total", F.sum(alias).over(Window.partitionBy()))
+    return g.where(F.col("_cand") & (F.col(alias) >= F.lit(share) * F.col("_total"))).select(key, alias)

@@ -106,7 +106,14 @@ def call_graph_pagerank(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_contacts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return sketches.approx_distinct_by(_records(spark, base_dir), ["send"], "receive", 0.01, "contacts")
+    """Distinct numbers each sender reached by call or SMS.
+
+    One group per sender: an exact two-phase distinct count (distinct pairs,
+    then counted per sender) is cheaper than a dense sketch per sender, and
+    it meets any error allowance.
+    """
+    recs = _records(spark, base_dir)
+    return recs.groupBy("send").agg(F.count_distinct("receive").alias("contacts"))
 
 
 def approx_call_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,8 +41,7 @@ def split_train_test_months(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _holdout_report(train: DataFrame, scored: DataFrame, label_col: str = "label") -> DataFrame:
-    train_rows = train.count()
+def _holdout_report(train_rows: int, scored: DataFrame, label_col: str = "label") -> DataFrame:
     auc = metrics.auc(scored, "score", label_col)
     return auc.select(
         F.lit(train_rows).cast("bigint").alias("train_rows"),
@@ -56,9 +55,9 @@ def predict_handset_change(spark: SparkSession, base_dir: str, rounds: int = QUI
     """Train on the training month, score the test month, report holdout AUC."""
     train = subscribers.build_feature_table(spark, base_dir, subscribers.TRAIN_MONTH)
     test = subscribers.build_feature_table(spark, base_dir, subscribers.TEST_MONTH)
-    model = model_ops.fit_handset_model(train, maxIter=rounds, maxDepth=depth)
+    model, train_rows = model_ops.fit_handset_model(train, maxIter=rounds, maxDepth=depth, with_count=True)
     scored = model_ops.score_features(model, test).select("label", "score")
-    return _holdout_report(train, scored)
+    return _holdout_report(train_rows, scored)
 
 
 def save_handset_model(spark: SparkSession, base_dir: str, model_dir: str, rounds: int = QUICK_ROUNDS, depth: int = QUICK_DEPTH) -> str:
@@ -85,9 +84,9 @@ def train_pairwise_ranker(spark: SparkSession, base_dir: str, rounds: int = QUIC
     asm = model_ops.assembler()
     train = asm.transform(model_ops.with_model_inputs(subscribers.build_feature_table(spark, base_dir, subscribers.TRAIN_MONTH)))
     test = asm.transform(model_ops.with_model_inputs(subscribers.build_feature_table(spark, base_dir, subscribers.TEST_MONTH)))
-    ranker = model_ops.fit_pairwise_ranker(train, rounds=rounds, max_depth=depth)
+    ranker, train_rows = model_ops.fit_pairwise_ranker(train, rounds=rounds, max_depth=depth, with_count=True)
     scored = ranker.score(test.select("features", "label")).select("label", "score")
-    return _holdout_report(train, scored)
+    return _holdout_report(train_rows, scored)
 
 
 def parse_libsvm_lines(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -101,6 +100,6 @@ def classify_libsvm(spark: SparkSession, base_dir: str, train_file: str = "hands
     vecs = model_ops.libsvm_vectors(parsed, LIBSVM_WIDTH)
     train = vecs.where(F.col("file_name") == train_file).select("label", "features")
     test = vecs.where(F.col("file_name") == test_file).select("label", "features")
-    model = model_ops.fit_classifier(train)
+    model, train_rows = model_ops.fit_classifier(train, with_count=True)
     scored = model_ops.class1_score(model.transform(test)).select("label", "score")
-    return _holdout_report(train, scored)
+    return _holdout_report(train_rows, scored)
