@@ -206,3 +206,37 @@ def validate_subscriber_rows(raw: DataFrame) -> DataFrame:
     return j.select(
         "file_name", "month", F.col("imsi").alias("IMSI"), F.explode(F.filter(problems, lambda p: p.isNotNull())).alias("problem")
     )
+
+
+def monthly_subscriber_summary(usage: DataFrame, catalog: DataFrame) -> DataFrame:
+    """One row per month: subscribers, handset changes, joiners, leavers and catalogued handsets.
+
+    ``joined`` counts subscribers whose first month is this one; ``left`` those
+    present the calendar month before and absent now; ``catalogued`` the rows
+    whose exact (brand, model) is in the catalogue. All measures come from one
+    IMSI-partitioned window pass plus one aggregation.
+    """
+    w = Window.partitionBy("IMSI").orderBy("_mi")
+    lagged = attach_previous_months(usage).withColumn("_mi", mf.month_index(F.col("month")))
+    lagged = lagged.withColumn("_first", F.min("_mi").over(Window.partitionBy("IMSI")))
+    lagged = lagged.withColumn("_has_next", F.count(F.lit(1)).over(w.rangeBetween(1, 1)))
+    lagged = lagged.withColumn(
+        "is_change", change_label(F.col("brand"), F.col("model"), F.col("last_brand"), F.col("last_model"))
+    )
+    cat = broadcast_if_small(catalog.select("brand", "model").withColumn("_hit", F.lit(1)))
+    rows = lagged.join(cat, ["brand", "model"], "left")
+    per_month = rows.groupBy("month").agg(
+        F.count(F.lit(1)).alias("subscribers"),
+        F.sum("is_change").cast("bigint").alias("changes"),
+        F.count(F.when(F.col("_mi") == F.col("_first"), 1)).alias("joined"),
+        F.count(F.col("_hit")).alias("catalogued"),
+    )
+    leavers = (
+        lagged.where(F.col("_has_next") == 0)
+        .groupBy(mf.month_from_index(F.col("_mi") + 1).alias("month"))
+        .agg(F.count(F.lit(1)).alias("left"))
+    )
+    out = per_month.join(leavers, "month", "left")
+    return out.select(
+        "month", "subscribers", "changes", "joined", F.coalesce("left", F.lit(0)).cast("bigint").alias("left"), "catalogued"
+    )

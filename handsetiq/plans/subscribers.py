@@ -172,3 +172,8 @@ def catalog_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def catalog_case_twins(spark: SparkSession, base_dir: str) -> DataFrame:
     return catalog_ops.catalog_case_twins(tables.handset_catalog(spark, base_dir))
+
+
+def monthly_subscriber_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-month load and quality overview of the usage history."""
+    return reports.monthly_subscriber_summary(usage_table(spark, base_dir), catalog_table(spark, base_dir))
