@@ -37,6 +37,16 @@ def split_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def call_records(lines: DataFrame) -> DataFrame:
+    """The call table: records of type exactly ``A1CALL``."""
+    return split_records(lines).where(F.col("record_kind") == "call").drop("record_kind")
+
+
+def sms_records(lines: DataFrame) -> DataFrame:
+    """The SMS table: records of type exactly ``A1SMS`` (terminal_type is 1 here too)."""
+    return split_records(lines).where(F.col("record_kind") == "sms").drop("record_kind")
+
+
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than 13 fields (blank and truncated lines, rotation markers)."""
     return with_fields(lines).where(~F.col("_wellformed")).select("line", "file_name")

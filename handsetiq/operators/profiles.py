@@ -15,6 +15,21 @@ def stored_profile_table(stored: DataFrame) -> DataFrame:
     return stored.select(F.col("imsi").alias("IMSI"), "net", "sex", "age", "brand", "model")
 
 
+def normalize_profile(raw: DataFrame) -> DataFrame:
+    """Every raw row coded as a profile row (net, sex, age codes; unknown handset as '')."""
+    return usage_ops.coded_rows(raw).select(*PROFILE_COLUMNS)
+
+
+def attach_stored_profile(batch: DataFrame, stored: DataFrame) -> DataFrame:
+    """Left join of incoming rows to the stored profile as it stood before them.
+
+    Stored columns are prefixed ``stored_`` so they can sit beside the batch's own.
+    """
+    s = stored_profile_table(stored) if "imsi" in stored.columns else stored
+    s = s.select(*[F.col(c).alias(f"stored_{c}") for c in PROFILE_COLUMNS])
+    return batch.join(s, batch["IMSI"] == s["stored_IMSI"], "left").drop("stored_IMSI")
+
+
 def month_profiles(raw: DataFrame) -> DataFrame:
     """Profiles of one batch of raw rows: per IMSI the row ingest keeps for its latest month.
 

@@ -16,6 +16,11 @@ from handsetiq.operators.features import attach_previous_months, change_label
 from handsetiq.operators.broadcast import broadcast_if_small
 
 
+def row_counts(df: DataFrame, by: list[str]) -> DataFrame:
+    """Row counts per group (log lines per file, ingested rows or feature rows per month)."""
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def previous_month_usage(usage: DataFrame) -> DataFrame:
     """Each usage row with M-1's usage and handset and M-2's usage attached."""
     lagged = attach_previous_months(usage)

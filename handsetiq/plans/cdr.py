@@ -37,9 +37,8 @@ def write_cdr_split(lines: DataFrame, out_dir: str) -> dict[str, int]:
     observed = lines.observe(obs, F.count(F.lit(1)).alias("lines"))
     fields = cdr_ops.with_fields(observed)
     fields.where(~F.col("_wellformed")).select("line", "file_name").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    records = cdr_ops.split_records(lines)
-    records.where(F.col("record_kind") == "call").drop("record_kind").write.mode("overwrite").parquet(f"{out_dir}/calls")
-    records.where(F.col("record_kind") == "sms").drop("record_kind").write.mode("overwrite").parquet(f"{out_dir}/sms")
+    cdr_ops.call_records(lines).write.mode("overwrite").parquet(f"{out_dir}/calls")
+    cdr_ops.sms_records(lines).write.mode("overwrite").parquet(f"{out_dir}/sms")
     spark = lines.sparkSession
     return {
         "lines": int(obs.get["lines"]),

@@ -15,6 +15,22 @@ SUBSCRIBER_CSV_SCHEMA = StructType(
     [StructField(c, StringType(), True) for c in ["month", "imsi", "net", "sex", "age", "arpu", "brand", "model", "data", "call", "msg"]]
 )
 
+# Header names of the monthly files (month, IMSI, network, sex, age band, ARPU band,
+# handset brand, handset model, mobile-data band, voice minutes, SMS count) -> column names.
+SUBSCRIBER_HEADERS = {
+    "月份": "month",
+    "IMSI": "imsi",
+    "网别": "net",
+    "性别": "sex",
+    "年龄值段": "age",
+    "ARPU值段": "arpu",
+    "终端品牌": "brand",
+    "终端型号": "model",
+    "流量使用量": "data",
+    "语音通话时长": "call",
+    "短信条数": "msg",
+}
+
 # Catalogue files: no header; brand, model, popularity hits, release month yyyyMM.
 CATALOG_CSV_SCHEMA = "brand string, model string, hits int, create_time string"
 
@@ -35,6 +51,11 @@ def read_subscriber_csv(spark: SparkSession, paths: str | list[str]) -> DataFram
     return df.select("*", F.col("_metadata.file_name").alias("file_name"))
 
 
+def rename_subscriber_columns(df: DataFrame) -> DataFrame:
+    """Rename the monthly files' header columns (when read by header name) to the column names used here."""
+    return df.withColumnsRenamed({k: v for k, v in SUBSCRIBER_HEADERS.items() if k in df.columns})
+
+
 def read_catalog_csv(spark: SparkSession, root: str) -> DataFrame:
     """Every headerless four-field catalogue file below ``root``.
 
