@@ -2,8 +2,10 @@
 
 For each month, in order: the usage rows of that month (chosen by each row's
 own month column) replace the month's partition of the usage table, the
-quarantine report of its malformed rows is rewritten, and the changed
-profiles are merged into the :class:`ProfileStore`. The store's commit log
+month's quarantine report (malformed counts, bad ids, late and repeated rows)
+is rewritten beside it, and the changed profiles are merged into the
+:class:`ProfileStore`. Rows whose month is not a valid yyyyMM are reported
+in their own quarantine folder and never ingested. The store's commit log
 records every completed month, so a stopped run resumes after the last one,
 and ingesting a month again changes nothing.
 """
@@ -15,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from handsetiq.functions import months as mf
 from handsetiq.operators import usage as usage_ops
 from handsetiq.operators.profile_store import ProfileStore
 from handsetiq.operators.usage_reports import validate_subscriber_rows
@@ -53,8 +56,8 @@ class SubscriberIngest:
         rows = raw.where(F.col("month") == month)
         usage = usage_ops.usage_history(rows).select("IMSI", "brand", "model", "data", "call_duration", "msg_num", "ARPU", "month")
         self._write_month(usage, self.usage_path, month)
-        bad = validate_subscriber_rows(rows).where(F.col("problem").isin("bad_call", "bad_msg"))
-        self._write_month(bad.select("file_name", "IMSI", "problem", "month"), self.quarantine_path, month)
+        report = validate_subscriber_rows(rows)
+        self._write_month(report.select("file_name", "IMSI", "problem", "month"), self.quarantine_path, month)
         self.profiles.apply(rows, self.profiles.next_version(), month)
 
     def run(self, raw: DataFrame, stored: DataFrame, months: Sequence[str] | None = None, stop_after: str | None = None) -> list[str]:
@@ -65,7 +68,10 @@ class SubscriberIngest:
         """
         self.profiles.initialize(stored)
         if months is None:
-            months = [r["month"] for r in raw.select("month").distinct().collect()]
+            valid = mf.is_valid_month(F.col("month"))
+            months = [r["month"] for r in raw.where(valid).select("month").distinct().collect()]
+            invalid = raw.where(~valid)
+            validate_subscriber_rows(invalid).write.mode("overwrite").parquet(f"{self.root}/quarantine_invalid_month")
         done = set(self.completed_months())
         ran = []
         for m in sorted(set(months)):

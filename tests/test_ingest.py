@@ -43,3 +43,15 @@ def test_save_modes(spark):
         ("ignore", "written", n), ("error", "failed: target exists", n), ("append", "written", 2 * n),
         ("ignore", "skipped", 2 * n), ("overwrite", "written", n), ("error", "failed: target exists", n),
     ]
+
+
+def test_quarantine_report_beside_usage(spark):
+    base = compare.data_dir("odd")
+    raw, stored = _raw(spark, base)
+    job = SubscriberIngest(spark, new_work_dir(spark, "test-quarantine"))
+    job.run(raw, stored)
+    from handsetiq.plans import subscribers
+
+    want = subscribers.validate_subscriber_rows(spark, base).select("file_name", "IMSI", "problem", "month")
+    got = job.quarantine().select("file_name", "IMSI", "problem", "month")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
