@@ -51,3 +51,15 @@ def save_table_modes(spark: SparkSession, base_dir: str, target_dir: str | None
         rows = spark.read.parquet(target).count()
         steps.append((i, mode, outcome, rows))
     return spark.createDataFrame(steps, "step int, mode string, outcome string, rows bigint")
+
+
+def features_from_store(spark: SparkSession, store_dir: str, catalog: DataFrame, months: list[str]) -> DataFrame:
+    """Feature rows built from an ingested store instead of the raw files.
+
+    The usage table is partitioned by month, so the filter to the listed months
+    and their two predecessors prunes partitions; profiles come from the store.
+    """
+    from handsetiq.operators import features as feature_ops
+
+    job = SubscriberIngest(spark, store_dir)
+    return feature_ops.features_for_months(job.usage(), job.profiles.current(), catalog, months)

@@ -1,5 +1,7 @@
 """Ingest laws: order independence, reloads, restarts, and the write modes."""
 
+import re
+
 import compare
 from handsetiq.operators.ingest import SubscriberIngest
 from handsetiq.plans import ingest, oracles
@@ -55,3 +57,18 @@ def test_quarantine_report_beside_usage(spark):
     want = subscribers.validate_subscriber_rows(spark, base).select("file_name", "IMSI", "problem", "month")
     got = job.quarantine().select("file_name", "IMSI", "problem", "month")
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_features_from_store_equal_raw_path(spark):
+    base = compare.data_dir("sf0.001")
+    raw, stored = _raw(spark, base)
+    root = new_work_dir(spark, "test-store-features")
+    SubscriberIngest(spark, root).run(raw, stored)
+    from handsetiq.plans import subscribers
+
+    cat = subscribers.catalog_table(spark, base)
+    got = ingest.features_from_store(spark, root, cat, ["201503", "201504"])
+    want = subscribers.features_for_months(spark, base, ["201503", "201504"])
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PartitionFilters: \[month#\d+ IN \(201502,201503,201504\)\]", plan)
