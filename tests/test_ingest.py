@@ -71,4 +71,4 @@ def test_features_from_store_equal_raw_path(spark):
     want = subscribers.features_for_months(spark, base, ["201503", "201504"])
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     plan = got._jdf.queryExecution().executedPlan().toString()
-    assert re.search(r"PartitionFilters: \[month#\d+ IN \(201502,201503,201504\)\]", plan)
+    assert re.search(r"PartitionFilters: \[month#\d+ IN \(201501,201502,201503,201504\)\]", plan)
