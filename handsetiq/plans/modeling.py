@@ -51,10 +51,19 @@ def _holdout_report(train_rows: int, scored: DataFrame, label_col: str = "label"
     )
 
 
+def train_test_features(spark: SparkSession, base_dir: str, train_month: str, test_month: str) -> tuple[DataFrame, DataFrame]:
+    """Feature rows of the training and test months, built in one pass and cached.
+
+    Both months share one scan, one deduplication and one look-back window; the
+    cache (two months of feature rows) serves fitting and scoring.
+    """
+    feats = subscribers.features_for_months(spark, base_dir, [train_month, test_month]).cache()
+    return feats.where(F.col("month") == train_month), feats.where(F.col("month") == test_month)
+
+
 def predict_handset_change(spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = QUICK_DEPTH) -> DataFrame:
     """Train on the training month, score the test month, report holdout AUC."""
-    train = subscribers.build_feature_table(spark, base_dir, subscribers.TRAIN_MONTH)
-    test = subscribers.build_feature_table(spark, base_dir, subscribers.TEST_MONTH)
+    train, test = train_test_features(spark, base_dir, subscribers.TRAIN_MONTH, subscribers.TEST_MONTH)
     model, train_rows = model_ops.fit_handset_model(train, maxIter=rounds, maxDepth=depth, with_count=True)
     scored = model_ops.score_features(model, test).select("label", "score")
     return _holdout_report(train_rows, scored)
@@ -82,8 +91,9 @@ def score_next_month(spark: SparkSession, base_dir: str, month: str = "201505")
 def train_pairwise_ranker(spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = QUICK_DEPTH) -> DataFrame:
     """Pairwise-loss boosted trees on the training month; holdout AUC on the test month."""
     asm = model_ops.assembler()
-    train = asm.transform(model_ops.with_model_inputs(subscribers.build_feature_table(spark, base_dir, subscribers.TRAIN_MONTH)))
-    test = asm.transform(model_ops.with_model_inputs(subscribers.build_feature_table(spark, base_dir, subscribers.TEST_MONTH)))
+    train_rows, test_rows = train_test_features(spark, base_dir, subscribers.TRAIN_MONTH, subscribers.TEST_MONTH)
+    train = asm.transform(model_ops.with_model_inputs(train_rows))
+    test = asm.transform(model_ops.with_model_inputs(test_rows))
     ranker, train_rows = model_ops.fit_pairwise_ranker(train, rounds=rounds, max_depth=depth, with_count=True)
     scored = ranker.score(test.select("features", "label")).select("label", "score")
     return _holdout_report(train_rows, scored)
