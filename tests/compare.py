@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -29,6 +30,8 @@ def duck(base_dir: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -43,7 +46,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(v, (list, tuple)) and not hasattr(v, "__len__") and pd.isna(v)) else v) for v in rec))
+        out.append(tuple(_norm(v if isinstance(v, (list, tuple, np.ndarray, str)) or not pd.isna(v) else None) for v in rec))
     return out
 
 
