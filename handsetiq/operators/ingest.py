@@ -43,8 +43,8 @@ class SubscriberIngest:
     def completed_months(self) -> list[str]:
         return [label for _, label in self.profiles.commits()]
 
-    def _write_month(self, rows: DataFrame, path: str, month: str) -> None:
-        # Dynamic partition overwrite replaces only this month's folder.
+    def _write_months(self, rows: DataFrame, path: str) -> None:
+        # Dynamic partition overwrite replaces only the folders of the months written.
         (
             rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -52,19 +52,38 @@ class SubscriberIngest:
             .parquet(path)
         )
 
-    def ingest_month(self, raw: DataFrame, month: str) -> None:
-        rows = raw.where(F.col("month") == month)
+    def ingest_months(self, raw: DataFrame, months: list[str]) -> None:
+        """Ingest several months in one pass per output.
+
+        Each output is written once for all of them: the usage and quarantine
+        partitions of exactly these months are replaced, and the profile
+        changes go in as one delta committed under every month's name. Because
+        the profile merge does not depend on order, this equals ingesting the
+        months one at a time, at the cost of one scan instead of one per month.
+        """
+        months = sorted(set(months))
+        if not months:
+            return
+        rows = raw.where(F.col("month").isin(months))
         usage = usage_ops.usage_history(rows).select("IMSI", "brand", "model", "data", "call_duration", "msg_num", "ARPU", "month")
-        self._write_month(usage, self.usage_path, month)
+        self._write_months(usage, self.usage_path)
         report = validate_subscriber_rows(rows)
-        self._write_month(report.select("file_name", "IMSI", "problem", "month"), self.quarantine_path, month)
-        self.profiles.apply(rows, self.profiles.next_version(), month)
+        self._write_months(report.select("file_name", "IMSI", "problem", "month"), self.quarantine_path)
+        self.profiles.apply(rows, self.profiles.next_version(), months)
+
+    def ingest_month(self, raw: DataFrame, month: str) -> None:
+        self.ingest_months(raw, [month])
 
-    def run(self, raw: DataFrame, stored: DataFrame, months: Sequence[str] | None = None, stop_after: str | None = None) -> list[str]:
-        """Ingest ``months`` (default: every month present) in order, skipping completed ones.
+    def run(
+        self, raw: DataFrame, stored: DataFrame, months: Sequence[str] | None = None, stop_after: str | None = None,
+        one_pass: bool = True,
+    ) -> list[str]:
+        """Ingest ``months`` (default: every valid month present), skipping completed ones.
 
         ``stop_after`` ends the run after that month, as an interrupted run would.
-        Returns the months ingested by this call.
+        With ``one_pass`` (a backfill) the pending months share one scan per
+        output; otherwise they are ingested one at a time in order. Both give
+        the same tables. Returns the months ingested by this call.
         """
         self.profiles.initialize(stored)
         if months is None:
@@ -73,15 +92,13 @@ class SubscriberIngest:
             invalid = raw.where(~valid)
             validate_subscriber_rows(invalid).write.mode("overwrite").parquet(f"{self.root}/quarantine_invalid_month")
         done = set(self.completed_months())
-        ran = []
-        for m in sorted(set(months)):
-            if m in done:
-                continue
-            self.ingest_month(raw, m)
-            ran.append(m)
-            if stop_after is not None and m >= stop_after:
-                break
-        return ran
+        pending = [m for m in sorted(set(months)) if m not in done and (stop_after is None or m <= stop_after)]
+        if one_pass:
+            self.ingest_months(raw, pending)
+        else:
+            for m in pending:
+                self.ingest_month(raw, m)
+        return pending
 
     def reingest(self, raw: DataFrame, month: str) -> None:
         """Load a month again (a corrected file): usage and quarantine are replaced, profiles merged."""

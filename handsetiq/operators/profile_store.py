@@ -90,9 +90,10 @@ class ProfileStore:
             self._commits = sorted((r["v"], r["label"]) for r in rows)
         return list(self._commits)
 
-    def _commit(self, version: int, label: str) -> None:
-        self.spark.createDataFrame([(version, label)], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
-        self._commits = sorted(self.commits() + [(version, label)])
+    def _commit(self, version: int, labels: list[str]) -> None:
+        rows = [(version, label) for label in labels]
+        self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(self.commits_path)
+        self._commits = sorted(self.commits() + rows)
 
     # ---- reads ----
     def _deltas(self, versions: list[int]) -> DataFrame | None:
@@ -102,7 +103,7 @@ class ProfileStore:
         return d.where(F.col("v").isin(versions)).drop("v")
 
     def current_state(self, below: int | None = None) -> DataFrame:
-        versions = [v for v, _ in self.commits() if below is None or v < below]
+        versions = sorted({v for v, _ in self.commits() if below is None or v < below})
         base = self.spark.read.schema(STATE_SCHEMA).parquet(self.base_path)
         deltas = self._deltas(versions)
         return base if deltas is None else merge_latest(base.unionByName(deltas))
@@ -112,12 +113,15 @@ class ProfileStore:
         return self.current_state().select(*PROFILE_COLUMNS)
 
     # ---- writes ----
-    def apply(self, raw_batch: DataFrame, version: int, label: str) -> bool:
+    def apply(self, raw_batch: DataFrame, version: int, label: str | list[str]) -> bool:
         """Merge one batch of raw subscriber rows as ``version``; False when already applied.
 
-        A version already committed is skipped, so replays are no-ops. The commit
-        log is re-read first, so another writer's commits are seen.
+        ``label`` names what the batch holds (a month, several months, a stream
+        batch); each label gets a commit-log row. A version already committed is
+        skipped, so replays are no-ops. The commit log is re-read first, so
+        another writer's commits are seen.
         """
+        labels = [label] if isinstance(label, str) else list(label)
         if any(v == version for v, _ in self.commits(refresh=True)):
             return False
         cand = candidate_rows(raw_batch)
@@ -126,7 +130,7 @@ class ProfileStore:
         newer = F.col("_cur").isNull() | (F.struct(F.col("src")) > F.struct(F.col("_cur")))
         delta = j.where(newer).drop("_cur").withColumn("v", F.lit(version))
         delta.write.mode("overwrite").parquet(f"{self.deltas_path}/v={version}")
-        self._commit(version, label)
+        self._commit(version, labels)
         return True
 
     def next_version(self) -> int:

@@ -10,7 +10,7 @@ from handsetiq.sources import tables
 
 
 def ingest_subscriber_months(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Ingest every month into a store and return the stored usage table."""
+    """Ingest every month into a store (one pass per output) and return the stored usage table."""
     job = SubscriberIngest(spark, store_dir or new_work_dir(spark, "ingest"))
     job.run(tables.subscriber_months(spark, base_dir), tables.stored_profiles(spark, base_dir))
     return job.usage()
@@ -24,11 +24,11 @@ def current_profiles_incremental_restart(
     raw = tables.subscriber_months(spark, base_dir)
     stored = tables.stored_profiles(spark, base_dir)
     root = store_dir or new_work_dir(spark, "restart")
-    SubscriberIngest(spark, root).run(raw, stored, stop_after=stop_after)
+    SubscriberIngest(spark, root).run(raw, stored, stop_after=stop_after, one_pass=False)
     resumed = SubscriberIngest(spark, root)
-    resumed.run(raw, stored)
+    resumed.run(raw, stored, one_pass=False)
     resumed.reingest(raw, reload_month)
-    resumed.run(raw, stored)
+    resumed.run(raw, stored, one_pass=False)
     return resumed.profiles.current()
 
 
