@@ -2,7 +2,6 @@
 
 import os
 
-from pyspark.sql import functions as F
 
 import compare
 from handsetiq.operators import model as model_ops
