@@ -62,23 +62,18 @@ def read_split(spark: SparkSession, out_dir: str) -> DataFrame:
     return calls.select(F.lit("call").alias("record_kind"), *cols).unionByName(sms.select(F.lit("sms").alias("record_kind"), *cols))
 
 
-def _counts_batch(out_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
-
-    return write
-
-
 def start_daily_counts(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, lateness_days: int = 7, max_files_per_trigger: int = 16
 ) -> StreamingQuery:
-    """Daily record counts by kind, keyed by each line's own day.
+    """Daily record counts by kind, keyed by each line's own day, each day emitted once final.
 
     Event time is the line's day; a row counts only if its file is dated at
-    most ``lateness_days`` after that day, and the watermark of the same size
-    lets Spark drop the state of days that can no longer change. Each micro-batch
-    writes the updated (day, kind) counts; :func:`read_daily_counts` keeps the
-    latest per key, and ``final`` marks days behind the watermark.
+    most ``lateness_days`` after that day. The watermark of the same size
+    closes a day once no later line can reach it: the day's count is then
+    appended, exactly once, to a Parquet sink (whose own commit log makes the
+    output exactly-once across restarts) and its state is dropped. Days still
+    open at any moment live in the query's state; :func:`read_daily_counts`
+    reads both.
     """
     lines = log_stream(spark, landing_dir, max_files_per_trigger)
     recs = cdr_ops.split_records(lines, keep=["file_name"])
@@ -86,18 +81,23 @@ def start_daily_counts(
     recs = recs.where(F.col("_day").isNotNull() & (F.datediff(F.col("_file_day"), F.col("_day")) <= lateness_days))
     recs = recs.withColumn("event_time", F.col("_day").cast("timestamp")).withWatermark("event_time", f"{lateness_days} days")
     counts = recs.groupBy(F.window("event_time", "1 day"), "day", "record_kind").agg(F.count(F.lit(1)).alias("records"))
-    counts = counts.select("day", "record_kind", "records", F.col("window.end").alias("day_end"))
     return (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(_counts_batch(out_dir))
+        counts.select("day", "record_kind", "records")
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{out_dir}/final")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Latest count per (day, kind) across the written updates."""
-    u = spark.read.schema(COUNT_SCHEMA + ", day_end timestamp, batch long").parquet(f"{out_dir}/updates")
-    w = F.max(F.struct("batch", "records")).alias("_w")
-    return u.groupBy("day", "record_kind").agg(w).select("day", "record_kind", F.col("_w.records").alias("records"))
+def read_daily_counts(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> DataFrame:
+    """Counts of closed days from the sink plus those of days still open, read from the query's state."""
+    final = spark.read.schema(COUNT_SCHEMA).parquet(f"{out_dir}/final")
+    state = spark.read.format("statestore").load(checkpoint_dir)
+    value_field = state.schema["value"].dataType.fieldNames()[0]
+    still_open = state.select(
+        F.col("key.day").alias("day"), F.col("key.record_kind").alias("record_kind"), F.col(f"value.{value_field}").cast("bigint").alias("records")
+    )
+    return final.unionByName(still_open)
