@@ -72,3 +72,24 @@ def test_features_from_store_equal_raw_path(spark):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"PartitionFilters: \[month#\d+ IN \(201501,201502,201503,201504\)\]", plan)
+
+
+def test_compaction_keeps_the_current_table(spark):
+    base = compare.data_dir("sf0.001")
+    raw, stored = _raw(spark, base)
+    job = SubscriberIngest(spark, new_work_dir(spark, "test-compact"))
+    job.run(raw, stored, one_pass=False)
+    before = sorted(map(tuple, job.profiles.current().collect()))
+    compacted = job.profiles.compact(new_work_dir(spark, "test-compacted"))
+    assert sorted(map(tuple, compacted.current().collect())) == before
+
+
+def test_upsert_table_writes_a_new_version(spark):
+    from handsetiq.sources.sinks import upsert_table
+
+    root = new_work_dir(spark, "test-upsert-table")
+    spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int").write.parquet(f"{root}/v1")
+    updates = spark.createDataFrame([("b", 9), ("c", 3), ("c", 4)], "k string, v int")
+    path = upsert_table(spark, f"{root}/v1", updates, ["k"], f"{root}/v2", order_by=["v"])
+    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("a", 1), ("b", 9), ("c", 4)]
+    assert sorted(map(tuple, spark.read.parquet(f"{root}/v1").collect())) == [("a", 1), ("b", 2)]
