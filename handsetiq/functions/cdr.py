@@ -39,6 +39,7 @@ def record_kind(fields: Column) -> Column:
 
 
 def is_valid_time(c: Column) -> Column:
+    """True for a six-digit HHmmss time of day."""
     return F.coalesce(c.rlike(TIME_PATTERN), F.lit(False))
 
 

@@ -65,22 +65,27 @@ def strip_space(c: Column) -> Column:
 
 
 def encode_network(c: Column) -> Column:
+    """Network generation code: 2G 1, 3G 2, anything else 0."""
     return _code(c, NET_CODES, NET_DEFAULT)
 
 
 def encode_sex(c: Column) -> Column:
+    """Sex code: male 0, female 1, anything else 2."""
     return _code(c, SEX_CODES, SEX_DEFAULT)
 
 
 def encode_age_band(c: Column) -> Column:
+    """Age band code 1..8 after trimming; anything else 0."""
     return _code(strip_space(c), AGE_CODES, AGE_DEFAULT)
 
 
 def encode_arpu_band(c: Column) -> Column:
+    """Revenue band code 1..7; anything else 0."""
     return _code(c, ARPU_CODES, ARPU_DEFAULT)
 
 
 def encode_data_band(c: Column) -> Column:
+    """Mobile-data band code 1..11; anything else 0."""
     return _code(c, DATA_CODES, DATA_DEFAULT)
 
 

@@ -53,6 +53,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 
 def lines_per_file(lines: DataFrame) -> DataFrame:
+    """Per file: lines, malformed lines, calls and SMS, in one aggregation."""
     x = with_fields(lines).withColumn("_k", F.when(F.col("_wellformed"), cf.record_kind(F.col("_f"))))
     return x.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -63,12 +64,14 @@ def lines_per_file(lines: DataFrame) -> DataFrame:
 
 
 def daily_volume(records: DataFrame) -> DataFrame:
+    """Records and distinct senders per (day, kind)."""
     return records.groupBy("day", "record_kind").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("send").alias("distinct_senders")
     )
 
 
 def call_durations(records: DataFrame) -> DataFrame:
+    """Call records with their duration in seconds (null when a time is invalid)."""
     calls = records.where(F.col("record_kind") == "call")
     return calls.select(
         "day", "send", "receive", "start_time",
@@ -85,6 +88,7 @@ def top_senders(records: DataFrame, kind: str = "call", k: int = 20) -> DataFram
 
 
 def hourly_profile(records: DataFrame) -> DataFrame:
+    """Records per hour of day, for rows with a valid start time."""
     x = records.where(cf.is_valid_time(F.col("start_time"))).withColumn("hour", F.substring("start_time", 1, 2).cast("int"))
     return x.groupBy("hour").agg(
         F.count(F.when(F.col("record_kind") == "call", 1)).alias("calls"),
@@ -103,6 +107,7 @@ def late_lines(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty lines seen more than once, with copies and files; a partial aggregate per line."""
     g = lines.where(F.col("line") != "").groupBy("line").agg(
         F.count(F.lit(1)).alias("copies"), F.count_distinct("file_name").alias("files")
     )

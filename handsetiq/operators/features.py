@@ -68,6 +68,7 @@ def change_label(brand, model, last_brand, last_model):
 
 
 def brand_flags(brand):
+    """The 18 brand flags: 1 when the brand equals the slot's brand exactly, else 0."""
     return [F.coalesce((brand == F.lit(b)).cast("int"), F.lit(0)).alias(f"brand{i}") for i, b in enumerate(BRAND_SLOTS)]
 
 
@@ -117,5 +118,6 @@ def feature_table(usage: DataFrame, profiles: DataFrame, catalog: DataFrame, mon
 
 
 def feature_schema() -> str:
+    """DDL schema of the feature table."""
     types = ["month string", "IMSI string"] + [f"{c} int" for c in FEATURE_COLUMNS[2:]]
     return ", ".join(types)

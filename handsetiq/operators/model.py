@@ -36,6 +36,7 @@ def with_model_inputs(features: DataFrame, label_col: str = "is_change") -> Data
 
 
 def assembler() -> VectorAssembler:
+    """The 34 model inputs as one vector column."""
     return VectorAssembler(inputCols=list(MODEL_INPUT_COLUMNS), outputCol="features", handleInvalid="error")
 
 
@@ -46,6 +47,7 @@ def training_matrix(features: DataFrame) -> DataFrame:
 
 
 def handset_pipeline(**params) -> Pipeline:
+    """Feature vector plus boosted trees, with the handset-change defaults unless overridden."""
     p = dict(HANDSET_MODEL_PARAMS)
     p.update(params)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", **p)
@@ -68,6 +70,7 @@ def fit_handset_model(train_features: DataFrame, with_count: bool = False, **par
 
 
 def class1_score(predictions: DataFrame, prob_col: str = "probability") -> DataFrame:
+    """The continuous class-1 probability as ``score``."""
     return predictions.withColumn("score", vector_to_array(F.col(prob_col))[1])
 
 
@@ -100,6 +103,7 @@ def libsvm_vectors(parsed: DataFrame, num_features: int) -> DataFrame:
 
 
 def fit_classifier(train: DataFrame, with_count: bool = False, **params):
+    """Fit boosted trees on (label, features) rows, the LIBSVM defaults unless overridden."""
     p = dict(LIBSVM_MODEL_PARAMS)
     p.update(params)
     train = train.cache()

@@ -40,6 +40,7 @@ def labelled_history(usage: DataFrame) -> DataFrame:
 
 
 def handset_change_labels(usage: DataFrame) -> DataFrame:
+    """(IMSI, month, is_change) for every usage row."""
     return labelled_history(usage).select("IMSI", "month", "is_change")
 
 

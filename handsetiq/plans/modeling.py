@@ -70,6 +70,7 @@ def predict_handset_change(spark: SparkSession, base_dir: str, rounds: int = QUI
 
 
 def save_handset_model(spark: SparkSession, base_dir: str, model_dir: str, rounds: int = QUICK_ROUNDS, depth: int = QUICK_DEPTH) -> str:
+    """Fit the handset-change pipeline on the training month and save it to ``model_dir``."""
     train = subscribers.build_feature_table(spark, base_dir, subscribers.TRAIN_MONTH)
     model_ops.fit_handset_model(train, maxIter=rounds, maxDepth=depth).write().overwrite().save(model_dir)
     return model_dir
@@ -100,6 +101,7 @@ def train_pairwise_ranker(spark: SparkSession, base_dir: str, rounds: int = QUIC
 
 
 def parse_libsvm_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """LIBSVM lines parsed into label, feature indices and values."""
     lines = tables.svm_examples(spark, base_dir)
     return model_ops.parse_libsvm(lines).select("file_name", "label", "indices", "values")
 

@@ -17,6 +17,7 @@ def clean_scores(scored: DataFrame) -> DataFrame:
 
 
 def holdout_auc_by_version(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact ROC AUC of deployed scores against observed changes, per model version and month."""
     s = clean_scores(tables.scored_holdout(spark, base_dir))
     return metrics.auc_by_group(s, GROUP, "score", "label").select(*GROUP, "rows", "positives", "auc")
 
@@ -30,5 +31,6 @@ def top_risk_subscribers(spark: SparkSession, base_dir: str, k: int = 100) -> Da
 
 
 def change_capture_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed changes per score decile (ordered by score, then IMSI), per model version and month."""
     s = clean_scores(tables.scored_holdout(spark, base_dir))
     return metrics.score_deciles(s, GROUP, "score", "imsi", "label", 10)

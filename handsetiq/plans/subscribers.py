@@ -30,10 +30,12 @@ def usage_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def catalog_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The loaded handset catalogue (brand, model, create_time)."""
     return catalog_ops.load_catalog(tables.handset_catalog(spark, base_dir))
 
 
 def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The current-profile table derived from the raw files and the stored profiles."""
     return profile_ops.current_profiles(_raw(spark, base_dir), tables.stored_profiles(spark, base_dir))
 
 
@@ -103,74 +105,92 @@ def stale_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def subscriber_file_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (file, month): raw rows, distinct subscribers and rows with malformed counts, for load monitoring."""
     return reports.subscriber_file_counts(_raw(spark, base_dir))
 
 
 def validate_subscriber_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine report: one row per raw row and problem (bad month, bad IMSI, bad counts, late, duplicate)."""
     return reports.validate_subscriber_rows(_raw(spark, base_dir))
 
 
 def encode_band_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every distinct raw value of the five coded fields with its code and row count, to audit the code tables."""
     return reports.encode_band_values(_raw(spark, base_dir))
 
 
 def previous_month_usage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each usage row with the previous calendar month's usage and handset and the usage of two months back."""
     return reports.previous_month_usage(usage_table(spark, base_dir))
 
 
 def handset_change_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The handset-change label of every subscriber-month in the usage history."""
     return reports.handset_change_labels(usage_table(spark, base_dir))
 
 
 def handset_age_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Release month and handset age (30-day periods) of every subscriber-month's handset."""
     return reports.handset_age_by_month(usage_table(spark, base_dir), catalog_table(spark, base_dir))
 
 
 def catalog_match_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month: usage rows, rows whose handset is catalogued, and those with a release month."""
     return reports.catalog_match_rate(usage_table(spark, base_dir), catalog_table(spark, base_dir))
 
 
 def change_rate_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly handset-change rate by the brand held in the previous month."""
     return reports.change_rate_by_brand(usage_table(spark, base_dir))
 
 
 def brand_switch_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month, handset changes counted from the previous brand to the new brand."""
     return reports.brand_switch_matrix(usage_table(spark, base_dir))
 
 
 def subscriber_tenure(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per subscriber: first and last month, months present and calendar months missing in between."""
     return reports.subscriber_tenure(usage_table(spark, base_dir))
 
 
 def churned_subscribers(spark: SparkSession, base_dir: str, first_month: str = "201502", last_month: str = "201508") -> DataFrame:
+    """(month, IMSI) for subscribers present in the previous calendar month and absent in this one."""
     return reports.churned_subscribers(usage_table(spark, base_dir), first_month, last_month)
 
 
 def arpu_band_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month migration counts between revenue bands."""
     return reports.arpu_band_transitions(usage_table(spark, base_dir))
 
 
 def top_handsets_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten most used handset models of each month."""
     return reports.top_handsets_by_month(usage_table(spark, base_dir), 10)
 
 
 def handset_changes_per_subscriber(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per subscriber: months with a handset change and distinct known handsets seen."""
     return reports.handset_changes_per_subscriber(usage_table(spark, base_dir))
 
 
 def usage_by_brand_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly usage totals and means per stored handset brand."""
     return reports.usage_by_brand_month(usage_table(spark, base_dir))
 
 
 def net_upgrades(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers whose network code went from 2G to 3G between consecutive months."""
     return reports.net_upgrades(usage_ops.usage_history_with_codes(_raw(spark, base_dir)))
 
 
 def catalog_key_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue keys whose crawled rows disagree on the release month."""
     return catalog_ops.catalog_key_conflicts(tables.handset_catalog(spark, base_dir))
 
 
 def catalog_case_twins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of catalogue keys that differ only in letter case."""
     return catalog_ops.catalog_case_twins(tables.handset_catalog(spark, base_dir))
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def column_bounds(spark: SparkSession, url: str, table: str, column: str, properties: dict[str, str]) -> tuple[int, int] | None:
+    """MIN and MAX of a numeric column, computed by the database."""
     q = f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, q, properties=properties).first()
     if row is None or row["lo"] is None:

@@ -32,6 +32,7 @@ def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None
 
 
 def table_exists(spark, path: str, fmt: str = "parquet") -> bool:
+    """True when ``path`` holds a readable table."""
     try:
         spark.read.format(fmt).load(path).limit(0).collect()
         return True

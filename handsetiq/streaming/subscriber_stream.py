@@ -50,4 +50,5 @@ def start_subscriber_ingest(
 
 
 def read_profiles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The current-profile table of a streaming ingest store."""
     return ProfileStore(spark, f"{store_dir}/profiles").current()
