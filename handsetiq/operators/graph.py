@@ -58,17 +58,15 @@ def connected_components(edge_pairs: DataFrame, max_iterations: int = 100) -> Da
     smallest label among itself and its neighbours, then jumps to its label's
     label. Labels only decrease and always name a vertex of the same component,
     so the fixed point is the component minimum; the jumps make the number of
-    rounds grow with the log of the component diameter. The adjacency list is
-    hash-partitioned by vertex once, so each round shuffles only label
-    messages, and each round's labels are checkpointed with the previous label
-    carried along for the convergence test.
+    rounds grow with the log of the component diameter. Each round's labels
+    are checkpointed with the previous label carried along, so the
+    convergence test needs no extra join.
     """
     spark = edge_pairs.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     und = edge_pairs.where(F.col("send") != F.col("receive")).select(F.col("send").alias("a"), F.col("receive").alias("b"))
-    both = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().repartition(parts, "a").checkpoint()
-    labels = _all_vertices(edge_pairs).repartition(parts, "id").select("id", F.col("id").alias("label")).checkpoint()
+    both = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    labels = _all_vertices(edge_pairs).select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_iterations):
         neigh = both.join(labels.select(F.col("id").alias("a"), "label"), "a").select(F.col("b").alias("id"), "label", F.lit(None).cast("string").alias("_old"))
         own = labels.select("id", "label", F.col("label").alias("_old"))
@@ -91,21 +89,19 @@ def pagerank(edge_pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5, ma
     so ranks stay positive and sum to 1. Power iteration stops when no rank
     changes by more than ``tol`` relative to itself in one step; the error
     left is then at most about tol * damping / (1 - damping), below 6 * tol.
-    Edges are hash-partitioned by source once; each iteration shuffles only the
-    per-destination messages and checkpoints the new ranks.
+    Each iteration joins edges with ranks by source, sums messages by
+    destination (partially, map-side) and checkpoints the new ranks.
     """
     spark = edge_pairs.sparkSession
     ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     verts = _all_vertices(edge_pairs)
     e = edge_pairs.where(F.col("send") != F.col("receive")).select(F.col("send").alias("src"), F.col("receive").alias("dst")).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    e = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).repartition(parts, "src").checkpoint()
+    e = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()
     has_out = outdeg.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
     ranks = (
         verts.join(has_out, "id", "left")
         .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .repartition(parts, "id")
         .checkpoint()
     )
     n = ranks.count()

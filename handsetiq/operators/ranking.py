@@ -86,9 +86,10 @@ def positions_in_order(
     sum_cols = list(sum_cols or [])
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c).asc_nulls_first() for c in group_cols] + list(order_cols)
-    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may merge neighbouring ranges;
+    # merged ranges stay in order, so the per-slice numbering still holds.
+    ranged = (df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)).sortWithinPartitions(*keys)
     schema = StructType(
         list(df.schema.fields)
         + [StructField("_pid", LongType()), StructField("_lpos", LongType())]

@@ -38,17 +38,19 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    If the session has none (tests, a laptop), a fresh temporary folder is
-    created and registered, so ``DataFrame.checkpoint`` works everywhere.
+    If the session names none (tests, a laptop), the context's checkpoint
+    folder is used, and failing that a fresh temporary folder is registered
+    with the context, so ``DataFrame.checkpoint`` works everywhere.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        root = tempfile.mkdtemp(prefix="handsetiq-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    return root.rstrip("/")
+    if root:
+        return root.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = tempfile.mkdtemp(prefix="handsetiq-ckpt-")
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:

@@ -63,7 +63,8 @@ def read_split(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def start_daily_counts(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, lateness_days: int = 7, max_files_per_trigger: int = 16
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, lateness_days: int = 7, max_files_per_trigger: int = 16,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Daily record counts by kind, keyed by each line's own day, each day emitted once final.
 
@@ -74,6 +75,11 @@ def start_daily_counts(
     output exactly-once across restarts) and its state is dropped. Days still
     open at any moment live in the query's state; :func:`read_daily_counts`
     reads both.
+
+    ``state_partitions`` (default: one per core) fixes how many partitions hold
+    the aggregation state; Spark records it in the checkpoint at the first
+    start and keeps it on restarts, so size it for the expected number of
+    open (day, kind) keys.
     """
     lines = log_stream(spark, landing_dir, max_files_per_trigger)
     recs = cdr_ops.split_records(lines, keep=["file_name"])
@@ -81,15 +87,27 @@ def start_daily_counts(
     recs = recs.where(F.col("_day").isNotNull() & (F.datediff(F.col("_file_day"), F.col("_day")) <= lateness_days))
     recs = recs.withColumn("event_time", F.col("_day").cast("timestamp")).withWatermark("event_time", f"{lateness_days} days")
     counts = recs.groupBy(F.window("event_time", "1 day"), "day", "record_kind").agg(F.count(F.lit(1)).alias("records"))
-    return (
+    writer = (
         counts.select("day", "record_kind", "records")
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", f"{out_dir}/final")
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    return _start_with_state_partitions(spark, writer, state_partitions)
+
+
+def _start_with_state_partitions(spark: SparkSession, writer, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful query with a chosen state partition count, restoring the session setting."""
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
 
 
 def read_daily_counts(spark: SparkSession, out_dir: str, checkpoint_dir: str) -> DataFrame:
