@@ -109,18 +109,23 @@ def pagerank(edge_pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5, ma
         return spark.createDataFrame([], "number string, rank double")
     ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
+    # Rank held by dangling vertices; each step's check returns the next one.
+    dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iterations):
-        dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
         contrib = e.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("_in")
         )
         new = ranks.join(contrib, ranks["id"] == contrib["dst"], "left").select(
             "id", "dangling",
-            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + dangling_mass / n)).alias("rank"),
+            (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("_prev"),
         ).checkpoint()
-        delta = new.select(F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank"))).first()[0]
+        check = new.select(
+            F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("delta"),
+            F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling_mass"),
+        ).first()
         ranks = new.drop("_prev")
-        if delta is None or delta < tol:
+        dangling_mass = check["dangling_mass"]
+        if check["delta"] is None or check["delta"] < tol:
             break
     return ranks.select(F.col("id").alias("number"), "rank")
