@@ -246,3 +246,34 @@ def monthly_subscriber_summary(usage: DataFrame, catalog: DataFrame) -> DataFram
     return out.select(
         "month", "subscribers", "changes", "joined", F.coalesce("left", F.lit(0)).cast("bigint").alias("left"), "catalogued"
     )
+
+
+def profile_upserts_by_month(history_with_codes: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per month: incoming subscribers, profiles a month-by-month ingest writes, and new profiles.
+
+    A subscriber's profile before month M is its row of the latest earlier
+    ingested month, or its stored profile when it has none. The month writes
+    the profile when there is no earlier profile, when the earlier handset is
+    unknown (brand and model both empty), or when brand, model, net, sex or age
+    differs (a null earlier code differs from any code).
+    """
+    w = Window.partitionBy("IMSI").orderBy("month")
+    h = history_with_codes.select("IMSI", "month", "brand", "model", "net", "sex", "age")
+    prev = F.lag(F.struct("brand", "model", "net", "sex", "age")).over(w)
+    h = h.withColumn("_prev", prev)
+    s = stored.select(
+        F.col("imsi").alias("IMSI"),
+        F.struct(F.col("brand"), F.col("model"), F.col("net"), F.col("sex"), F.col("age")).alias("_stored"),
+    )
+    j = h.join(s, "IMSI", "left")
+    before = F.coalesce(F.col("_prev"), F.col("_stored"))
+    empty = (F.coalesce(before["brand"], F.lit("")) == "") & (F.coalesce(before["model"], F.lit("")) == "")
+    differs = F.lit(False)
+    for c in ["brand", "model", "net", "sex", "age"]:
+        differs = differs | ~F.col(c).eqNullSafe(before[c])
+    upsert = before.isNull() | empty | differs
+    return j.groupBy("month").agg(
+        F.count(F.lit(1)).alias("incoming"),
+        F.count(F.when(upsert, 1)).alias("upserts"),
+        F.count(F.when(before.isNull(), 1)).alias("new_profiles"),
+    )

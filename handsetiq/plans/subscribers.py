@@ -197,3 +197,10 @@ def catalog_case_twins(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_subscriber_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-month load and quality overview of the usage history."""
     return reports.monthly_subscriber_summary(usage_table(spark, base_dir), catalog_table(spark, base_dir))
+
+
+def profile_upserts_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many profiles a month-by-month ingest writes each month, and how many are new."""
+    return reports.profile_upserts_by_month(
+        usage_ops.usage_history_with_codes(_raw(spark, base_dir)), tables.stored_profiles(spark, base_dir)
+    )
