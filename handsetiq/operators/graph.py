@@ -82,36 +82,48 @@ def connected_components(edge_pairs: DataFrame, max_iterations: int = 100) -> Da
     return labels.select(F.col("id").alias("number"), F.col("label").alias("component"))
 
 
-def pagerank(edge_pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5, max_iterations: int = 500) -> DataFrame:
+def pagerank(
+    edge_pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5, max_iterations: int = 500,
+    num_partitions: int | None = None, checkpoint_every: int = 5,
+) -> DataFrame:
     """PageRank over distinct directed edges between different numbers.
 
     Dangling vertices (no out-edges) spread their rank evenly over all vertices,
     so ranks stay positive and sum to 1. Power iteration stops when no rank
     changes by more than ``tol`` relative to itself in one step; the error
     left is then at most about tol * damping / (1 - damping), below 6 * tol.
-    Each iteration joins edges with ranks by source, sums messages by
-    destination (partially, map-side) and checkpoints the new ranks.
+
+    Edges are hash-partitioned by source once and kept persisted, and ranks are
+    kept persisted with the same partitioning, so each iteration joins them
+    without moving either; only the per-destination messages (partially summed
+    map-side) are shuffled. Every ``checkpoint_every`` iterations the ranks are
+    checkpointed to the shared folder, which bounds the work a lost executor
+    can cost, and then re-partitioned (a shuffle of one row per vertex).
     """
+    from pyspark import StorageLevel
+
     spark = edge_pairs.sparkSession
     ensure_checkpoint_dir(spark)
     verts = _all_vertices(edge_pairs)
     e = edge_pairs.where(F.col("send") != F.col("receive")).select(F.col("send").alias("src"), F.col("receive").alias("dst")).distinct()
     outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     e = e.join(outdeg, "src").select("src", "dst", (1.0 / F.col("deg")).alias("w")).checkpoint()
+    # Edges, ranks and the message aggregation share one partition count, so the
+    # aggregated messages line up with the ranks without another exchange.
+    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    e = e.repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
     has_out = outdeg.select(F.col("src").alias("id"), F.lit(False).alias("dangling"))
-    ranks = (
-        verts.join(has_out, "id", "left")
-        .select("id", F.coalesce("dangling", F.lit(True)).alias("dangling"))
-        .checkpoint()
-    )
-    n = ranks.count()
+    start = verts.join(has_out, "id", "left").select("id", F.coalesce("dangling", F.lit(True)).alias("dangling")).checkpoint()
+    n = start.count()
     if n == 0:
+        e.unpersist()
         return spark.createDataFrame([], "number string, rank double")
-    ranks = ranks.withColumn("rank", F.lit(1.0 / n)).checkpoint()
+    held = start.withColumn("rank", F.lit(1.0 / n)).repartition(parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
     base = (1.0 - damping) / n
     # Rank held by dangling vertices; each step's check returns the next one.
-    dangling_mass = ranks.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for _ in range(max_iterations):
+    dangling_mass = held.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
+    for it in range(max_iterations):
+        ranks = held.select("id", "dangling", "rank")
         contrib = e.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("_in")
         )
@@ -119,13 +131,20 @@ def pagerank(edge_pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5, ma
             "id", "dangling",
             (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.lit(dangling_mass / n))).alias("rank"),
             F.col("rank").alias("_prev"),
-        ).checkpoint()
+        )
+        if (it + 1) % checkpoint_every == 0:
+            new = new.checkpoint().repartition(parts, "id")
+        new = new.persist(StorageLevel.MEMORY_AND_DISK)
         check = new.select(
             F.max(F.abs(F.col("rank") - F.col("_prev")) / F.col("rank")).alias("delta"),
             F.coalesce(F.sum(F.when(F.col("dangling"), F.col("rank"))), F.lit(0.0)).alias("dangling_mass"),
         ).first()
-        ranks = new.drop("_prev")
+        held.unpersist()
+        held = new
         dangling_mass = check["dangling_mass"]
         if check["delta"] is None or check["delta"] < tol:
             break
-    return ranks.select(F.col("id").alias("number"), "rank")
+    result = held.select(F.col("id").alias("number"), "rank").checkpoint()
+    held.unpersist()
+    e.unpersist()
+    return result
