@@ -62,10 +62,18 @@ def connected_components(edge_pairs: DataFrame, max_iterations: int = 100) -> Da
     are checkpointed with the previous label carried along, so the
     convergence test needs no extra join.
     """
+    from pyspark import StorageLevel
+
     spark = edge_pairs.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     und = edge_pairs.where(F.col("send") != F.col("receive")).select(F.col("send").alias("a"), F.col("receive").alias("b"))
-    both = und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+    # The adjacency list stays persisted, hash-partitioned by vertex, so each
+    # round moves only labels (one row per vertex) to meet it.
+    both = (
+        und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
+        .repartition(parts, "a").persist(StorageLevel.MEMORY_AND_DISK)
+    )
     labels = _all_vertices(edge_pairs).select("id", F.col("id").alias("label")).checkpoint()
     for _ in range(max_iterations):
         neigh = both.join(labels.select(F.col("id").alias("a"), "label"), "a").select(F.col("b").alias("id"), "label", F.lit(None).cast("string").alias("_old"))
@@ -79,6 +87,7 @@ def connected_components(edge_pairs: DataFrame, max_iterations: int = 100) -> Da
         labels = jumped.drop("_old")
         if changed == 0:
             break
+    both.unpersist()
     return labels.select(F.col("id").alias("number"), F.col("label").alias("component"))
 
 
