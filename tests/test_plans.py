@@ -44,3 +44,25 @@ def test_top_k_limits_before_the_shuffle(spark):
     df.collect()
     plan = _plan(df)
     assert "WindowGroupLimit" in plan
+
+
+def test_pagerank_iterations_move_only_messages(spark, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
+
+    from handsetiq.operators import graph
+
+    plans = []
+    original = ClassicDataFrame.persist
+
+    def spy(self, *args, **kwargs):
+        plans.append(_plan(self))
+        return original(self, *args, **kwargs)
+
+    monkeypatch.setattr(ClassicDataFrame, "persist", spy)
+    edges = spark.createDataFrame([(f"v{i}", f"v{(i * 7) % 50}") for i in range(200)], "send string, receive string")
+    graph.pagerank(edges, max_iterations=3, checkpoint_every=10)
+    iterations = plans[2:]
+    assert iterations
+    for plan in iterations:
+        assert not re.search(r"hashpartitioning\(src#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
+        assert not re.search(r"hashpartitioning\(id#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
