@@ -9,7 +9,10 @@ changes nothing; an older month can never overwrite a newer profile.
 
 Each applied batch writes only the rows that change the table (``deltas/v=N``)
 and then records its version in a commit log; a version already in the log is
-skipped. ``compact`` folds the deltas into a new base.
+skipped. Every ``compact_every`` versions the current table is written as a
+new base (``bases/v=K``, recorded in a base log after the write succeeds), so
+reads merge one base and at most ``compact_every`` deltas however long the
+store lives.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ SRC_TYPE = "struct<" + ",".join(f"{n}:{t}" for n, t in SRC_FIELDS) + ">"
 STATE_SCHEMA = "IMSI string, net int, sex int, age int, brand string, model string, src " + SRC_TYPE
 DELTA_SCHEMA = STATE_SCHEMA + ", v int"
 COMMIT_SCHEMA = "v int, label string"
+BASE_LOG_SCHEMA = "v int"
 
 
 def candidate_rows(raw: DataFrame) -> DataFrame:
@@ -45,9 +49,10 @@ def merge_latest(rows: DataFrame) -> DataFrame:
 
 
 class ProfileStore:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         self._commits: list[tuple[int, str]] | None = None
 
     @property
@@ -62,6 +67,22 @@ class ProfileStore:
     def commits_path(self) -> str:
         return f"{self.root}/commits"
 
+    @property
+    def bases_path(self) -> str:
+        return f"{self.root}/bases"
+
+    @property
+    def base_log_path(self) -> str:
+        return f"{self.root}/base_log"
+
+    def compacted_versions(self) -> list[int]:
+        """Versions at which a compacted base was completed (0, the initial base, is implicit)."""
+        try:
+            rows = self.spark.read.schema(BASE_LOG_SCHEMA).parquet(self.base_log_path).collect()
+        except AnalysisException:
+            return []
+        return sorted(r["v"] for r in rows)
+
     # ---- setup ----
     def exists(self) -> bool:
         try:
@@ -103,8 +124,12 @@ class ProfileStore:
         return d.where(F.col("v").isin(versions)).drop("v")
 
     def current_state(self, below: int | None = None) -> DataFrame:
-        versions = sorted({v for v, _ in self.commits() if below is None or v < below})
-        base = self.spark.read.schema(STATE_SCHEMA).parquet(self.base_path)
+        """The merged table as of all committed versions (or those below ``below``)."""
+        bases = [k for k in self.compacted_versions() if below is None or k < below]
+        base_v = bases[-1] if bases else 0
+        base_path = f"{self.bases_path}/v={base_v}" if base_v else self.base_path
+        versions = sorted({v for v, _ in self.commits() if v > base_v and (below is None or v < below)})
+        base = self.spark.read.schema(STATE_SCHEMA).parquet(base_path)
         deltas = self._deltas(versions)
         return base if deltas is None else merge_latest(base.unionByName(deltas))
 
@@ -131,13 +156,30 @@ class ProfileStore:
         delta = j.where(newer).drop("_cur").withColumn("v", F.lit(version))
         delta.write.mode("overwrite").parquet(f"{self.deltas_path}/v={version}")
         self._commit(version, labels)
+        done = self.compacted_versions()
+        if version - (done[-1] if done else 0) >= self.compact_every:
+            self.compact_in_place()
         return True
 
     def next_version(self) -> int:
         c = self.commits()
         return (c[-1][0] + 1) if c else 1
 
+    def compact_in_place(self) -> int:
+        """Write the current table as a new base and record it; returns its version.
+
+        Readers switch to the new base only once it is in the base log, so a
+        failed compaction leaves the store as it was.
+        """
+        commits = self.commits(refresh=True)
+        if not commits:
+            return 0
+        k = commits[-1][0]
+        self.current_state().write.mode("overwrite").parquet(f"{self.bases_path}/v={k}")
+        self.spark.createDataFrame([(k,)], BASE_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.base_log_path)
+        return k
+
     def compact(self, new_root: str) -> "ProfileStore":
         """Write the current state as the base of a new store at ``new_root``."""
         self.current_state().write.mode("overwrite").parquet(f"{new_root.rstrip('/')}/base")
-        return ProfileStore(self.spark, new_root)
+        return ProfileStore(self.spark, new_root, self.compact_every)

@@ -93,3 +93,22 @@ def test_upsert_table_writes_a_new_version(spark):
     path = upsert_table(spark, f"{root}/v1", updates, ["k"], f"{root}/v2", order_by=["v"])
     assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("a", 1), ("b", 9), ("c", 4)]
     assert sorted(map(tuple, spark.read.parquet(f"{root}/v1").collect())) == [("a", 1), ("b", 2)]
+
+
+def test_in_place_compaction_bounds_deltas(spark):
+    from handsetiq.operators.profile_store import ProfileStore
+
+    base = compare.data_dir("sf0.001")
+    raw, stored = _raw(spark, base)
+    root = new_work_dir(spark, "test-auto-compact")
+    store = ProfileStore(spark, root, compact_every=3).initialize(stored)
+    months = ["201501", "201502", "201503", "201504", "201505", "201506", "201507", "201508"]
+    for v, m in enumerate(months, start=1):
+        store.apply(raw.where(raw.month == m), v, m)
+    assert store.compacted_versions() == [3, 6]
+    con = compare.duck(base)
+    compare.assert_same_rows(store.current(), con, oracles.oracle_sql("current_profiles"))
+    # A reopened store reads the latest base plus the deltas after it.
+    reopened = ProfileStore(spark, root, compact_every=3)
+    compare.assert_same_rows(reopened.current(), con, oracles.oracle_sql("current_profiles"))
+    assert reopened.apply(raw.where(raw.month == "201508"), 8, "201508") is False
