@@ -27,10 +27,10 @@ QUARANTINE_SCHEMA = "file_name string, IMSI string, problem string, month string
 
 
 class SubscriberIngest:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.profiles = ProfileStore(spark, f"{self.root}/profiles")
+        self.profiles = ProfileStore(spark, f"{self.root}/profiles", compact_every)
 
     @property
     def usage_path(self) -> str:

@@ -36,10 +36,14 @@ def _ingest_batch(store: ProfileStore, usage_dir: str):
 
 
 def start_subscriber_ingest(
-    spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str, stored: DataFrame, max_files_per_trigger: int = 4
+    spark: SparkSession, landing_dir: str, store_dir: str, checkpoint_dir: str, stored: DataFrame, max_files_per_trigger: int = 4,
+    compact_every: int = 16,
 ) -> StreamingQuery:
-    """Append each batch's usage rows and merge its profiles; files may arrive in any order."""
-    store = ProfileStore(spark, f"{store_dir}/profiles").initialize(stored)
+    """Append each batch's usage rows and merge its profiles; files may arrive in any order.
+
+    The profile store compacts itself every ``compact_every`` micro-batches.
+    """
+    store = ProfileStore(spark, f"{store_dir}/profiles", compact_every).initialize(stored)
     stream = subscriber_file_stream(spark, landing_dir, max_files_per_trigger)
     return (
         stream.writeStream.foreachBatch(_ingest_batch(store, f"{store_dir}/usage"))
