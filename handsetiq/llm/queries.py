@@ -11,6 +11,7 @@ from handsetiq.llm.exact_dedup import exact_duplicates
 from handsetiq.llm.mixing import mix_sources
 from handsetiq.llm.neighbours import nearest_by_inner_product
 from handsetiq.llm.packing import pack_documents
+from handsetiq.llm.repeated_passages import remove_repeated_passages
 from handsetiq.llm.simhash import near_duplicates
 from handsetiq.llm.token_files import read_token_files, write_token_files
 from handsetiq.llm.toxicity import toxicity_score, train_toxicity
@@ -91,3 +92,8 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one, over the whole table."""
     return nearest_by_inner_product(table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one holds."""
+    return remove_repeated_passages(table(spark, base_dir, "documents")).withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
