@@ -8,8 +8,8 @@ string picks one of its 16-byte substrings, its anchor: the one with the smalles
 hash. Equal strings pick equal anchors, and neighbouring strings mostly the same,
 so texts fall into short fragments. Fragments whose anchor occurs in one text
 only can't repeat and stay at home. The others are dealt out by anchor; each task
-builds the transforms of its fragments shard by shard and merges them by refining
-how they interleave, one leading byte a step. After ``LENGTH`` steps the intervals
+builds the transforms of two shards of its fragments and merges them by refining
+how they interleave, two leading bytes a step. After ``LENGTH`` bytes the intervals
 that the steps did not part are exactly the repeated strings.
 """
 
@@ -29,7 +29,6 @@ from handsetiq.llm.storage import materialized
 
 LENGTH, ANCHOR = 50, 16
 SLICE_BYTES = 4_000_000
-SHARD_BYTES = 500_000
 NO_DOCUMENT = np.iinfo(np.int64).max
 ODD, BASE = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 
@@ -68,7 +67,7 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def shard_transform(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order of all rotations of the shard's strings by ``LENGTH`` bytes, and the byte before each: its transform."""
+    """Order of all rotations of the shard's strings by ``LENGTH`` bytes, and the two bytes before each: its transform."""
     base, size = np.repeat(starts, sizes), np.repeat(sizes, sizes)
     offset = np.arange(len(data)) - base
     ahead = lambda n: base + (offset + n) % size
@@ -79,39 +78,37 @@ def shard_transform(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) ->
     for known, wanted in ((8, 16), (16, 32), (32, LENGTH)):
         rank = np.unique(rank * (len(data) + 1) + rank[ahead(wanted - known)], return_inverse=True)[1]
     order = np.argsort(rank, kind="stable")
-    return order, data[ahead(-1)][order]
+    return order, (data[ahead(-2)].astype(np.uint16) << 8 | data[ahead(-1)])[order]
 
 
 def repeated_intervals(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All rotations in merged order, and where intervals with ``LENGTH`` common bytes begin.
+    """All rotations of two shards in merged order, and where intervals with ``LENGTH`` common bytes begin.
 
-    ``interleave`` says which shard each place of the merged order takes its next
-    rotation from. Each step moves it to the order of one more leading byte.
+    ``second`` says for each place of the merged order whether its next rotation
+    comes from the second shard. Each step moves it to the order of two more
+    leading bytes.
     """
-    shard = (starts // SHARD_BYTES).astype(np.int64)
-    orders, transforms = [], []
-    for n in np.unique(shard):
-        mine = shard == n
-        low = starts[mine][0]
-        order, before = shard_transform(data[low : starts[mine][-1] + sizes[mine][-1]], starts[mine] - low, sizes[mine])
-        orders.append(order + low)
-        transforms.append(before)
+    middle = int(starts[len(starts) // 2])
+    half = len(starts) // 2
+    orders, transforms = zip(*[shard_transform(data[low:high], starts[own] - low, sizes[own]) for low, high, own in ((0, middle, slice(half)), (middle, len(data), slice(half, None))) if high > low])
     transform = np.concatenate(transforms)
-    interleave = np.repeat(np.arange(len(orders)), [len(o) for o in orders]).astype(np.uint16)
-    interval = np.zeros(len(data), np.int32)
-    taken = np.arange(len(data))
-    for _ in range(LENGTH):
+    second = np.arange(len(data)) >= middle
+    interval, taken = np.zeros(len(data), np.int32), np.arange(len(data), dtype=np.int32)
+    for _ in range(LENGTH // 2):
         before = transform[taken]
         moved = np.argsort(before, kind="stable")
-        before, interval, interleave = before[moved], interval[moved], interleave[moved]
+        before, interval, second = before[moved], interval[moved], second[moved]
         begins = np.r_[True, (before[1:] != before[:-1]) | (interval[1:] != interval[:-1])]
         interval = np.cumsum(begins, dtype=np.int32)
-        taken[np.argsort(interleave, kind="stable")] = np.arange(len(data))
-    return np.concatenate(orders)[taken], begins
+        behind = np.cumsum(second, dtype=np.int32)
+        taken = np.where(second, middle - 1 + behind, np.arange(len(data), dtype=np.int32) - behind)
+    return np.concatenate([orders[0], *(o + middle for o in orders[1:])] if middle else orders)[taken], begins
 
 
-def first_documents(texts: list[bytes], documents: np.ndarray) -> list[np.ndarray]:
-    """For every string start of each fragment, the smallest document that holds the same string."""
+def first_documents(texts: list[bytes], documents: np.ndarray) -> np.ndarray:
+    """For every string start of each fragment in turn, the smallest document that holds the same string."""
+    if not texts:
+        return np.empty(0, np.int64)
     sizes = np.array([len(t) + 1 for t in texts])
     starts = np.cumsum(np.r_[0, sizes[:-1]])
     # Ends are marked by a byte that UTF-8 never uses.
@@ -122,7 +119,7 @@ def first_documents(texts: list[bytes], documents: np.ndarray) -> list[np.ndarra
     least = np.empty(len(data), np.int64)
     at = np.flatnonzero(begins)
     least[rotation] = np.repeat(np.minimum.reduceat(holder, at), np.diff(np.r_[at, len(data)]))
-    return [least[s : s + n - LENGTH] for s, n in zip(starts, sizes)]
+    return least[whole]
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
@@ -150,12 +147,17 @@ def _wire(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
     return pd.DataFrame({"part": parts[order][at]} | {c: cut(v) for c, v in columns.items()})
 
 
+def _short(anchor: np.ndarray) -> np.ndarray:
+    """Half of an anchor's hash; the other half chose its task. A chance match only costs a comparison."""
+    return (anchor >> np.uint64(32)).astype(np.uint32)
+
+
 def _read(values: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind)
 
 
-def repeated_spans(texts: DataFrame, parts: int) -> DataFrame:
-    """``doc``, ``row`` and ``spans`` (pairs of start and end, as bytes) for texts given as ``doc``, ``row``, ``bytes``."""
+def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
+    """``doc``, ``row`` and ``spans`` (pairs of start and end, as bytes) for those ``rows`` that are among ``texts``."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in _slices(batches):
@@ -163,10 +165,10 @@ def repeated_spans(texts: DataFrame, parts: int) -> DataFrame:
             once = np.unique(np.stack([text.astype(np.uint64), anchor], axis=1), axis=0) if len(text) else np.empty((0, 2), np.uint64)
             text, anchor = once[:, 0].astype(np.int64), once[:, 1]
             doc, row = rows["doc"].to_numpy(np.int64)[text], rows["row"].to_numpy(np.int64)[text]
-            yield pa.RecordBatch.from_pandas(_wire((anchor % np.uint64(parts)).astype(np.int64), {"docs": doc, "rows": row, "anchors": anchor}), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(_wire((anchor % np.uint64(parts)).astype(np.int64), {"docs": doc, "rows": row, "anchors": _short(anchor)}), preserve_index=False)
 
     def shared(group: pd.DataFrame) -> pd.DataFrame:
-        doc, row, anchor = _read(group["docs"], np.int64), _read(group["rows"], np.int64), _read(group["anchors"], np.uint64)
+        doc, row, anchor = _read(group["docs"], np.int64), _read(group["rows"], np.int64), _read(group["anchors"], np.uint32)
         order = np.argsort(anchor)
         doc, row, anchor = doc[order], row[order], anchor[order]
         same = anchor[1:] == anchor[:-1]
@@ -176,34 +178,38 @@ def repeated_spans(texts: DataFrame, parts: int) -> DataFrame:
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in _slices(batches):
             text, first, strings, anchor = fragments(data, ends)
-            mixed = lambda text, anchor: anchor ^ (text.astype(np.uint64) * ODD)
-            known = [np.frombuffer(b"".join(found), np.uint64) for found in rows["shared"]]
+            mixed = lambda text, short: text.astype(np.uint64) << np.uint64(32) | short
+            known = [np.frombuffer(b"".join(found), np.uint32) for found in rows["shared"]]
             known = mixed(np.repeat(np.arange(len(known)), [len(k) for k in known]), np.concatenate(known))
-            kept = np.isin(mixed(text, anchor), known)
+            kept = np.isin(mixed(text, _short(anchor)), known)
             text, first, strings, anchor = text[kept], first[kept], strings[kept], anchor[kept]
             part = (anchor % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            text, first, strings, part = text[order], first[order], strings[order], part[order]
+            text, first, strings, part, anchor = text[order], first[order], strings[order], part[order], anchor[order]
             sizes = strings + LENGTH - 1
-            wire = _wire(part, {"docs": rows["doc"].to_numpy(np.int64)[text], "rows": rows["row"].to_numpy(np.int64)[text], "starts": first - np.r_[0, ends][text], "sizes": sizes.astype(np.int32)})
+            wire = _wire(part, {"docs": rows["doc"].to_numpy(np.int64)[text], "rows": rows["row"].to_numpy(np.int64)[text], "starts": first - np.r_[0, ends][text], "sizes": sizes.astype(np.uint8), "anchors": _short(anchor)})
             held, edges = data[_ranges(first, sizes)], np.cumsum(np.r_[0, sizes])
             at = np.searchsorted(part, wire["part"].to_numpy()) if len(wire) else np.empty(0, np.int64)
             wire["held"] = [held[edges[a] : edges[b]].tobytes() for a, b in zip(at, np.r_[at[1:], len(part)])]
-            yield pa.RecordBatch.from_pandas(wire, schema=pa.schema([("part", pa.int64()), *[(c, pa.binary()) for c in ("docs", "rows", "starts", "sizes", "held")]]), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(wire, schema=pa.schema([("part", pa.int64()), *[(c, pa.binary()) for c in ("docs", "rows", "starts", "sizes", "anchors", "held")]]), preserve_index=False)
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
-        doc, row, start, size = _read(group["docs"], np.int64), _read(group["rows"], np.int64), _read(group["starts"], np.int64), _read(group["sizes"], np.int32).astype(np.int64)
+        doc, row, start, size = _read(group["docs"], np.int64), _read(group["rows"], np.int64), _read(group["starts"], np.int64), _read(group["sizes"], np.uint8).astype(np.int64)
         held, edges = b"".join(group["held"]), np.cumsum(np.r_[0, size])
-        # Equal fragments enter the transforms once, for the smallest document.
+        # Equal fragments enter the transforms once, for the smallest document,
+        # and only if another fragment has their anchor.
         number: dict[bytes, int] = {}
         which = np.array([number.setdefault(held[a:b], len(number)) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())])
-        holders = np.full(len(number), NO_DOCUMENT)
+        holders, anchor, lengths = np.full(len(number), NO_DOCUMENT), np.empty(len(number), np.uint32), np.empty(len(number), np.int64)
         np.minimum.at(holders, which, doc)
-        least = first_documents(list(number), holders)
-        lengths = np.array([len(x) for x in least])
+        anchor[which], lengths[which] = _read(group["anchors"], np.uint32), size - LENGTH + 1
+        _, kind, kinds = np.unique(anchor, return_inverse=True, return_counts=True)
+        meets = kinds[kind] > 1
+        least = np.repeat(holders, lengths)
+        least[np.repeat(meets, lengths)] = first_documents([t for t, m in zip(number, meets.tolist()) if m], holders[meets])
         strings = lengths[which]
         flat = _ranges(np.cumsum(np.r_[0, lengths[:-1]])[which], strings)
-        gone = np.concatenate(least)[flat] < np.repeat(doc, strings)
+        gone = least[flat] < np.repeat(doc, strings)
         place = _ranges(start, strings)[gone]
         owner = np.repeat(np.arange(len(doc)), strings)[gone]
         new = np.r_[True, (np.diff(place) != 1) | (np.diff(owner) != 0)] if len(place) else np.empty(0, bool)
@@ -214,7 +220,7 @@ def repeated_spans(texts: DataFrame, parts: int) -> DataFrame:
     per_text = lambda found, name: found.groupBy("doc", "row").agg(F.collect_list("found").alias(name))
     dealt = texts.mapInArrow(anchors, "part bigint, docs binary, rows binary, anchors binary")
     known = per_text(dealt.groupBy("part").applyInPandas(shared, "doc bigint, row bigint, found binary"), "shared")
-    near = texts.join(known, ["doc", "row"]).mapInArrow(contexts, "part bigint, docs binary, rows binary, starts binary, sizes binary, held binary")
+    near = rows.join(known, ["doc", "row"]).mapInArrow(contexts, "part bigint, docs binary, rows binary, starts binary, sizes binary, anchors binary, held binary")
     return per_text(near.groupBy("part").applyInPandas(merge, "doc bigint, row bigint, found binary"), "spans")
 
 
@@ -238,9 +244,9 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     digests = rows.where(F.length("bytes") >= LENGTH).select("doc", "row", F.sha2("bytes", 256).alias("digest"))
     firsts = digests.groupBy("digest").agg(F.min("doc").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").select("digest", "first")
     copies = digests.join(materialized(firsts, "copied-texts"), "digest").where(F.col("doc") > F.col("first")).select("doc", "row", F.lit(True).alias("copy")).distinct()
-    # Every later step joins the texts in this form, so Spark shuffles them once.
-    rows = rows.join(materialized(copies, "later-copies"), ["doc", "row"], "left")
-    spans = repeated_spans(rows.where(F.col("copy").isNull()).select("doc", "row", "bytes"), parts)
+    copies = materialized(copies, "later-copies")
+    # Both joins that need texts take them in this form, so Spark shuffles them once.
+    spans = repeated_spans(rows, rows.join(copies, ["doc", "row"], "left_anti"), parts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -256,7 +262,7 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = rows.join(spans, ["doc", "row"], "left").select(
+    joined = rows.join(spans, ["doc", "row"], "left").join(copies, ["doc", "row"], "left").select(
         F.when(F.col("doc") < int(NO_DOCUMENT), F.col("doc")).alias("key"), "bytes", "spans", F.coalesce("copy", F.lit(False)).alias("copy")
     )
     return joined.mapInArrow(cut, "key bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary").withColumnRenamed("key", key)
