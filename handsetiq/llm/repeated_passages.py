@@ -233,10 +233,11 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     other's passages. Other columns are ignored; an empty table gives an empty one.
 
     Of identical texts only the smallest document takes part in the search; the
-    others are removed whole if they are long enough. ``parts``, by default the
-    session's shuffle partitions, is the number of tasks that share the merging.
+    others are removed whole if they are long enough. ``parts`` is the number of
+    groups into which the merging is split, by default four per shuffle partition
+    so that a group's arrays stay far below a worker's memory.
     """
-    parts = parts or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts or 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     whole = text_or_empty(text)
     rows = docs.select(
         F.coalesce(column(key).cast("long"), F.lit(int(NO_DOCUMENT))).alias("doc"), F.xxhash64(whole).alias("row"), F.encode(whole, "UTF-8").alias("bytes")
