@@ -50,12 +50,12 @@ def subword_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     """The text as buckets and their weights in its average."""
     counts = Counter(words_of(text))
     if not counts:
-        return np.empty(0, np.int32), np.empty(0, np.float32)
+        return np.empty(0, np.uint16), np.empty(0, np.float32)
     ids = [subwords(w) for w in counts]
     weights = np.concatenate([np.full(len(i), n / len(i)) for i, n in zip(ids, counts.values())])
     bag = np.bincount(np.concatenate(ids), weights, BUCKETS) / (sum(counts.values()) + BLANK_WORDS)
     used = np.flatnonzero(bag)
-    return used.astype(np.int32), bag[used].astype(np.float32)
+    return used.astype(np.uint16), bag[used].astype(np.float32)
 
 
 @dataclass
@@ -129,14 +129,17 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     # The sample's size is fixed, so it can go to every executor and the texts stay in place.
     rows = docs.select(column(key).alias("key"), text_or_empty(text).alias("text")).join(F.broadcast(chosen), "key").select("text", "toxic")
 
-    def bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, weights = zip(*map(subword_bag, batch["text"].to_pylist())) if batch.num_rows else ((), ())
             yield pa.RecordBatch.from_arrays([pa.array([i.tobytes() for i in ids], pa.binary()), pa.array([w.tobytes() for w in weights], pa.binary()), batch["toxic"]], ["ids", "weights", "toxic"])
 
-    found = rows.mapInArrow(bags, "ids binary, weights binary, toxic int").limit(2 * documents).collect()
-    found.sort(key=lambda r: (bytes(r["ids"]), bytes(r["weights"]), r["toxic"]))
-    return fit([(np.frombuffer(r["ids"], "i4"), np.frombuffer(r["weights"], "f4")) for r in found], np.array([r["toxic"] for r in found], int))
+    found = rows.mapInArrow(read, "ids binary, weights binary, toxic int").limit(2 * documents).toArrow()
+    # Views of the Arrow buffers, in an order that doesn't depend on the tasks.
+    view = lambda column, kind: [np.frombuffer(v.as_buffer(), kind) for v in found[column]]
+    bags, toxic = list(zip(view("ids", np.uint16), view("weights", np.float32))), found["toxic"].to_numpy()
+    order = sorted(range(len(bags)), key=lambda n: (len(bags[n][0]), float(bags[n][1][:8].sum()), toxic[n]))
+    return fit([bags[n] for n in order], toxic[order])
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
