@@ -113,7 +113,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
         for batch in batches:
             for at in range(0, batch.num_rows, SLICE):
                 part = batch.slice(at, SLICE)
-                done = [p for k, t in zip(part["key"].to_pylist(), part["text"].to_pylist()) for p in packer.add(k, encoder.encode(t))]
+                done = [p for k, ids in zip(part["key"].to_pylist(), encoder.encode(part["text"].to_pylist())) for p in packer.add(k, ids)]
                 if done:
                     yield as_batch(done)
         if done := list(packer.finish()):

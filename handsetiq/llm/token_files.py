@@ -32,6 +32,7 @@ ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 KEY = np.dtype([("key", "<i8"), ("null", "u1")])
 FOOTER = 9
 BATCH_BYTES = 16_000_000
+SLICE = 256
 
 
 def _skippable(magic: int, payload: bytes) -> bytes:
@@ -114,8 +115,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
         with store.open_output_stream(f"{folder}/{name}", compression=None) as sink:
             writer = TokenFileWriter(sink)
             for batch in batches:
-                for k, t in zip(batch["key"], batch["text"]):
-                    writer.add(k.as_py(), encoder.encode(t.as_py()))
+                for at in range(0, batch.num_rows, SLICE):
+                    part = batch.slice(at, SLICE)
+                    for k, ids in zip(part["key"].to_pylist(), encoder.encode(part["text"].to_pylist())):
+                        writer.add(k, ids)
             documents = writer.finish()
         yield pa.RecordBatch.from_pylist([{"part": order, "name": name, "documents": documents, "tokens": writer.tokens}])
 

@@ -7,42 +7,39 @@ remembers the ids of recent words and asks the tokenizer only for new ones.
 
 from __future__ import annotations
 
+import os
+from array import array
 from functools import lru_cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
 
 
 class WordTokenizer:
-    """Encodes whole texts to little-endian unsigned 32-bit ids, with an end id after each text."""
+    """Encodes whole texts to unsigned 32-bit ids in memory order (little-endian on all common machines), with an end id after each text."""
 
     def __init__(self, path: str, end_id: int):
         self._tokenizer = Tokenizer.from_file(path)
-        self._end = np.uint32(end_id).astype("<u4").tobytes()
+        self._end = array("I", [end_id]).tobytes()
         self._known: dict[str, bytes] = {}
 
-    def _learn(self, words: list[str]) -> None:
-        if len(self._known) + len(words) > REMEMBERED_WORDS:
-            self._known.clear()
-        for word, found in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False)):
-            self._known[word] = np.asarray(found.ids, "<u4").tobytes()
-
-    def encode(self, text: str | None) -> bytes:
-        """The ids of one text; null and empty texts have only the end id."""
-        words = (text or "").replace("\n", " ").split(" ")
-        try:
-            return b"".join(map(self._known.__getitem__, words)) + self._end
-        except KeyError:
-            new = set(words).difference(self._known)
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of each text; null and empty texts have only the end id."""
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        words = set().union(*split)
+        new = words.difference(self._known)
         if len(self._known) + len(new) > REMEMBERED_WORDS:
-            new = set(words)
-        self._learn(list(new))
-        return b"".join(map(self._known.__getitem__, words)) + self._end
+            self._known.clear()
+            new = words
+        new = list(new)
+        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self._known[word] = array("I", found.ids).tobytes()
+        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
 
 
 @lru_cache(maxsize=4)
 def word_tokenizer(path: str, end_id: int) -> WordTokenizer:
-    """One tokenizer per worker process and vocabulary."""
+    """One tokenizer per worker process and vocabulary; Spark already runs a worker per core."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordTokenizer(path, end_id)
