@@ -28,6 +28,8 @@ DIMENSIONS = 16
 GRAMS = (3, 4, 5)
 # Brings averages over hundreds of words to the scale that gradient steps suit.
 GAIN = 30.0
+# Keeps the small weights of long texts within half precision.
+SCALE = 1024
 # Blank words in every average: a few odd words alone don't make a short text toxic.
 BLANK_WORDS = 5
 REMEMBERED_WORDS = 500_000
@@ -47,15 +49,15 @@ def subwords(word: str) -> np.ndarray:
 
 
 def subword_bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """The text as buckets and their weights in its average."""
+    """The text as buckets and ``SCALE`` times their weights in its average."""
     counts = Counter(words_of(text))
     if not counts:
-        return np.empty(0, np.uint16), np.empty(0, np.float32)
+        return np.empty(0, np.uint16), np.empty(0, np.float16)
     ids = [subwords(w) for w in counts]
     weights = np.concatenate([np.full(len(i), n / len(i)) for i, n in zip(ids, counts.values())])
     bag = np.bincount(np.concatenate(ids), weights, BUCKETS) / (sum(counts.values()) + BLANK_WORDS)
     used = np.flatnonzero(bag)
-    return used.astype(np.uint16), bag[used].astype(np.float32)
+    return used.astype(np.uint16), (SCALE * bag[used]).astype(np.float16)
 
 
 @dataclass
@@ -82,7 +84,7 @@ class ToxicityModel:
         return float(1 / (1 + np.exp(-(total / (len(words) + BLANK_WORDS) + self.bias))))
 
 
-def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, epochs: int = 10, batch: int = 128, rate: float = 0.01, dropout: float = 0.5, seed: int = 3) -> ToxicityModel:
+def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, epochs: int = 14, batch: int = 128, rate: float = 0.01, dropout: float = 0.5, seed: int = 3) -> ToxicityModel:
     """Train embeddings and softmax jointly with Adam on weighted subword bags.
 
     Leaving out a random half of each text's subwords in every pass keeps the
@@ -100,7 +102,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, epochs: in
             seen = []
             for ids, weights in (bags[n] for n in rows):
                 left = random.random(len(ids), "f4") >= dropout
-                seen.append((ids[left], weights[left] * np.float32(GAIN / (1 - dropout))))
+                seen.append((ids[left], weights[left] * np.float32(GAIN / SCALE / (1 - dropout))))
             average = np.stack([weights @ p[0][ids] for ids, weights in seen])
             logits = average @ p[1] + p[2]
             odds = np.exp(logits - logits.max(1, keepdims=True))
@@ -117,7 +119,7 @@ def fit(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, epochs: in
     return ToxicityModel((GAIN * p[0] @ direction).astype("f4"), float(p[2][1] - p[2][0]))
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", documents: int = 10_000) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", documents: int = 6000) -> ToxicityModel:
     """Fit on at most ``documents`` labelled documents, chosen by a hash of their key.
 
     Executors turn whole texts into subword bags of at most ``BUCKETS`` numbers
@@ -137,8 +139,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text
     found = rows.mapInArrow(read, "ids binary, weights binary, toxic int").limit(2 * documents).toArrow()
     # Views of the Arrow buffers, in an order that doesn't depend on the tasks.
     view = lambda column, kind: [np.frombuffer(v.as_buffer(), kind) for v in found[column]]
-    bags, toxic = list(zip(view("ids", np.uint16), view("weights", np.float32))), found["toxic"].to_numpy()
-    order = sorted(range(len(bags)), key=lambda n: (len(bags[n][0]), float(bags[n][1][:8].sum()), toxic[n]))
+    bags, toxic = list(zip(view("ids", np.uint16), view("weights", np.float16))), found["toxic"].to_numpy()
+    order = sorted(range(len(bags)), key=lambda n: (len(bags[n][0]), bags[n][1][:8].tolist(), toxic[n]))
     return fit([bags[n] for n in order], toxic[order])
 
 
