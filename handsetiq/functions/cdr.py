@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 MIN_FIELDS = 13
 CALL_TYPE = "A1CALL"
 SMS_TYPE = "A1SMS"
-TIME_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]$"
-DAY_PATTERN = r"^[0-9]{8}$"
-LOG_FILE_PATTERN = r"^cdr_([0-9]{8})\.log$"
+TIME_PATTERN = r"^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
+DAY_PATTERN = r"^[0-9]{8}\z"
+LOG_FILE_PATTERN = r"^cdr_([0-9]{8})\.log\z"
 
 
 def split_fields(line: Column) -> Column:

@@ -49,7 +49,7 @@ DATA_CODES = {f"{lo}-{lo + 499}": lo // 500 + 1 for lo in range(0, 5000, 500)}
 DATA_CODES["5000以上"] = 11
 DATA_DEFAULT = 0
 
-_COUNT_PATTERN = r"^-?[0-9]+$"
+_COUNT_PATTERN = r"^-?[0-9]+\z"
 
 
 def _code(c: Column, table: dict[str, int], default: int) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])$"
+MONTH_PATTERN = r"^[0-9]{4}(0[1-9]|1[0-2])\z"
 
 
 def is_valid_month(c: Column) -> Column:

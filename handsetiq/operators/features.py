@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from handsetiq.functions import months as mf
-from handsetiq.operators.broadcast import broadcast_if_small
 
 # Brand flag slots brand0 .. brand17, matched exactly (case-sensitive).
 BRAND_SLOTS = [
@@ -49,10 +48,12 @@ def attach_previous_months(usage: DataFrame) -> DataFrame:
     w = Window.partitionBy("IMSI").orderBy(F.col("_mi"))
     prev = F.struct(*USAGE_MEASURES, "brand", "model")
     prev2 = F.struct(*USAGE_MEASURES)
+    # A malformed month has no place in the calendar, so it has no earlier months either.
+    dated = F.col("_mi").isNotNull()
     out = (
         usage.withColumn("_mi", mf.month_index(F.col("month")))
-        .withColumn("_m1", F.first(prev).over(w.rangeBetween(-1, -1)))
-        .withColumn("_m2", F.first(prev2).over(w.rangeBetween(-2, -2)))
+        .withColumn("_m1", F.when(dated, F.first(prev).over(w.rangeBetween(-1, -1))))
+        .withColumn("_m2", F.when(dated, F.first(prev2).over(w.rangeBetween(-2, -2))))
     )
     cols = [c for c in usage.columns]
     cols += [F.col(f"_m1.{c}").alias(f"last_{c}") for c in USAGE_MEASURES + ["brand", "model"]]
@@ -99,7 +100,7 @@ def features_for_months(
     rows = lagged.join(F.broadcast(wanted), "month")
     prof = profiles.select("IMSI", "net", "sex", "age")
     rows = rows.join(prof, "IMSI", "left")
-    cat = broadcast_if_small(catalog.select("brand", "model", "create_time"))
+    cat = catalog.select("brand", "model", "create_time")
     rows = rows.join(cat, ["brand", "model"], "left")
     return rows.select(
         "month", "IMSI", "net", "sex", "age",

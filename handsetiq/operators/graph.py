@@ -7,10 +7,13 @@ stays short and a lost executor only costs the current iteration.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handsetiq.functions import cdr as cf
+from handsetiq.operators.components import connected
 from handsetiq.session import ensure_checkpoint_dir
 
 
@@ -51,48 +54,15 @@ def _all_vertices(edge_pairs: DataFrame) -> DataFrame:
     return edge_pairs.select(F.col("send").alias("id")).union(edge_pairs.select(F.col("receive").alias("id"))).distinct()
 
 
-def connected_components(edge_pairs: DataFrame, max_iterations: int = 100) -> DataFrame:
-    """Label every vertex with the smallest vertex of its undirected component.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    smallest label among itself and its neighbours, then jumps to its label's
-    label. Labels only decrease and always name a vertex of the same component,
-    so the fixed point is the component minimum; the jumps make the number of
-    rounds grow with the log of the component diameter. Each round's labels
-    are checkpointed with the previous label carried along, so the
-    convergence test needs no extra join.
-    """
-    from pyspark import StorageLevel
-
-    spark = edge_pairs.sparkSession
-    ensure_checkpoint_dir(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    und = edge_pairs.where(F.col("send") != F.col("receive")).select(F.col("send").alias("a"), F.col("receive").alias("b"))
-    # The adjacency list stays persisted, hash-partitioned by vertex, so each
-    # round moves only labels (one row per vertex) to meet it.
-    both = (
-        und.union(und.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-        .repartition(parts, "a").persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    labels = _all_vertices(edge_pairs).select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        neigh = both.join(labels.select(F.col("id").alias("a"), "label"), "a").select(F.col("b").alias("id"), "label", F.lit(None).cast("string").alias("_old"))
-        own = labels.select("id", "label", F.col("label").alias("_old"))
-        step = neigh.unionByName(own).groupBy("id").agg(F.min("label").alias("label"), F.max("_old").alias("_old"))
-        hop = step.select(F.col("id").alias("_lid"), F.col("label").alias("_ll"))
-        jumped = step.join(hop, step["label"] == hop["_lid"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"), "_old"
-        ).checkpoint()
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels.select(F.col("id").alias("number"), F.col("label").alias("component"))
+def connected_components(edge_pairs: DataFrame) -> DataFrame:
+    """Label every vertex with the smallest vertex of its undirected component."""
+    linked = connected(edge_pairs.select("send", "receive"))
+    alone = _all_vertices(edge_pairs)
+    return alone.join(linked, "id", "left").select(F.col("id").alias("number"), F.coalesce("component", "id").alias("component"))
 
 
 def pagerank(
-    edge_pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5, max_iterations: int = 500,
+    edge_pairs: DataFrame, damping: float = 0.85, tol: float = 2e-5,
     num_partitions: int | None = None, checkpoint_every: int = 5,
 ) -> DataFrame:
     """PageRank over distinct directed edges between different numbers.
@@ -131,7 +101,7 @@ def pagerank(
     base = (1.0 - damping) / n
     # Rank held by dangling vertices; each step's check returns the next one.
     dangling_mass = held.where("dangling").select(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
-    for it in range(max_iterations):
+    for it in count():
         ranks = held.select("id", "dangling", "rank")
         contrib = e.join(ranks.select(F.col("id").alias("src"), "rank"), "src").groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("w")).alias("_in")

@@ -5,9 +5,9 @@ own month column) replace the month's partition of the usage table, the
 month's quarantine report (malformed counts, bad ids, late and repeated rows)
 is rewritten beside it, and the changed profiles are merged into the
 :class:`ProfileStore`. Rows whose month is not a valid yyyyMM are reported
-in their own quarantine folder and never ingested. The store's commit log
-records every completed month, so a stopped run resumes after the last one,
-and ingesting a month again changes nothing.
+in their own quarantine folder and never ingested. Every file's
+months are recorded once they are stored, so a stopped run resumes where it
+ended, a late file brings its months in again, and a repeated run changes nothing.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from handsetiq.operators.profile_store import ProfileStore
 from handsetiq.operators.usage_reports import validate_subscriber_rows
 
 USAGE_SCHEMA = "IMSI string, brand string, model string, data int, call_duration int, msg_num int, ARPU int, month string"
+FILES_SCHEMA = "month string, file_name string, rows long"
 QUARANTINE_SCHEMA = "file_name string, IMSI string, problem string, month string"
 
 
@@ -40,6 +41,23 @@ class SubscriberIngest:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def files_path(self) -> str:
+        return f"{self.root}/ingested_files"
+
+    @staticmethod
+    def _sources(raw: DataFrame) -> DataFrame:
+        """Which months each file brought, and how many rows."""
+        return raw.groupBy("month", "file_name").agg(F.count(F.lit(1)).alias("rows"))
+
+    def months_with_news(self, raw: DataFrame) -> set[str]:
+        """Months for which ``raw`` holds a file, or a file's size, that was not ingested yet."""
+        done = self.spark.read.schema(FILES_SCHEMA).option("ignoreMissingFiles", "true")
+        seen = done.parquet(self.files_path) if self.completed_months() else self.spark.createDataFrame([], FILES_SCHEMA)
+        new, old = self._sources(raw).alias("new"), seen.alias("old")
+        same = F.col("new.month").eqNullSafe(F.col("old.month")) & F.col("new.file_name").eqNullSafe(F.col("old.file_name")) & (F.col("new.rows") == F.col("old.rows"))
+        return {r["month"] for r in new.join(old, same, "left_anti").select("month").distinct().collect()}
+
     def completed_months(self) -> list[str]:
         return [label for _, label in self.profiles.commits()]
 
@@ -68,8 +86,11 @@ class SubscriberIngest:
         usage = usage_ops.usage_history(rows).select("IMSI", "brand", "model", "data", "call_duration", "msg_num", "ARPU", "month")
         self._write_months(usage, self.usage_path)
         report = validate_subscriber_rows(rows)
-        self._write_months(report.select("file_name", "IMSI", "problem", "month"), self.quarantine_path)
+        # A row without a problem makes sure that each month's old report is replaced.
+        blank = self.spark.createDataFrame([(None, None, None, m) for m in months], QUARANTINE_SCHEMA)
+        self._write_months(report.select("file_name", "IMSI", "problem", "month").unionByName(blank), self.quarantine_path)
         self.profiles.apply(rows, self.profiles.next_version(), months)
+        self._sources(rows).write.mode("append").parquet(self.files_path)
 
     def ingest_month(self, raw: DataFrame, month: str) -> None:
         self.ingest_months(raw, [month])
@@ -78,7 +99,7 @@ class SubscriberIngest:
         self, raw: DataFrame, stored: DataFrame, months: Sequence[str] | None = None, stop_after: str | None = None,
         one_pass: bool = True,
     ) -> list[str]:
-        """Ingest ``months`` (default: every valid month present), skipping completed ones.
+        """Ingest ``months`` (default: every valid month present), skipping those whose files were all ingested.
 
         ``stop_after`` ends the run after that month, as an interrupted run would.
         With ``one_pass`` (a backfill) the pending months share one scan per
@@ -91,8 +112,8 @@ class SubscriberIngest:
             months = [r["month"] for r in raw.where(valid).select("month").distinct().collect()]
             invalid = raw.where(~valid)
             validate_subscriber_rows(invalid).write.mode("overwrite").parquet(f"{self.root}/quarantine_invalid_month")
-        done = set(self.completed_months())
-        pending = [m for m in sorted(set(months)) if m not in done and (stop_after is None or m <= stop_after)]
+        news = self.months_with_news(raw)
+        pending = [m for m in sorted(set(months)) if m in news and (stop_after is None or m <= stop_after)]
         if one_pass:
             self.ingest_months(raw, pending)
         else:
@@ -109,4 +130,4 @@ class SubscriberIngest:
         return u.select(*usage_ops.USAGE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
+        return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path).where(F.col("problem").isNotNull())

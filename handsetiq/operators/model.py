@@ -28,28 +28,6 @@ HANDSET_MODEL_PARAMS = {"maxIter": 210, "maxDepth": 10, "stepSize": 0.23, "seed"
 LIBSVM_MODEL_PARAMS = {"maxIter": 15, "maxDepth": 5, "stepSize": 1.0}
 
 
-ROWS_PER_TRAINING_PARTITION = 1_000_000
-
-
-def training_partitions(df: DataFrame, rows: int) -> DataFrame:
-    """Give training data one partition per core and about one per million rows.
-
-    Tree learners make several passes per round, so many tiny partitions (a
-    small month after a 200-way shuffle) cost far more in task overhead than
-    they save, while a large month still needs many partitions. Shrinking uses
-    ``coalesce`` (no shuffle); growing uses a round-robin repartition.
-    """
-    import math
-
-    target = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TRAINING_PARTITION))
-    current = df.rdd.getNumPartitions()
-    if current > target:
-        return df.coalesce(target)
-    if current < target:
-        return df.repartition(target)
-    return df
-
-
 def with_model_inputs(features: DataFrame, label_col: str = "is_change") -> DataFrame:
     """Feature rows with doubles for the 34 model inputs (null -> -1) and a double ``label``."""
     filled = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in MODEL_INPUT_COLUMNS]
@@ -83,9 +61,9 @@ def fit_handset_model(train_features: DataFrame, with_count: bool = False, **par
     their number is returned too, counted from the cache.
     """
     inputs = with_model_inputs(train_features)
-    n = inputs.count()
-    train = training_partitions(inputs, n).cache()
+    train = inputs.hint("rebalance").cache()
     try:
+        n = train.count()
         model = handset_pipeline(**params).fit(train)
         return (model, n) if with_count else model
     finally:
@@ -129,9 +107,9 @@ def fit_classifier(train: DataFrame, with_count: bool = False, **params):
     """Fit boosted trees on (label, features) rows, the LIBSVM defaults unless overridden."""
     p = dict(LIBSVM_MODEL_PARAMS)
     p.update(params)
-    n = train.count()
-    train = training_partitions(train, n).cache()
+    train = train.hint("rebalance").cache()
     try:
+        n = train.count()
         model = Pipeline(stages=[GBTClassifier(featuresCol="features", labelCol="label", **p)]).fit(train)
         return (model, n) if with_count else model
     finally:
@@ -172,8 +150,8 @@ def fit_pairwise_ranker(
     """Fit :class:`PairwiseRanker` on rows with ``features`` and a 0/1 ``label``."""
     ensure_checkpoint_dir(train.sparkSession)
     model = PairwiseRanker(step=step)
-    n = train.count()
-    state = training_partitions(train.select("features", "label", F.lit(0.0).alias("s")), n).checkpoint()
+    state = train.select("features", "label", F.lit(0.0).alias("s")).hint("rebalance").checkpoint()
+    n = state.count()
     for r in range(rounds):
         agg = state.select(
             F.count(F.when(F.col("label") == 1, 1)).alias("P"),

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from handsetiq.functions import codes
 from handsetiq.functions import months as mf
 from handsetiq.operators.features import attach_previous_months, change_label
-from handsetiq.operators.broadcast import broadcast_if_small
 
 
 def row_counts(df: DataFrame, by: list[str]) -> DataFrame:
@@ -46,14 +45,14 @@ def handset_change_labels(usage: DataFrame) -> DataFrame:
 
 def handset_age_by_month(usage: DataFrame, catalog: DataFrame) -> DataFrame:
     """Release month from the catalogue and handset age (30-day periods) per usage row."""
-    cat = broadcast_if_small(catalog.select("brand", "model", "create_time"))
+    cat = catalog.select("brand", "model", "create_time")
     j = usage.select("IMSI", "month", "brand", "model").join(cat, ["brand", "model"], "left")
     return j.select("IMSI", "month", "create_time", mf.handset_age(F.col("create_time"), F.col("month")).alias("use_time"))
 
 
 def catalog_match_rate(usage: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per month: rows, rows whose exact (brand, model) is catalogued, and those with a release month."""
-    cat = broadcast_if_small(catalog.select("brand", "model", "create_time").withColumn("_hit", F.lit(1)))
+    cat = catalog.select("brand", "model", "create_time").withColumn("_hit", F.lit(1))
     j = usage.select("month", "brand", "model").join(cat, ["brand", "model"], "left")
     return j.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"),
@@ -203,7 +202,7 @@ def validate_subscriber_rows(raw: DataFrame) -> DataFrame:
     j = raw.join(dup_keys, ["imsi", "month"], "left")
     problems = F.array(
         F.when(~mf.is_valid_month(F.col("month")), F.lit("bad_month")),
-        F.when(~F.coalesce(F.col("imsi").rlike(r"^[0-9]{15}$"), F.lit(False)), F.lit("bad_imsi")),
+        F.when(~F.coalesce(F.col("imsi").rlike(r"^[0-9]{15}\z"), F.lit(False)), F.lit("bad_imsi")),
         F.when(~codes.is_count_text(F.col("call")), F.lit("bad_call")),
         F.when(~codes.is_count_text(F.col("msg")), F.lit("bad_msg")),
         F.when(~F.coalesce(F.col("month") == F.substring("file_name", 1, 6), F.lit(False)), F.lit("late")),
@@ -229,7 +228,7 @@ def monthly_subscriber_summary(usage: DataFrame, catalog: DataFrame) -> DataFram
     lagged = lagged.withColumn(
         "is_change", change_label(F.col("brand"), F.col("model"), F.col("last_brand"), F.col("last_model"))
     )
-    cat = broadcast_if_small(catalog.select("brand", "model").withColumn("_hit", F.lit(1)))
+    cat = catalog.select("brand", "model").withColumn("_hit", F.lit(1))
     rows = lagged.join(cat, ["brand", "model"], "left")
     per_month = rows.groupBy("month").agg(
         F.count(F.lit(1)).alias("subscribers"),

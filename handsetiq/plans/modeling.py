@@ -7,6 +7,8 @@ grows with rounds); pass ``rounds=`` to use the full 210.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,11 @@ from pyspark.sql import functions as F
 from handsetiq.operators import metrics
 from handsetiq.operators import model as model_ops
 from handsetiq.plans import subscribers
-from handsetiq.session import new_work_dir
+from handsetiq.session import ensure_checkpoint_dir
 from handsetiq.sources import tables
 
 QUICK_ROUNDS = 20
-QUICK_DEPTH = 6
+DEPTH = model_ops.HANDSET_MODEL_PARAMS["maxDepth"]
 LIBSVM_WIDTH = 126
 
 
@@ -61,15 +63,30 @@ def train_test_features(spark: SparkSession, base_dir: str, train_month: str, te
     return feats.where(F.col("month") == train_month), feats.where(F.col("month") == test_month)
 
 
-def predict_handset_change(spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = QUICK_DEPTH) -> DataFrame:
-    """Train on the training month, score the test month, report holdout AUC."""
+def model_folder(spark: SparkSession, base_dir: str, rounds: int, depth: int) -> str:
+    """Where the model fitted on these tables with these settings is kept, in the shared folder."""
+    name = sha256(f"{base_dir.rstrip('/')} {subscribers.TRAIN_MONTH} {rounds} {depth}".encode()).hexdigest()[:16]
+    return f"{ensure_checkpoint_dir(spark)}/handset-models/{name}"
+
+
+def is_saved(spark: SparkSession, model_dir: str) -> bool:
+    """Whether a complete model lies in the folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{model_dir}/metadata/_SUCCESS")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
+def predict_handset_change(
+    spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = DEPTH, model_dir: str | None = None
+) -> DataFrame:
+    """Train on the training month, keep the model, score the test month, report holdout AUC."""
     train, test = train_test_features(spark, base_dir, subscribers.TRAIN_MONTH, subscribers.TEST_MONTH)
     model, train_rows = model_ops.fit_handset_model(train, maxIter=rounds, maxDepth=depth, with_count=True)
+    model.write().overwrite().save(model_dir or model_folder(spark, base_dir, rounds, depth))
     scored = model_ops.score_features(model, test).select("label", "score")
     return _holdout_report(train_rows, scored)
 
 
-def save_handset_model(spark: SparkSession, base_dir: str, model_dir: str, rounds: int = QUICK_ROUNDS, depth: int = QUICK_DEPTH) -> str:
+def save_handset_model(spark: SparkSession, base_dir: str, model_dir: str, rounds: int = QUICK_ROUNDS, depth: int = DEPTH) -> str:
     """Fit the handset-change pipeline on the training month and save it to ``model_dir``."""
     train = subscribers.build_feature_table(spark, base_dir, subscribers.TRAIN_MONTH)
     model_ops.fit_handset_model(train, maxIter=rounds, maxDepth=depth).write().overwrite().save(model_dir)
@@ -83,13 +100,15 @@ def score_month(spark: SparkSession, base_dir: str, model_dir: str, month: str)
     return model_ops.score_features(model, feats).select("IMSI", "is_change", "score")
 
 
-def score_next_month(spark: SparkSession, base_dir: str, month: str = "201505") -> DataFrame:
-    """Train on the training month, save the model, load it back and score a later month."""
-    model_dir = save_handset_model(spark, base_dir, new_work_dir(spark, "handset-model") + "/model")
+def score_next_month(spark: SparkSession, base_dir: str, month: str = "201505", model_dir: str | None = None) -> DataFrame:
+    """Score a later month with the kept model; a model is fitted only if there is none yet."""
+    model_dir = model_dir or model_folder(spark, base_dir, QUICK_ROUNDS, DEPTH)
+    if not is_saved(spark, model_dir):
+        save_handset_model(spark, base_dir, model_dir)
     return score_month(spark, base_dir, model_dir, month)
 
 
-def train_pairwise_ranker(spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = QUICK_DEPTH) -> DataFrame:
+def train_pairwise_ranker(spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = DEPTH) -> DataFrame:
     """Pairwise-loss boosted trees on the training month; holdout AUC on the test month."""
     asm = model_ops.assembler()
     train_rows, test_rows = train_test_features(spark, base_dir, subscribers.TRAIN_MONTH, subscribers.TEST_MONTH)

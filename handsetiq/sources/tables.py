@@ -18,23 +18,9 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when it plans fewer tasks than cores.
-
-    A small table stored as one Parquet row group scans in a single task, so
-    the per-row parsing after it would run on one core. Such a scan is
-    redistributed round-robin (filters and column pruning still reach the
-    scan); a large table already scans in many tasks and is left alone.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table, spreading it when it would scan in too few tasks."""
-    return spread_small_scan(spark.read.parquet(table_path(base_dir, name)))
+    """Read one table."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 def subscriber_months(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -85,7 +85,8 @@ def start_daily_counts(
     recs = cdr_ops.split_records(lines, keep=["file_name"])
     recs = recs.withColumn("_day", cf.parse_day(F.col("day"))).withColumn("_file_day", cf.log_file_day(F.col("file_name")))
     recs = recs.where(F.col("_day").isNotNull() & (F.datediff(F.col("_file_day"), F.col("_day")) <= lateness_days))
-    recs = recs.withColumn("event_time", F.col("_day").cast("timestamp")).withWatermark("event_time", f"{lateness_days} days")
+    # A line dated after its file must not close the days before it.
+    recs = recs.withColumn("event_time", F.least("_day", "_file_day").cast("timestamp")).withWatermark("event_time", f"{lateness_days} days")
     counts = recs.groupBy(F.window("event_time", "1 day"), "day", "record_kind").agg(F.count(F.lit(1)).alias("records"))
     writer = (
         counts.select("day", "record_kind", "records")
@@ -118,4 +119,5 @@ def read_daily_counts(spark: SparkSession, out_dir: str, checkpoint_dir: str) ->
     still_open = state.select(
         F.col("key.day").alias("day"), F.col("key.record_kind").alias("record_kind"), F.col(f"value.{value_field}").cast("bigint").alias("records")
     )
-    return final.unionByName(still_open)
+    # Lines of one day can lie in two windows if some were dated ahead of their file.
+    return final.unionByName(still_open).groupBy("day", "record_kind").agg(F.sum("records").alias("records"))

@@ -69,3 +69,12 @@ def test_stacked_months_equal_single_months(spark):
     single = sorted(map(tuple, feature_ops.feature_table(u, p, c, "201502").collect()))
     assert sorted(map(tuple, stacked.where("month = '201502'").collect())) == single
     assert feature_ops.features_for_months(u, p, c, []).count() == 0
+
+
+def test_malformed_month_has_no_earlier_months(spark):
+    from handsetiq.operators.features import attach_previous_months
+
+    columns = "IMSI string, month string, data int, call_duration int, msg_num int, ARPU int, brand string, model string"
+    rows = [("1", "2015-3", 1, 1, 1, 1, "a", "m"), ("1", "201502", 2, 2, 2, 2, "b", "m"), ("1", "201503", 3, 3, 3, 3, "c", "m")]
+    got = {r["month"]: (r["last_data"], r["last_brand"], r["pre_data"]) for r in attach_previous_months(spark.createDataFrame(rows, columns)).collect()}
+    assert got == {"2015-3": (None, None, None), "201502": (None, None, None), "201503": (2, "b", None)}

@@ -59,3 +59,10 @@ def test_pagerank_matches_linear_solve(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-6
     for v in verts:
         assert abs(got[v] - exact[idx[v]]) / exact[idx[v]] < 1e-3
+
+
+def test_long_chain_is_one_component(spark):
+    """Numbers rise from both ends towards the middle, which is hard for labels that move one step a round."""
+    order = [f"{i:04d}" for i in [*range(0, 1000, 2), *range(999, 0, -2)]]
+    got = graph.connected_components(_edges(spark, list(zip(order, order[1:])))).collect()
+    assert len(got) == 1000 and {r["component"] for r in got} == {"0000"}

@@ -60,7 +60,7 @@ def test_pagerank_iterations_move_only_messages(spark, monkeypatch):
 
     monkeypatch.setattr(ClassicDataFrame, "persist", spy)
     edges = spark.createDataFrame([(f"v{i}", f"v{(i * 7) % 50}") for i in range(200)], "send string, receive string")
-    graph.pagerank(edges, max_iterations=3, checkpoint_every=10)
+    graph.pagerank(edges, tol=0.5, checkpoint_every=10)
     iterations = plans[2:]
     assert iterations
     for plan in iterations:
