@@ -7,15 +7,16 @@ Equal strings have to meet without sorting all suffixes of the corpus. Every
 string picks one of its 16-byte substrings, its anchor: the one with the smallest
 hash. Equal strings pick equal anchors, and neighbouring strings mostly the same,
 so texts fall into short fragments. Fragments whose anchor occurs in one text
-only can't repeat and stay at home. The others are dealt out by anchor; each task
-builds the transforms of two shards of its fragments and merges them by refining
-how they interleave, two leading bytes a step. After ``LENGTH`` bytes the intervals
+only can't repeat and stay at home. The others are dealt out by anchor, and those
+whose bytes around the anchor occur once need no search either. Each task builds
+the transforms of two shards of the rest and merges them by refining how they
+interleave, two leading bytes a step. After ``LENGTH`` bytes the intervals
 that the steps did not part are exactly the repeated strings.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +29,8 @@ from handsetiq.llm.columns import column, text_or_empty
 from handsetiq.llm.storage import materialized
 
 LENGTH, ANCHOR = 50, 16
+# A string's anchor may start at this many places in it; they are checked in runs of REACH.
+PLACES, REACH = LENGTH - ANCHOR + 1, 12
 SLICE_BYTES = 4_000_000
 NO_DOCUMENT = np.iinfo(np.int64).max
 ODD, BASE = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
@@ -41,24 +44,25 @@ def _slide(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - step)], values[width - step :]) if width > step else values
 
 
-def fragments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of strings with one anchor, in texts that lie end to end: text number, first start, strings, anchor hash."""
+def fragments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings with one anchor, in texts that lie end to end: text number, first start, strings, anchor's place after that start, anchor hash."""
     if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),)
+        return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),)
     hashes, width = (data.astype(np.uint64) + np.uint64(1)) * ODD, 1
     while width < ANCHOR:  # twice as many bytes a step
         hashes = hashes[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + hashes[width:]
         width *= 2
     hashes = (hashes ^ (hashes >> np.uint64(31))) * ODD
-    place = np.uint64((1 << len(data).bit_length()) - 1)
+    # Half the hash decides, then the place: equal strings choose alike wherever they lie.
+    place = np.uint64(0xFFFFFFFF)
     ranked = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
-    chosen = (_slide(ranked, LENGTH - ANCHOR + 1) & place).astype(np.int64)
+    chosen = (_slide(ranked, PLACES) & place).astype(np.int64)
     text = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
     inside = text[: len(chosen)] == text[LENGTH - 1 :]
     first = np.flatnonzero(inside & np.r_[True, (chosen[1:] != chosen[:-1]) | ~inside[:-1] | (text[1 : len(chosen)] != text[: len(chosen) - 1])])
     stop = np.r_[first[1:], len(chosen)]
     inner = np.cumsum(np.r_[0, inside])
-    return text[first], first, inner[stop] - inner[first], hashes[chosen[first]]
+    return text[first], first, inner[stop] - inner[first], chosen[first] - first, hashes[chosen[first]]
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -105,6 +109,22 @@ def repeated_intervals(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray)
     return np.concatenate([orders[0], *(o + middle for o in orders[1:])] if middle else orders)[taken], begins
 
 
+def may_repeat(texts: list[bytes], places: list[int]) -> np.ndarray:
+    """Which distinct fragments can share a string, judged by the bytes around their anchors.
+
+    A string that has its anchor at one of ``REACH`` neighbouring places covers a
+    certain window around it. Where no other fragment has that window's bytes,
+    none has the string.
+    """
+    found = np.zeros(len(texts), bool)
+    for low in range(0, PLACES, REACH):
+        high = min(low + REACH, PLACES) - 1
+        windows = [t[p - low : p - high + LENGTH] if low <= p <= len(t) + high - LENGTH else None for t, p in zip(texts, places)]
+        counts = Counter(windows)
+        found |= np.fromiter((w is not None and counts[w] > 1 for w in windows), bool, len(windows))
+    return found
+
+
 def first_documents(texts: list[bytes], documents: np.ndarray) -> np.ndarray:
     """For every string start of each fragment in turn, the smallest document that holds the same string."""
     if not texts:
@@ -161,7 +181,7 @@ def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in _slices(batches):
-            text, _, _, anchor = fragments(data, ends)
+            text, *_, anchor = fragments(data, ends)
             once = np.unique(np.stack([text.astype(np.uint64), anchor], axis=1), axis=0) if len(text) else np.empty((0, 2), np.uint64)
             text, anchor = once[:, 0].astype(np.int64), once[:, 1]
             doc, row = rows["doc"].to_numpy(np.int64)[text], rows["row"].to_numpy(np.int64)[text]
@@ -177,34 +197,32 @@ def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
 
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in _slices(batches):
-            text, first, strings, anchor = fragments(data, ends)
+            text, first, strings, place, anchor = fragments(data, ends)
             mixed = lambda text, short: text.astype(np.uint64) << np.uint64(32) | short
             known = [np.frombuffer(b"".join(found), np.uint32) for found in rows["shared"]]
             known = mixed(np.repeat(np.arange(len(known)), [len(k) for k in known]), np.concatenate(known))
             kept = np.isin(mixed(text, _short(anchor)), known)
-            text, first, strings, anchor = text[kept], first[kept], strings[kept], anchor[kept]
+            text, first, strings, place, anchor = text[kept], first[kept], strings[kept], place[kept], anchor[kept]
             part = (anchor % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            text, first, strings, part, anchor = text[order], first[order], strings[order], part[order], anchor[order]
+            text, first, strings, place, part, anchor = text[order], first[order], strings[order], place[order], part[order], anchor[order]
             sizes = strings + LENGTH - 1
-            wire = _wire(part, {"docs": rows["doc"].to_numpy(np.int64)[text], "rows": rows["row"].to_numpy(np.int64)[text], "starts": first - np.r_[0, ends][text], "sizes": sizes.astype(np.uint8), "anchors": _short(anchor)})
+            wire = _wire(part, {"docs": rows["doc"].to_numpy(np.int64)[text], "rows": rows["row"].to_numpy(np.int64)[text], "starts": first - np.r_[0, ends][text], "sizes": sizes.astype(np.uint8), "places": place.astype(np.uint8)})
             held, edges = data[_ranges(first, sizes)], np.cumsum(np.r_[0, sizes])
             at = np.searchsorted(part, wire["part"].to_numpy()) if len(wire) else np.empty(0, np.int64)
             wire["held"] = [held[edges[a] : edges[b]].tobytes() for a, b in zip(at, np.r_[at[1:], len(part)])]
-            yield pa.RecordBatch.from_pandas(wire, schema=pa.schema([("part", pa.int64()), *[(c, pa.binary()) for c in ("docs", "rows", "starts", "sizes", "anchors", "held")]]), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(wire, schema=pa.schema([("part", pa.int64()), *[(c, pa.binary()) for c in ("docs", "rows", "starts", "sizes", "places", "held")]]), preserve_index=False)
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         doc, row, start, size = _read(group["docs"], np.int64), _read(group["rows"], np.int64), _read(group["starts"], np.int64), _read(group["sizes"], np.uint8).astype(np.int64)
         held, edges = b"".join(group["held"]), np.cumsum(np.r_[0, size])
-        # Equal fragments enter the transforms once, for the smallest document,
-        # and only if another fragment has their anchor.
+        # Equal fragments enter the transforms once, for the smallest document.
         number: dict[bytes, int] = {}
         which = np.array([number.setdefault(held[a:b], len(number)) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())])
-        holders, anchor, lengths = np.full(len(number), NO_DOCUMENT), np.empty(len(number), np.uint32), np.empty(len(number), np.int64)
+        holders, places, lengths = np.full(len(number), NO_DOCUMENT), np.empty(len(number), np.uint8), np.empty(len(number), np.int64)
         np.minimum.at(holders, which, doc)
-        anchor[which], lengths[which] = _read(group["anchors"], np.uint32), size - LENGTH + 1
-        _, kind, kinds = np.unique(anchor, return_inverse=True, return_counts=True)
-        meets = kinds[kind] > 1
+        places[which], lengths[which] = _read(group["places"], np.uint8), size - LENGTH + 1
+        meets = may_repeat(list(number), places.tolist())
         least = np.repeat(holders, lengths)
         least[np.repeat(meets, lengths)] = first_documents([t for t, m in zip(number, meets.tolist()) if m], holders[meets])
         strings = lengths[which]
@@ -220,7 +238,7 @@ def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
     per_text = lambda found, name: found.groupBy("doc", "row").agg(F.collect_list("found").alias(name))
     dealt = texts.mapInArrow(anchors, "part bigint, docs binary, rows binary, anchors binary")
     known = per_text(dealt.groupBy("part").applyInPandas(shared, "doc bigint, row bigint, found binary"), "shared")
-    near = rows.join(known, ["doc", "row"]).mapInArrow(contexts, "part bigint, docs binary, rows binary, starts binary, sizes binary, anchors binary, held binary")
+    near = rows.join(known, ["doc", "row"]).mapInArrow(contexts, "part bigint, docs binary, rows binary, starts binary, sizes binary, places binary, held binary")
     return per_text(near.groupBy("part").applyInPandas(merge, "doc bigint, row bigint, found binary"), "spans")
 
 

@@ -111,6 +111,23 @@ def test_repeated_passages(spark):
     assert {(7, 0, PASSAGE), (8, len(PASSAGE), "start  end"), (9, len(PASSAGE), ""), (3, 0, ""), (None, 0, "alone"), (6, 0, "é" * 60)} <= got
 
 
+def test_repeated_passages_match_brute_force(spark):
+    """Made-up texts that share phrases of all lengths, some periodic."""
+    random = np.random.default_rng(8)
+    phrases = ["".join(random.choice(list("ab é"), n)) for n in random.integers(5, 90, 12)] + ["ab" * 40, "a" * 70]
+    texts = [(i, "".join(random.choice(phrases, random.integers(1, 8)))) for i in range(60)]
+    seen, want = {}, {}
+    for i, text in texts:
+        data = text.encode()
+        starts = [at for at in range(len(data) - 49) if seen.get(data[at : at + 50], i) < i]
+        for at in range(len(data) - 49):
+            seen.setdefault(data[at : at + 50], i)
+        gone = {b for at in starts for b in range(at, at + 50)}
+        want[i] = (len(gone), sum(b - 1 not in gone for b in gone), bytes(b for at, b in enumerate(data) if at not in gone))
+    got = repeated_passages.remove_repeated_passages(documents(spark, texts), parts=3).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
+
+
 def test_archives_round_trip(spark):
     long = "<p>" + "made up page " * 20
     pages = spark.createDataFrame([(3, "u", long), (1, "u\r\nX: y", long), (2, None, None), (4, "v", "short"), (5, "v", "short")], "page_id long, url string, html string")
