@@ -4,29 +4,36 @@ For each month, in order: the usage rows of that month (chosen by each row's
 own month column) replace the month's partition of the usage table, the
 month's quarantine report (malformed counts, bad ids, late and repeated rows)
 is rewritten beside it, and the changed profiles are merged into the
-:class:`ProfileStore`. Rows whose month is not a valid yyyyMM are reported
-in their own quarantine folder and never ingested. Every file's
-months are recorded once they are stored, so a stopped run resumes where it
-ended, a late file brings its months in again, and a repeated run changes nothing.
+:class:`ProfileStore`. Text that is not a valid yyyyMM is stored and reported
+like any other month; an empty one is stored as null. Every file's months are
+recorded once they are stored, so a stopped run resumes where it ended, a late
+file brings its months in again, and a repeated run changes nothing. When a
+month is loaded again, profiles that came from its old rows are derived anew
+from all stored months.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handsetiq.functions import months as mf
 from handsetiq.operators import usage as usage_ops
-from handsetiq.operators.profile_store import ProfileStore
+from handsetiq.operators.profile_store import ProfileStore, merge_latest, state_rows
 from handsetiq.operators.usage_reports import validate_subscriber_rows
 
-USAGE_SCHEMA = "IMSI string, brand string, model string, data int, call_duration int, msg_num int, ARPU int, month string"
+USAGE_SCHEMA = "IMSI string, brand string, model string, data int, call_duration int, msg_num int, ARPU int, net int, sex int, age int, file_name string, month string"
 FILES_SCHEMA = "month string, file_name string, rows long"
 QUARANTINE_SCHEMA = "file_name string, IMSI string, problem string, month string"
 
 
+def _among(month: Column, months: Sequence[str | None]) -> Column:
+    """Whether a month is one of ``months``, where null or empty text stands for a missing one."""
+    named = month.isin([m for m in months if m])
+    return F.coalesce(named, F.lit(False)) | (F.coalesce(month, F.lit("")) == "") if not all(months) else named
+
+
 class SubscriberIngest:
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
         self.spark = spark
@@ -70,7 +77,18 @@ class SubscriberIngest:
             .parquet(path)
         )
 
-    def ingest_months(self, raw: DataFrame, months: list[str]) -> None:
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(USAGE_SCHEMA).parquet(self.usage_path)
+
+    def _corrections(self, months: list[str]) -> DataFrame:
+        """Profiles that came from earlier rows of ``months``, as all stored months and the original table have them now."""
+        old = self.profiles.current_state().where(F.col("src").isNotNull() & _among(F.col("src.month"), months)).select("IMSI", F.col("src").alias("old"))
+        known = state_rows(self._stored()).unionByName(self.profiles.original())
+        now = merge_latest(known.join(old.select("IMSI"), "IMSI", "left_semi"))
+        changed = old.join(now, "IMSI", "left").where(~F.col("old").eqNullSafe(F.col("src")))
+        return changed.drop("old").withColumn("gone", F.coalesce("gone", F.lit(True)))
+
+    def ingest_months(self, raw: DataFrame, months: list[str | None]) -> None:
         """Ingest several months in one pass per output.
 
         Each output is written once for all of them: the usage and quarantine
@@ -79,17 +97,18 @@ class SubscriberIngest:
         the profile merge does not depend on order, this equals ingesting the
         months one at a time, at the cost of one scan instead of one per month.
         """
-        months = sorted(set(months))
+        months = sorted({m or "" for m in months})
         if not months:
             return
-        rows = raw.where(F.col("month").isin(months))
-        usage = usage_ops.usage_history(rows).select("IMSI", "brand", "model", "data", "call_duration", "msg_num", "ARPU", "month")
-        self._write_months(usage, self.usage_path)
+        rows = raw.where(_among(F.col("month"), months))
+        self._write_months(usage_ops.usage_rows_with_source(rows), self.usage_path)
         report = validate_subscriber_rows(rows)
         # A row without a problem makes sure that each month's old report is replaced.
         blank = self.spark.createDataFrame([(None, None, None, m) for m in months], QUARANTINE_SCHEMA)
         self._write_months(report.select("file_name", "IMSI", "problem", "month").unionByName(blank), self.quarantine_path)
-        self.profiles.apply(rows, self.profiles.next_version(), months)
+        again = sorted(set(months) & set(self.completed_months()))
+        newest = merge_latest(state_rows(self._stored().where(_among(F.col("month"), months))))
+        self.profiles.apply_rows(newest, self.profiles.next_version(), months, self._corrections(again) if again else None)
         self._sources(rows).write.mode("append").parquet(self.files_path)
 
     def ingest_month(self, raw: DataFrame, month: str) -> None:
@@ -99,7 +118,7 @@ class SubscriberIngest:
         self, raw: DataFrame, stored: DataFrame, months: Sequence[str] | None = None, stop_after: str | None = None,
         one_pass: bool = True,
     ) -> list[str]:
-        """Ingest ``months`` (default: every valid month present), skipping those whose files were all ingested.
+        """Ingest ``months`` (default: every month present), skipping those whose files were all ingested.
 
         ``stop_after`` ends the run after that month, as an interrupted run would.
         With ``one_pass`` (a backfill) the pending months share one scan per
@@ -108,12 +127,9 @@ class SubscriberIngest:
         """
         self.profiles.initialize(stored)
         if months is None:
-            valid = mf.is_valid_month(F.col("month"))
-            months = [r["month"] for r in raw.where(valid).select("month").distinct().collect()]
-            invalid = raw.where(~valid)
-            validate_subscriber_rows(invalid).write.mode("overwrite").parquet(f"{self.root}/quarantine_invalid_month")
-        news = self.months_with_news(raw)
-        pending = [m for m in sorted(set(months)) if m in news and (stop_after is None or m <= stop_after)]
+            months = [r["month"] for r in raw.select("month").distinct().collect()]
+        news = {m or "" for m in self.months_with_news(raw)}
+        pending = [m for m in sorted({m or "" for m in months}) if m in news and (stop_after is None or m <= stop_after)]
         if one_pass:
             self.ingest_months(raw, pending)
         else:
@@ -122,12 +138,11 @@ class SubscriberIngest:
         return pending
 
     def reingest(self, raw: DataFrame, month: str) -> None:
-        """Load a month again (a corrected file): usage and quarantine are replaced, profiles merged."""
+        """Load a month again (a corrected file): usage and quarantine are replaced, its profiles derived anew."""
         self.ingest_month(raw, month)
 
     def usage(self) -> DataFrame:
-        u = self.spark.read.schema(USAGE_SCHEMA).parquet(self.usage_path)
-        return u.select(*usage_ops.USAGE_COLUMNS)
+        return self._stored().select(*usage_ops.USAGE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path).where(F.col("problem").isNotNull())

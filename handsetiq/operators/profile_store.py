@@ -2,10 +2,11 @@
 
 Every profile row carries ``src``: the ordering key of the subscriber row it
 came from (month, file_name, then the usage-history tie-break order), or null
-for rows of the original stored table. The current table keeps, per IMSI, the
-row with the greatest ``src``. That merge is commutative and idempotent, so
-files may arrive in any order, a month may be reloaded, and a replayed batch
-changes nothing; an older month can never overwrite a newer profile.
+for rows of the original stored table. A batch writes a row only where its
+``src`` is greater than the current one, so files may arrive in any order, a
+replayed batch changes nothing, and an older month can never overwrite a newer
+profile. Corrections are the exception: they replace a row whatever its ``src``.
+The current table keeps, per IMSI, the row of the latest version.
 
 Each applied batch writes only the rows that change the table (``deltas/v=N``)
 and then records its version in a commit log; a version already in the log is
@@ -29,23 +30,27 @@ SRC_FIELDS = [
     ("ARPU", "int"), ("brand", "string"), ("model", "string"), ("net", "int"), ("sex", "int"), ("age", "int"),
 ]
 SRC_TYPE = "struct<" + ",".join(f"{n}:{t}" for n, t in SRC_FIELDS) + ">"
-STATE_SCHEMA = "IMSI string, net int, sex int, age int, brand string, model string, src " + SRC_TYPE
+STATE_SCHEMA = "IMSI string, net int, sex int, age int, brand string, model string, src " + SRC_TYPE + ", gone boolean"
 DELTA_SCHEMA = STATE_SCHEMA + ", v int"
 COMMIT_SCHEMA = "v int, label string"
 BASE_LOG_SCHEMA = "v int"
 
 
-def candidate_rows(raw: DataFrame) -> DataFrame:
-    """Per IMSI of a batch, its winning row as a state row (with ``src``)."""
-    latest = usage_ops.latest_month_rows(raw)
+def state_rows(coded: DataFrame) -> DataFrame:
+    """Coded subscriber rows as state rows (with ``src``)."""
     src = F.struct(*[F.col(n) for n, _ in SRC_FIELDS]).cast(SRC_TYPE)
-    return latest.select(*PROFILE_COLUMNS, src.alias("src"))
+    return coded.select(*PROFILE_COLUMNS, src.alias("src"), F.lit(False).alias("gone"))
+
+
+def candidate_rows(raw: DataFrame) -> DataFrame:
+    """Per IMSI of a batch, its winning row as a state row."""
+    return state_rows(usage_ops.latest_month_rows(raw))
 
 
-def merge_latest(rows: DataFrame) -> DataFrame:
-    """Per IMSI keep the row with the greatest ``src`` (null lowest); a partial aggregate."""
-    w = F.max(F.struct(F.col("src"), *[F.col(c) for c in PROFILE_COLUMNS[1:]])).alias("_w")
-    return rows.groupBy("IMSI").agg(w).select("IMSI", *[F.col(f"_w.{c}").alias(c) for c in PROFILE_COLUMNS[1:]], F.col("_w.src").alias("src"))
+def merge_latest(rows: DataFrame, order: tuple[str, ...] = ("src",)) -> DataFrame:
+    """Per IMSI keep the row that is greatest by ``order`` (null lowest); a partial aggregate."""
+    rest = [c for c in rows.columns if c not in ("IMSI", *order)]
+    return rows.groupBy("IMSI").agg(F.max(F.struct(*order, *rest)).alias("_w")).select("IMSI", *[F.col(f"_w.{c}").alias(c) for c in rows.columns if c != "IMSI"])
 
 
 class ProfileStore:
@@ -95,7 +100,7 @@ class ProfileStore:
         """Create the base from a stored profile table (once; later calls keep the store)."""
         if not self.exists():
             base = stored.select(
-                F.col("imsi").alias("IMSI"), "net", "sex", "age", "brand", "model", F.lit(None).cast(SRC_TYPE).alias("src")
+                F.col("imsi").alias("IMSI"), "net", "sex", "age", "brand", "model", F.lit(None).cast(SRC_TYPE).alias("src"), F.lit(False).alias("gone"),
             )
             base.write.mode("overwrite").parquet(self.base_path)
         return self
@@ -121,7 +126,11 @@ class ProfileStore:
         if not versions:
             return None
         d = self.spark.read.schema(DELTA_SCHEMA).parquet(self.deltas_path)
-        return d.where(F.col("v").isin(versions)).drop("v")
+        return d.where(F.col("v").isin(versions))
+
+    def original(self) -> DataFrame:
+        """The rows of the stored table that the store began with."""
+        return self.spark.read.schema(STATE_SCHEMA).parquet(self.base_path)
 
     def current_state(self, below: int | None = None) -> DataFrame:
         """The merged table as of all committed versions (or those below ``below``)."""
@@ -131,7 +140,10 @@ class ProfileStore:
         versions = sorted({v for v, _ in self.commits() if v > base_v and (below is None or v < below)})
         base = self.spark.read.schema(STATE_SCHEMA).parquet(base_path)
         deltas = self._deltas(versions)
-        return base if deltas is None else merge_latest(base.unionByName(deltas))
+        if deltas is None:
+            return base
+        merged = merge_latest(base.withColumn("v", F.lit(base_v)).unionByName(deltas), ("v", "src")).drop("v")
+        return merged.where(~F.coalesce("gone", F.lit(False)))
 
     def current(self) -> DataFrame:
         """The current-profile table (IMSI, net, sex, age, brand, model)."""
@@ -146,15 +158,24 @@ class ProfileStore:
         skipped, so replays are no-ops. The commit log is re-read first, so
         another writer's commits are seen.
         """
+        return self.apply_rows(candidate_rows(raw_batch), version, label)
+
+    def apply_rows(self, cand: DataFrame, version: int, label: str | list[str], corrected: DataFrame | None = None) -> bool:
+        """``apply`` for state rows, one per IMSI.
+
+        Rows of ``corrected`` replace the current ones of their IMSI in any case;
+        one that is ``gone`` takes the subscriber out of the table.
+        """
         labels = [label] if isinstance(label, str) else list(label)
         if any(v == version for v, _ in self.commits(refresh=True)):
             return False
-        cand = candidate_rows(raw_batch)
         cur = self.current_state(below=version).select("IMSI", F.col("src").alias("_cur"))
         j = cand.join(cur, "IMSI", "left")
         newer = F.col("_cur").isNull() | (F.struct(F.col("src")) > F.struct(F.col("_cur")))
-        delta = j.where(newer).drop("_cur").withColumn("v", F.lit(version))
-        delta.write.mode("overwrite").parquet(f"{self.deltas_path}/v={version}")
+        delta = j.where(newer).drop("_cur")
+        if corrected is not None:
+            delta = delta.join(corrected.select("IMSI"), "IMSI", "left_anti").unionByName(corrected)
+        delta.withColumn("v", F.lit(version)).write.mode("overwrite").parquet(f"{self.deltas_path}/v={version}")
         self._commit(version, labels)
         done = self.compacted_versions()
         if version - (done[-1] if done else 0) >= self.compact_every:

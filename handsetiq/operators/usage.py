@@ -69,10 +69,14 @@ def _pick_winner(coded: DataFrame, keys: list[str], order: list[str]) -> DataFra
     return coded.groupBy(*keys).agg(winner).select(*keys, *[F.col(f"_w.{c}").alias(c) for c in order + payload])
 
 
+def usage_rows_with_source(raw: DataFrame) -> DataFrame:
+    """One row per (IMSI, month) with usage columns, profile codes and the file it came from."""
+    return _pick_winner(coded_rows(raw), ["IMSI", "month"], _WINNER_ORDER)
+
+
 def usage_history_with_codes(raw: DataFrame) -> DataFrame:
     """One row per (IMSI, month) with usage columns and profile codes."""
-    rows = _pick_winner(coded_rows(raw), ["IMSI", "month"], _WINNER_ORDER)
-    return rows.select(*USAGE_COLUMNS, *PROFILE_CODE_COLUMNS)
+    return usage_rows_with_source(raw).select(*USAGE_COLUMNS, *PROFILE_CODE_COLUMNS)
 
 
 def usage_history(raw: DataFrame) -> DataFrame:

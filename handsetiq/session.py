@@ -2,12 +2,14 @@
 
 Jobs that cut lineage or keep durable progress write below the folder the
 cluster names in ``spark.checkpoint.dir``. Only when that setting is missing
-(a laptop or a test) is a private temporary folder created and registered.
+and Spark runs in one process (a laptop or a test) is a private temporary folder
+created and registered; a cluster without the setting is an error.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,9 +40,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    If the session names none (tests, a laptop), the context's checkpoint
-    folder is used, and failing that a fresh temporary folder is registered
-    with the context, so ``DataFrame.checkpoint`` works everywhere.
+    If the session names none, the context's checkpoint folder is used, and
+    failing that, with a local master only, a fresh temporary folder is
+    registered with the context. Machines of a cluster don't share such a folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -48,6 +50,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    master = spark.sparkContext.master
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"set spark.checkpoint.dir to a folder that all machines share (master {master})")
     root = tempfile.mkdtemp(prefix="handsetiq-ckpt-")
     spark.sparkContext.setCheckpointDir(root)
     return root

@@ -112,3 +112,35 @@ def test_in_place_compaction_bounds_deltas(spark):
     reopened = ProfileStore(spark, root, compact_every=3)
     compare.assert_same_rows(reopened.current(), con, oracles.oracle_sql("current_profiles"))
     assert reopened.apply(raw.where(raw.month == "201508"), 8, "201508") is False
+
+
+SUBSCRIBERS = "month string, imsi string, net string, sex string, age string, arpu string, brand string, model string, data string, call string, msg string, file_name string"
+
+
+def _row(month, imsi, model, file_name="f_1.csv", call="1"):
+    """A made-up subscriber row."""
+    return (month, imsi, "2G", "男", "18-22", "0-49", "Acme", model, "0-499", call, "1", file_name)
+
+
+def test_late_malformed_and_corrected_rows(spark):
+    frame = lambda *rows: spark.createDataFrame(list(rows), SUBSCRIBERS)
+    stored = spark.createDataFrame([("3", 0, 1, 2, "Old", "base"), ("9", 0, 1, 2, "Old", "idle")], "imsi string, net int, sex int, age int, brand string, model string")
+    job = SubscriberIngest(spark, new_work_dir(spark, "test-corrections"))
+    first = [_row("201501", "1", "a"), _row("201502", "1", "z", call="bad"), _row("201502", "2", "b"), _row("201502", "3", "c"), _row("2015-3", "4", "d"), _row(None, "5", "e")]
+    models = lambda: {r["IMSI"]: r["model"] for r in job.profiles.current().collect()}
+    job.run(frame(*first), stored)
+    assert models() == {"1": "z", "2": "b", "3": "c", "4": "d", "5": "e", "9": "idle"}
+    assert {(r["IMSI"], r["month"]) for r in job.usage().collect()} == {(r[1], r[0]) for r in first}
+    assert "bad_call" in {r["problem"] for r in job.quarantine().where("month = '201502'").collect()}
+    # A late file adds a row to a month that is complete already.
+    late = [*first, _row("201501", "6", "f", "f_2.csv")]
+    assert job.run(frame(*late), stored) == ["201501"]
+    assert models()["6"] == "f" and job.run(frame(*late), stored) == []
+    # The corrected February has a smaller value for 1, and neither 2 nor 3.
+    job.reingest(frame(_row("201502", "1", "m")), "201502")
+    assert models() == {"1": "m", "3": "base", "4": "d", "5": "e", "6": "f", "9": "idle"}
+    assert job.quarantine().where("month = '201502' and problem = 'bad_call'").count() == 0
+    job.reingest(frame(_row("201502", "7", "g")), "201502")
+    assert models() == {"1": "a", "3": "base", "4": "d", "5": "e", "6": "f", "7": "g", "9": "idle"}
+    job.profiles.compact_in_place()
+    assert "2" not in models()
