@@ -4,5 +4,6 @@
 ``cdr``          call-record log splitting, volumes and the call graph
 ``scoring``      evaluation of deployed-model scores
 ``modeling``     training matrices, boosted-tree models, scoring and AUC
-``streams``      the streaming ingest and log jobs, run to completion
+``ingest``       the durable store of usage, quarantine and profiles
+``landing``      folders of CSV files and logs into stored tables
 """

@@ -37,15 +37,16 @@ def save_table_modes(spark: SparkSession, base_dir: str, target_dir: str | None
 
     One row per step: the mode used, what happened, and the target's row count after it.
     """
-    from handsetiq.sources.sinks import save_table
+    from handsetiq.sources.sinks import save_table, table_exists
 
     profiles = tables.stored_profiles(spark, base_dir)
     target = (target_dir or new_work_dir(spark, "save-modes")) + "/profiles"
     steps = []
     for i, mode in enumerate(["ignore", "error", "append", "ignore", "overwrite", "error"], start=1):
         try:
+            before = spark.read.parquet(target).inputFiles() if table_exists(spark, target) else []
             save_table(profiles, target, mode)
-            outcome = "written" if mode != "ignore" or i == 1 else "skipped"
+            outcome = "skipped" if sorted(spark.read.parquet(target).inputFiles()) == sorted(before) else "written"
         except Exception as exc:
             outcome = "failed: target exists" if "exist" in str(exc).lower() else f"failed: {type(exc).__name__}"
         rows = spark.read.parquet(target).count()

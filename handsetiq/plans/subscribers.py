@@ -12,6 +12,8 @@ from handsetiq.operators import features as feature_ops
 from handsetiq.operators import profiles as profile_ops
 from handsetiq.operators import usage as usage_ops
 from handsetiq.operators import usage_reports as reports
+from handsetiq.plans.landing import store_catalog
+from handsetiq.session import new_work_dir
 from handsetiq.sources import tables
 
 TRAIN_MONTH = "201503"
@@ -39,9 +41,9 @@ def profile_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile_ops.current_profiles(_raw(spark, base_dir), tables.stored_profiles(spark, base_dir))
 
 
-def load_handset_catalog(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The handset catalogue after upserting every crawled file in file order."""
-    return catalog_table(spark, base_dir)
+def load_handset_catalog(spark: SparkSession, base_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Upsert every crawled file into a stored catalogue table, by default a new one, and return it."""
+    return store_catalog(tables.handset_catalog(spark, base_dir), store_dir or new_work_dir(spark, "catalog"))
 
 
 def normalize_usage_rows(spark: SparkSession, base_dir: str) -> DataFrame:
