@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from handsetiq.llm.exact_dedup import drop_exact_duplicates
 from handsetiq.llm.mixing import mix_sources
-from handsetiq.llm.queries import TOXIC_FROM, packing_digests, table
+from handsetiq.llm.queries import TOXIC_FROM, packed_pieces, table
 from handsetiq.llm.simhash import drop_near_duplicates
 from handsetiq.llm.storage import materialized
 from handsetiq.llm.toxicity import toxicity_score, train_toxicity
@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_digests(docs)
+    """The training sequences: token ids of each piece of each document, and where they lie."""
+    return packed_pieces(docs)
 
 
 STAGES = [

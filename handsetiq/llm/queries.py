@@ -36,15 +36,14 @@ def mixed_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     return mix_sources(table(spark, base_dir, "documents"))
 
 
-def packing_digests(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document lies in 4096-token sequences, with a checksum of its ids."""
-    pieces = pack_documents(docs, vocabulary(), END_ID)
-    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece of each document in 4096-token sequences: where it lies, its token ids and their checksum."""
+    return pack_documents(docs, vocabulary(), END_ID).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
-    """``packing_digests`` of all documents."""
-    return packing_digests(table(spark, base_dir, "documents"))
+    """``packed_pieces`` of all documents, with the checksums alone in place of the ids."""
+    return packed_pieces(table(spark, base_dir, "documents")).drop("ids")
 
 
 def token_file_index(spark: SparkSession, base_dir: str) -> DataFrame:

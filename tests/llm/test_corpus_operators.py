@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from handsetiq.llm import neighbours, repeated_passages, simhash, token_files, tool_calls, toxicity, warc
 from handsetiq.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from handsetiq.llm.mixing import mix_sources
@@ -94,6 +95,16 @@ def test_packing_keeps_every_token_once(spark):
         assert ends[-1] <= 256 and [p["offset"] for p in sorted(sequence, key=lambda p: p["offset"])] == [0, *ends[:-1].tolist()]
 
 
+def test_pipeline_ends_with_training_sequences(spark):
+    docs, texts = odd_documents(spark)
+    pieces = corpus_pipeline.pack(spark, docs.where("doc_id in (1, 5, 6)"), "").collect()
+    for key, text in texts:
+        if key in (1, 5, 6):
+            own = sorted((p for p in pieces if p["doc_id"] == key), key=lambda p: p["start"])
+            assert b"".join(bytes(p["ids"]) for p in own) == encoded(text).tobytes()
+    assert all(p["ids_crc32"] == zlib.crc32(p["ids"]) for p in pieces)
+
+
 def test_token_files_round_trip(spark):
     docs, texts = odd_documents(spark)
     path = new_work_dir(spark, "test-token-files")
