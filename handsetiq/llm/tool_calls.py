@@ -43,9 +43,10 @@ def canonical(value: object) -> str:
 def link_tool_calls(turns: DataFrame, tools: dict[str, dict]) -> DataFrame:
     """One row per turn of ``conv_id, turn, role, text``: ids, order, ``status`` and the canonical ``message``.
 
-    ``tools`` maps a tool's name to the schema of its arguments. Sorting by
-    ``after`` and ``turn`` within a conversation gives the topological order:
-    ``after`` is the call's turn for a linked result, and the own turn otherwise.
+    ``tools`` maps a tool's name to the schema of its arguments. Sorting by ``after``,
+    ``step`` and ``turn`` within a conversation gives the topological order:
+    ``after`` is the call's turn for a linked result, and the own turn otherwise;
+    ``step`` is 1 for linked results, which may be stored before their call, and 0 otherwise.
 
     ``status`` is null for ordinary turns. A call is ``linked``, ``unanswered``,
     ``invalid`` (``errors`` says why) or ``malformed`` (no JSON object with an
@@ -82,6 +83,7 @@ def link_tool_calls(turns: DataFrame, tools: dict[str, dict]) -> DataFrame:
             out.append((errors, canonical(message)))
         return pd.DataFrame(out, columns=["errors", "message"])
 
+    linked_result = (F.col("role") == "result") & F.col("called").isNotNull()
     is_call, first = F.col("role") == "call", F.col("turn") == F.col("called")
     status = (
         F.when(~F.coalesce(F.col("role").isin("call", "result"), F.lit(False)), F.lit(None))
@@ -92,6 +94,7 @@ def link_tool_calls(turns: DataFrame, tools: dict[str, dict]) -> DataFrame:
     )
     return linked.withColumn("checked", checked("role", "text")).select(
         "conv_id", "turn", "role", "call_id",
-        F.when((F.col("role") == "result") & F.col("called").isNotNull(), F.col("called")).otherwise(F.col("turn")).alias("after"),
+        F.when(linked_result, F.col("called")).otherwise(F.col("turn")).alias("after"),
+        F.when(linked_result, 1).otherwise(0).alias("step"),
         status.alias("status"), F.col("checked.errors").alias("errors"), F.col("checked.message").alias("message"),
     )

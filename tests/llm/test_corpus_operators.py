@@ -187,3 +187,10 @@ def test_tool_calls(spark):
     got = {r["turn"]: r for r in tool_calls.link_tool_calls(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), tools).collect()}
     assert [got[t]["status"] for t in (0, 1, 2, 3, 4, 5)] == [None, "linked", "invalid", "linked", "orphan", "malformed"]
     assert got[3]["after"] == 1 and got[1]["message"] == '{"arguments":{"a":1},"id":"x","name":"add","role":"call"}'
+
+
+def test_tool_results_follow_calls_stored_after_them(spark):
+    """Made-up turns in which a result was stored before its call."""
+    turns = [(1, 5, "result", '{"id":"x","content":2}'), (1, 7, "user", "hi"), (1, 8, "call", '{"id":"x","name":"add","arguments":{}}'), (1, 9, "user", "thanks")]
+    got = tool_calls.link_tool_calls(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), {"add": {}})
+    assert [r["turn"] for r in got.orderBy("after", "step", "turn").collect()] == [7, 8, 5, 9]
