@@ -5,6 +5,7 @@ import os
 import zlib
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -194,3 +195,33 @@ def test_tool_results_follow_calls_stored_after_them(spark):
     turns = [(1, 5, "result", '{"id":"x","content":2}'), (1, 7, "user", "hi"), (1, 8, "call", '{"id":"x","name":"add","arguments":{}}'), (1, 9, "user", "thanks")]
     got = tool_calls.link_tool_calls(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), {"add": {}})
     assert [r["turn"] for r in got.orderBy("after", "step", "turn").collect()] == [7, 8, 5, 9]
+
+
+@pytest.mark.parametrize(
+    "schema, good, bad",
+    [
+        ({"type": ["string", "null"]}, ["a", None], [1, True]),
+        ({"type": "integer", "minimum": 1, "exclusiveMaximum": 5}, [1, 4.0], [0, 5, 1.5, True]),
+        ({"multipleOf": 0.1}, [0.3, "a"], [0.35]),
+        ({"pattern": "^a+$", "maxLength": 3}, ["aa", 5], ["b", "aaaa"]),
+        ({"const": 1}, [1, 1.0], [True, 2]),
+        ({"enum": [[1], None]}, [[1], None], [[True], 0]),
+        ({"items": {"type": "integer"}, "minItems": 1, "uniqueItems": True}, [[1, 2]], [[], [1, 1.0], ["a"]]),
+        ({"anyOf": [{"type": "string"}, {"minimum": 3}]}, ["a", 3], [2]),
+        ({"oneOf": [{"minimum": 3}, {"maximum": 5}]}, [2, 6], [4]),
+        ({"not": {"type": "null"}}, [0], [None]),
+        ({"properties": {"a": False}, "patternProperties": {"^x": {"type": "string"}}, "additionalProperties": {"type": "integer"}}, [{"x1": "b", "c": 1}], [{"a": 1}, {"x1": 1}, {"c": "b"}]),
+        ({"$ref": "#/$defs/tree", "$defs": {"tree": {"type": "object", "properties": {"next": {"$ref": "#/$defs/tree"}}}}}, [{"next": {}}], [{"next": {"next": 1}}]),
+    ],
+)
+def test_argument_schemas(schema, good, bad):
+    tool_calls.check_schema(schema)
+    assert [tool_calls.argument_errors(v, schema) for v in good] == [[]] * len(good)
+    assert all(tool_calls.argument_errors(v, schema) for v in bad)
+
+
+@pytest.mark.parametrize("schema", [{"properties": {"a": {"format": "date"}}}, {"type": "text"}, {"$ref": "other.json"}, {"$ref": "#"}, {"items": [{}]}, {"exclusiveMinimum": True}])
+def test_schemas_that_cannot_be_checked_are_refused(spark, schema):
+    turns = spark.createDataFrame([], "conv_id long, turn long, role string, text string")
+    with pytest.raises(ValueError, match="schema of tool add"):
+        tool_calls.link_tool_calls(turns, {"add": schema})
