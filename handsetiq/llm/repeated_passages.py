@@ -12,6 +12,11 @@ whose bytes around the anchor occur once need no search either. Each task builds
 the transforms of two shards of the rest and merges them by refining how they
 interleave, two leading bytes a step. After ``LENGTH`` bytes the intervals
 that the steps did not part are exactly the repeated strings.
+
+A passage in very many texts gives its anchors more fragments than one task can
+take, all different where the surroundings differ. The strings of such busy
+anchors are dealt out one by one instead, and of equal ones that a task reads
+together only those of the smallest document are sent on.
 """
 
 from __future__ import annotations
@@ -32,6 +37,10 @@ LENGTH, ANCHOR = 50, 16
 # A string's anchor may start at this many places in it; they are checked in runs of REACH.
 PLACES, REACH = LENGTH - ANCHOR + 1, 12
 SLICE_BYTES = 4_000_000
+# Anchors with more fragments than BUSY are busy, as far as every SAMPLE-th text shows. This decides who compares strings, not the result.
+BUSY, SAMPLE = 4096, 32
+# Eight-byte words at these places cover a string.
+WORDS = (*range(0, LENGTH - 8, 8), LENGTH - 8)
 NO_DOCUMENT = np.iinfo(np.int64).max
 ODD, BASE = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 
@@ -142,6 +151,24 @@ def first_documents(texts: list[bytes], documents: np.ndarray) -> np.ndarray:
     return least[whole]
 
 
+def held_before(data: np.ndarray, starts: np.ndarray, documents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the strings at ``starts``, and which of them equal one of a smaller document there."""
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = np.zeros(len(starts), np.uint64)
+    for at in WORDS:
+        hashes = (hashes ^ words[starts + at]) * ODD
+        hashes ^= hashes >> np.uint64(32)
+    order = np.lexsort((documents, hashes))
+    begins = np.r_[True, np.diff(hashes[order]) != 0]
+    least = order[np.flatnonzero(begins)[np.cumsum(begins) - 1]]
+    held = documents[order] > documents[least]
+    for at in WORDS:  # equal hashes alone prove nothing
+        held &= words[starts[order] + at] == words[starts[least] + at]
+    found = np.empty(len(starts), bool)
+    found[order] = held
+    return hashes, found
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Rows in slices of bounded text size, with their bytes end to end and where each text ends."""
     for batch in batches:
@@ -176,8 +203,35 @@ def _read(values: pd.Series, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(values), kind)
 
 
-def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
-    """``doc``, ``row`` and ``spans`` (pairs of start and end, as bytes) for those ``rows`` that are among ``texts``."""
+def _per_text(found: DataFrame, name: str) -> DataFrame:
+    return found.groupBy("doc", "row").agg(F.collect_list("found").alias(name))
+
+
+def busy_anchors(texts: DataFrame, parts: int) -> np.ndarray:
+    """Hashes of the anchors with more than ``BUSY`` fragments, by a sample of the texts."""
+    least = BUSY // SAMPLE
+    schema = pa.schema([("part", pa.int64()), ("anchors", pa.binary()), ("counts", pa.binary())])
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, ends in _slices(batches):
+            anchor, count = np.unique(fragments(data, ends)[-1], return_counts=True)
+            yield pa.RecordBatch.from_pandas(_wire((anchor % np.uint64(parts)).astype(np.int64), {"anchors": anchor, "counts": count}), schema=schema, preserve_index=False)
+
+    def frequent(group: pd.DataFrame) -> pd.DataFrame:
+        anchor, which = np.unique(_read(group["anchors"], np.uint64), return_inverse=True)
+        return pd.DataFrame({"anchors": [anchor[np.bincount(which, _read(group["counts"], np.int64)) > least].tobytes()]})
+
+    sample = texts.where(F.pmod("row", F.lit(SAMPLE)) == 0).mapInArrow(counted, "part bigint, anchors binary, counts binary")
+    found = sample.groupBy("part").applyInPandas(frequent, "anchors binary").collect()
+    return np.frombuffer(b"".join(r["anchors"] for r in found), np.uint64)
+
+
+def dealt_fragments(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
+    """Fragments of those ``rows`` that are among ``texts``, where others have their anchor: one line per task and destination ``part``.
+
+    ``settled`` has the document, row, start and end of passages that need no more search.
+    """
+    busy = busy_anchors(texts, parts)
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in _slices(batches):
@@ -185,16 +239,21 @@ def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
             once = np.unique(np.stack([text.astype(np.uint64), anchor], axis=1), axis=0) if len(text) else np.empty((0, 2), np.uint64)
             text, anchor = once[:, 0].astype(np.int64), once[:, 1]
             doc, row = rows["doc"].to_numpy(np.int64)[text], rows["row"].to_numpy(np.int64)[text]
-            yield pa.RecordBatch.from_pandas(_wire((anchor % np.uint64(parts)).astype(np.int64), {"docs": doc, "rows": row, "anchors": _short(anchor)}), preserve_index=False)
+            # Busy anchors are shared for certain, so any task can say so.
+            part = np.where(np.isin(anchor, busy), row % parts, (anchor % np.uint64(parts)).astype(np.int64))
+            yield pa.RecordBatch.from_pandas(_wire(part, {"docs": doc, "rows": row, "anchors": _short(anchor)}), preserve_index=False)
 
     def shared(group: pd.DataFrame) -> pd.DataFrame:
         doc, row, anchor = _read(group["docs"], np.int64), _read(group["rows"], np.int64), _read(group["anchors"], np.uint32)
         order = np.argsort(anchor)
         doc, row, anchor = doc[order], row[order], anchor[order]
         same = anchor[1:] == anchor[:-1]
-        several = np.r_[False, same] | np.r_[same, False]
+        several = np.r_[False, same] | np.r_[same, False] | np.isin(anchor, _short(busy))
         return _by_text(doc[several], row[several], anchor[several])
 
+    sent = ("docs", "rows", "starts", "sizes", "places", "held", "settled")
+    schema = pa.schema([("part", pa.int64()), *[(c, pa.binary()) for c in sent]])
+
     def contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in _slices(batches):
             text, first, strings, place, anchor = fragments(data, ends)
@@ -203,22 +262,45 @@ def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
             known = mixed(np.repeat(np.arange(len(known)), [len(k) for k in known]), np.concatenate(known))
             kept = np.isin(mixed(text, _short(anchor)), known)
             text, first, strings, place, anchor = text[kept], first[kept], strings[kept], place[kept], anchor[kept]
+            docs, numbers, begin = rows["doc"].to_numpy(np.int64), rows["row"].to_numpy(np.int64), np.r_[0, ends]
+            crowded = np.isin(anchor, busy)
+            if crowded.any():
+                each = np.where(crowded, strings, 1)
+                which, step = np.repeat(np.arange(len(text)), each), _ranges(np.zeros(len(text), np.int64), each)
+                text, first, strings, place, anchor, crowded = text[which], first[which] + step, np.where(crowded, 1, strings)[which], place[which] - step, anchor[which], crowded[which]
+                held = np.zeros(len(text), bool)
+                anchor[crowded], held[crowded] = held_before(data, first[crowded], docs[text[crowded]])
+                at = np.flatnonzero(np.diff(first[held], prepend=-2) != 1)
+                if len(at):
+                    owner, start = text[held][at], first[held][at]
+                    end = first[held][np.r_[at[1:], held.sum()] - 1] + LENGTH
+                    spans = np.stack([docs[owner], numbers[owner], start - begin[owner], end - begin[owner]], axis=1)
+                    yield pa.RecordBatch.from_pandas(_wire(numbers[owner] % parts, {"settled": spans}).assign(**dict.fromkeys(sent[:-1], b"")), schema=schema, preserve_index=False)
+                text, first, strings, place, anchor = text[~held], first[~held], strings[~held], place[~held], anchor[~held]
             part = (anchor % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
             text, first, strings, place, part, anchor = text[order], first[order], strings[order], place[order], part[order], anchor[order]
             sizes = strings + LENGTH - 1
-            wire = _wire(part, {"docs": rows["doc"].to_numpy(np.int64)[text], "rows": rows["row"].to_numpy(np.int64)[text], "starts": first - np.r_[0, ends][text], "sizes": sizes.astype(np.uint8), "places": place.astype(np.uint8)})
+            wire = _wire(part, {"docs": docs[text], "rows": numbers[text], "starts": first - begin[text], "sizes": sizes.astype(np.uint8), "places": place.astype(np.uint8)})
             held, edges = data[_ranges(first, sizes)], np.cumsum(np.r_[0, sizes])
             at = np.searchsorted(part, wire["part"].to_numpy()) if len(wire) else np.empty(0, np.int64)
             wire["held"] = [held[edges[a] : edges[b]].tobytes() for a, b in zip(at, np.r_[at[1:], len(part)])]
-            yield pa.RecordBatch.from_pandas(wire, schema=pa.schema([("part", pa.int64()), *[(c, pa.binary()) for c in ("docs", "rows", "starts", "sizes", "places", "held")]]), preserve_index=False)
+            yield pa.RecordBatch.from_pandas(wire.assign(settled=b""), schema=schema, preserve_index=False)
+
+    dealt = texts.mapInArrow(anchors, "part bigint, docs binary, rows binary, anchors binary")
+    known = _per_text(dealt.groupBy("part").applyInPandas(shared, "doc bigint, row bigint, found binary"), "shared")
+    return rows.join(known, ["doc", "row"]).mapInArrow(contexts, "part bigint, " + ", ".join(f"{c} binary" for c in sent))
+
+
+def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
+    """``doc``, ``row`` and ``spans`` (pairs of start and end, as bytes) for those ``rows`` that are among ``texts``."""
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         doc, row, start, size = _read(group["docs"], np.int64), _read(group["rows"], np.int64), _read(group["starts"], np.int64), _read(group["sizes"], np.uint8).astype(np.int64)
         held, edges = b"".join(group["held"]), np.cumsum(np.r_[0, size])
         # Equal fragments enter the transforms once, for the smallest document.
         number: dict[bytes, int] = {}
-        which = np.array([number.setdefault(held[a:b], len(number)) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())])
+        which = np.array([number.setdefault(held[a:b], len(number)) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], np.int64)
         holders, places, lengths = np.full(len(number), NO_DOCUMENT), np.empty(len(number), np.uint8), np.empty(len(number), np.int64)
         np.minimum.at(holders, which, doc)
         places[which], lengths[which] = _read(group["places"], np.uint8), size - LENGTH + 1
@@ -233,13 +315,10 @@ def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
         new = np.r_[True, (np.diff(place) != 1) | (np.diff(owner) != 0)] if len(place) else np.empty(0, bool)
         at = np.flatnonzero(new)
         spans = np.stack([place[at], place[np.r_[at[1:], len(place)] - 1] + LENGTH], axis=1) if len(at) else np.empty((0, 2), np.int64)
-        return _by_text(doc[owner[at]], row[owner[at]], spans)
+        settled = _read(group["settled"], np.int64).reshape(-1, 4)
+        return _by_text(np.r_[doc[owner[at]], settled[:, 0]], np.r_[row[owner[at]], settled[:, 1]], np.concatenate([spans, settled[:, 2:]]))
 
-    per_text = lambda found, name: found.groupBy("doc", "row").agg(F.collect_list("found").alias(name))
-    dealt = texts.mapInArrow(anchors, "part bigint, docs binary, rows binary, anchors binary")
-    known = per_text(dealt.groupBy("part").applyInPandas(shared, "doc bigint, row bigint, found binary"), "shared")
-    near = rows.join(known, ["doc", "row"]).mapInArrow(contexts, "part bigint, docs binary, rows binary, starts binary, sizes binary, places binary, held binary")
-    return per_text(near.groupBy("part").applyInPandas(merge, "doc bigint, row bigint, found binary"), "spans")
+    return _per_text(dealt_fragments(rows, texts, parts).groupBy("part").applyInPandas(merge, "doc bigint, row bigint, found binary"), "spans")
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", parts: int | None = None) -> DataFrame:

@@ -123,11 +123,8 @@ def test_repeated_passages(spark):
     assert {(7, 0, PASSAGE), (8, len(PASSAGE), "start  end"), (9, len(PASSAGE), ""), (3, 0, ""), (None, 0, "alone"), (6, 0, "é" * 60)} <= got
 
 
-def test_repeated_passages_match_brute_force(spark):
-    """Made-up texts that share phrases of all lengths, some periodic."""
-    random = np.random.default_rng(8)
-    phrases = ["".join(random.choice(list("ab é"), n)) for n in random.integers(5, 90, 12)] + ["ab" * 40, "a" * 70]
-    texts = [(i, "".join(random.choice(phrases, random.integers(1, 8)))) for i in range(60)]
+def without_repeats(texts):
+    """Bytes removed, runs of them, and the bytes left of every text, by comparing all strings."""
     seen, want = {}, {}
     for i, text in texts:
         data = text.encode()
@@ -136,8 +133,29 @@ def test_repeated_passages_match_brute_force(spark):
             seen.setdefault(data[at : at + 50], i)
         gone = {b for at in starts for b in range(at, at + 50)}
         want[i] = (len(gone), sum(b - 1 not in gone for b in gone), bytes(b for at, b in enumerate(data) if at not in gone))
+    return want
+
+
+def test_repeated_passages_match_brute_force(spark):
+    """Made-up texts that share phrases of all lengths, some periodic."""
+    random = np.random.default_rng(8)
+    phrases = ["".join(random.choice(list("ab é"), n)) for n in random.integers(5, 90, 12)] + ["ab" * 40, "a" * 70]
+    texts = [(i, "".join(random.choice(phrases, random.integers(1, 8)))) for i in range(60)]
     got = repeated_passages.remove_repeated_passages(documents(spark, texts), parts=3).collect()
-    assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == without_repeats(texts)
+
+
+def test_a_passage_in_most_texts_is_spread_over_tasks(spark):
+    """Made-up texts that hold one passage, each between words of its own."""
+    random = np.random.default_rng(5)
+    words = lambda: "".join(random.choice(list("abcdefgh "), 60))
+    texts = [(i, words() + PASSAGE + words()) for i in range(8000)]
+    docs = documents(spark, texts).repartition(4)
+    got = repeated_passages.remove_repeated_passages(docs, parts=40).collect()
+    assert {r["doc_id"]: (r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == without_repeats(texts)
+    rows = docs.select(F.col("doc_id").alias("doc"), F.xxhash64("text").alias("row"), F.encode("text", "UTF-8").alias("bytes"))
+    sizes = [r["size"] for r in repeated_passages.dealt_fragments(rows, rows, 40).groupBy("part").agg(F.sum(F.length("held") + F.length("settled")).alias("size")).collect()]
+    assert len(sizes) == 40 and max(sizes) < 2 * np.median(sizes)
 
 
 def test_archives_round_trip(spark):
