@@ -13,7 +13,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "handsetiq") -> SparkSession:
@@ -73,3 +73,30 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+class Scratch:
+    """Intermediate tables of one run, written to a fresh folder that all machines share.
+
+    Steps that start from a written table neither repeat the work before it nor
+    depend on an executor's disk, and Spark sizes their joins by the files' real
+    sizes. ``drop`` removes the tables of this object and nothing else.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark = spark
+        self._root = new_work_dir(spark, purpose)
+        self._tables = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        """``df``, written and read back."""
+        path = f"{self._root}/table-{self._tables}"
+        self._tables += 1
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def drop(self) -> None:
+        """Remove the tables written so far; frames that read them can't be used any more."""
+        for i in range(self._tables):
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(f"{self._root}/table-{i}")
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from handsetiq.operators import graph
+from handsetiq.operators.components import connected
 
 
 def _edges(spark, pairs):
@@ -66,3 +67,16 @@ def test_long_chain_is_one_component(spark):
     order = [f"{i:04d}" for i in [*range(0, 1000, 2), *range(999, 0, -2)]]
     got = graph.connected_components(_edges(spark, list(zip(order, order[1:])))).collect()
     assert len(got) == 1000 and {r["component"] for r in got} == {"0000"}
+
+
+def test_size_estimates_stay_small_over_many_rounds(spark):
+    """A chain of 100,000 takes many rounds; the plan of the result must not carry their multiplied size estimates."""
+    links = spark.range(99_999).selectExpr("id as a", "id + 1 as b")
+    found = connected(links)
+    assert found.count() == 100_000 and found.where("component != 0").isEmpty()
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1e12
+
+
+def test_links_without_two_ends_connect_nothing(spark):
+    links = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "a long, b long")
+    assert connected(links).collect() == []
