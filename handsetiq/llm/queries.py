@@ -11,6 +11,7 @@ from handsetiq.llm.exact_dedup import exact_duplicates
 from handsetiq.llm.mixing import mix_sources
 from handsetiq.llm.neighbours import nearest_by_inner_product
 from handsetiq.llm.packing import pack_documents
+from handsetiq.llm.personal_data import KINDS, find_personal_data
 from handsetiq.llm.repeated_passages import remove_repeated_passages
 from handsetiq.llm.simhash import near_duplicates
 from handsetiq.llm.token_files import read_token_files, write_token_files
@@ -96,3 +97,11 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def passages_removed(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the passages that an earlier one holds."""
     return remove_repeated_passages(table(spark, base_dir, "documents")).withColumn("kept", F.sha2("kept", 256)).withColumnRenamed("kept", "kept_sha256")
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much personal data of each kind every document holds, and where."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    found = find_personal_data(table(spark, base_dir, "documents"))
+    return found.select("doc_id", *[count(k) for k in KINDS], F.sha2(listed("base"), 256).alias("base_sha256"), listed("spans").alias("spans"))
