@@ -1,15 +1,17 @@
-"""Month-by-month ingest of the subscriber files into a durable store.
+"""Month-by-month ingest of the subscriber files into stored tables.
 
 For each month, in order: the usage rows of that month (chosen by each row's
 own month column) replace the month's partition of the usage table, the
 month's quarantine report (malformed counts, bad ids, late and repeated rows)
-is rewritten beside it, and the changed profiles are merged into the
-:class:`ProfileStore`. Text that is not a valid yyyyMM is stored and reported
-like any other month; an empty one is stored as null. Every file's months are
-recorded once they are stored, so a stopped run resumes where it ended, a late
-file brings its months in again, and a repeated run changes nothing. When a
-month is loaded again, profiles that came from its old rows are derived anew
-from all stored months.
+is rewritten beside it, and changed profiles go to the :class:`ProfileTable`.
+Text that is not a valid yyyyMM is stored and reported like any other month; an
+empty one is stored as null.
+
+Once a month is stored, its files are recorded with their row counts and a
+checksum that doesn't depend on the order of rows. A stopped run thus resumes
+where it ended and a repeated run changes nothing, while a late file, or one sent
+again with other values, brings its months in again. Profiles that came from a
+month's old rows are then derived anew from all stored months.
 """
 
 from __future__ import annotations
@@ -20,11 +22,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handsetiq.operators import usage as usage_ops
-from handsetiq.operators.profile_store import ProfileStore, merge_latest, state_rows
+from handsetiq.operators.profile_table import ProfileTable, profile_rows
 from handsetiq.operators.usage_reports import validate_subscriber_rows
+from handsetiq.sources.sinks import is_written, replace_partitions
+from handsetiq.sources.tables import SUBSCRIBER_COLUMNS
 
 USAGE_SCHEMA = "IMSI string, brand string, model string, data int, call_duration int, msg_num int, ARPU int, net int, sex int, age int, file_name string, month string"
-FILES_SCHEMA = "month string, file_name string, rows long"
+FILES_SCHEMA = "file_name string, rows long, checksum decimal(38,0), month string"
 QUARANTINE_SCHEMA = "file_name string, IMSI string, problem string, month string"
 
 
@@ -35,10 +39,10 @@ def _among(month: Column, months: Sequence[str | None]) -> Column:
 
 
 class SubscriberIngest:
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 16):
+    def __init__(self, spark: SparkSession, root: str, profile_buckets: int = 16):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.profiles = ProfileStore(spark, f"{self.root}/profiles", compact_every)
+        self.profiles = ProfileTable(spark, f"{self.root}/profiles", profile_buckets)
 
     @property
     def usage_path(self) -> str:
@@ -54,46 +58,37 @@ class SubscriberIngest:
 
     @staticmethod
     def _sources(raw: DataFrame) -> DataFrame:
-        """Which months each file brought, and how many rows."""
-        return raw.groupBy("month", "file_name").agg(F.count(F.lit(1)).alias("rows"))
-
-    def months_with_news(self, raw: DataFrame) -> set[str]:
-        """Months for which ``raw`` holds a file, or a file's size, that was not ingested yet."""
-        done = self.spark.read.schema(FILES_SCHEMA).option("ignoreMissingFiles", "true")
-        seen = done.parquet(self.files_path) if self.completed_months() else self.spark.createDataFrame([], FILES_SCHEMA)
-        new, old = self._sources(raw).alias("new"), seen.alias("old")
-        same = F.col("new.month").eqNullSafe(F.col("old.month")) & F.col("new.file_name").eqNullSafe(F.col("old.file_name")) & (F.col("new.rows") == F.col("old.rows"))
+        """What each file brought to each month: its rows, and the sum of their hashes."""
+        # A hash passes over nulls, so it also takes in which fields are null.
+        fields = [c for c in SUBSCRIBER_COLUMNS if c != "file_name"]
+        content = F.xxhash64(*fields, *[F.isnull(c) for c in fields])
+        return raw.groupBy("file_name", F.nullif("month", F.lit("")).alias("month")).agg(F.count(F.lit(1)).alias("rows"), F.sum(content.cast("decimal(28,0)")).alias("checksum"))
+
+    def _ingested_files(self) -> DataFrame:
+        if not is_written(self.spark, self.files_path):
+            return self.spark.createDataFrame([], FILES_SCHEMA)
+        return self.spark.read.schema(FILES_SCHEMA).parquet(self.files_path)
+
+    def months_with_news(self, raw: DataFrame) -> set[str | None]:
+        """Months for which ``raw`` holds a file that was not ingested yet, or holds other rows now."""
+        new, old, same = self._sources(raw).alias("new"), self._ingested_files().alias("old"), F.lit(True)
+        for c in ("month", "file_name", "rows", "checksum"):
+            same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
         return {r["month"] for r in new.join(old, same, "left_anti").select("month").distinct().collect()}
 
     def completed_months(self) -> list[str]:
-        return [label for _, label in self.profiles.commits()]
-
-    def _write_months(self, rows: DataFrame, path: str) -> None:
-        # Dynamic partition overwrite replaces only the folders of the months written.
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("month")
-            .parquet(path)
-        )
+        """The months stored so far, with empty text for rows without one."""
+        return sorted(r["month"] or "" for r in self._ingested_files().select("month").distinct().collect())
 
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(USAGE_SCHEMA).parquet(self.usage_path)
 
-    def _corrections(self, months: list[str]) -> DataFrame:
-        """Profiles that came from earlier rows of ``months``, as all stored months and the original table have them now."""
-        old = self.profiles.current_state().where(F.col("src").isNotNull() & _among(F.col("src.month"), months)).select("IMSI", F.col("src").alias("old"))
-        known = state_rows(self._stored()).unionByName(self.profiles.original())
-        now = merge_latest(known.join(old.select("IMSI"), "IMSI", "left_semi"))
-        changed = old.join(now, "IMSI", "left").where(~F.col("old").eqNullSafe(F.col("src")))
-        return changed.drop("old").withColumn("gone", F.coalesce("gone", F.lit(True)))
-
     def ingest_months(self, raw: DataFrame, months: list[str | None]) -> None:
         """Ingest several months in one pass per output.
 
         Each output is written once for all of them: the usage and quarantine
         partitions of exactly these months are replaced, and the profile
-        changes go in as one delta committed under every month's name. Because
+        changes go in together. Because
         the profile merge does not depend on order, this equals ingesting the
         months one at a time, at the cost of one scan instead of one per month.
         """
@@ -101,15 +96,16 @@ class SubscriberIngest:
         if not months:
             return
         rows = raw.where(_among(F.col("month"), months))
-        self._write_months(usage_ops.usage_rows_with_source(rows), self.usage_path)
+        replace_partitions(usage_ops.usage_rows_with_source(rows), self.usage_path, "month")
         report = validate_subscriber_rows(rows)
         # A row without a problem makes sure that each month's old report is replaced.
         blank = self.spark.createDataFrame([(None, None, None, m) for m in months], QUARANTINE_SCHEMA)
-        self._write_months(report.select("file_name", "IMSI", "problem", "month").unionByName(blank), self.quarantine_path)
+        replace_partitions(report.select("file_name", "IMSI", "problem", "month").unionByName(blank), self.quarantine_path, "month")
         again = sorted(set(months) & set(self.completed_months()))
-        newest = merge_latest(state_rows(self._stored().where(_among(F.col("month"), months))))
-        self.profiles.apply_rows(newest, self.profiles.next_version(), months, self._corrections(again) if again else None)
-        self._sources(rows).write.mode("append").parquet(self.files_path)
+        self.profiles.merge(profile_rows(self._stored().where(_among(F.col("month"), months))))
+        if again:
+            self.profiles.derive_again(_among(F.col("src.month"), again), self._stored())
+        replace_partitions(self._sources(rows), self.files_path, "month")
 
     def ingest_month(self, raw: DataFrame, month: str) -> None:
         self.ingest_months(raw, [month])

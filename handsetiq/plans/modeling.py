@@ -18,6 +18,7 @@ from handsetiq.operators import model as model_ops
 from handsetiq.plans import subscribers
 from handsetiq.session import ensure_checkpoint_dir
 from handsetiq.sources import tables
+from handsetiq.sources.sinks import is_written
 
 QUICK_ROUNDS = 20
 DEPTH = model_ops.HANDSET_MODEL_PARAMS["maxDepth"]
@@ -69,12 +70,6 @@ def model_folder(spark: SparkSession, base_dir: str, rounds: int, depth: int) ->
     return f"{ensure_checkpoint_dir(spark)}/handset-models/{name}"
 
 
-def is_saved(spark: SparkSession, model_dir: str) -> bool:
-    """Whether a complete model lies in the folder."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{model_dir}/metadata/_SUCCESS")
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
-
-
 def predict_handset_change(
     spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = DEPTH, model_dir: str | None = None
 ) -> DataFrame:
@@ -103,7 +98,7 @@ def score_month(spark: SparkSession, base_dir: str, model_dir: str, month: str)
 def score_next_month(spark: SparkSession, base_dir: str, month: str = "201505", model_dir: str | None = None) -> DataFrame:
     """Score a later month with the kept model; a model is fitted only if there is none yet."""
     model_dir = model_dir or model_folder(spark, base_dir, QUICK_ROUNDS, DEPTH)
-    if not is_saved(spark, model_dir):
+    if not is_written(spark, f"{model_dir}/metadata"):
         save_handset_model(spark, base_dir, model_dir)
     return score_month(spark, base_dir, model_dir, month)
 

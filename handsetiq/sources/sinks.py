@@ -1,18 +1,16 @@
 """Table writers: plain append, save with a mode, and keyed upsert of file tables.
 
 ``save_table`` creates a missing target from the frame's schema and honours
-append / overwrite / ignore / error-if-exists. Upserts on Parquet never
-overwrite the folder being read: the merged table is written to a new folder
-that replaces the old one only after the write succeeded.
+append / overwrite / ignore / error-if-exists. ``upsert_table`` keeps a table with
+one row per key up to date by rewriting the hash buckets that change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from handsetiq.operators.upsert import upsert
-
 MODES = ("append", "overwrite", "ignore", "error")
 
 
@@ -40,15 +38,35 @@ def table_exists(spark, path: str, fmt: str = "parquet") -> bool:
         return False
 
 
-def upsert_table(spark, current_path: str, updates: DataFrame, keys: list[str], new_path: str, order_by: list[Column | str] | None = None) -> str:
-    """Write ``current`` upserted with ``updates`` to ``new_path`` and return it.
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to this folder has come to its end."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done)
+
+
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Write ``df`` partitioned by ``column``, in place of the stored partitions with the same values."""
+    # The first write leaves the mark that is_written looks for; later ones keep it.
+    mode = "dynamic" if is_written(df.sparkSession, path) else "static"
+    df.write.mode("overwrite").option("partitionOverwriteMode", mode).partitionBy(column).parquet(path)
+
+
+def upsert_table(updates: DataFrame, path: str, key: str, buckets: int = 16) -> None:
+    """Insert new keys into the table at ``path``, replace the whole row of existing ones, and keep the rest.
 
-    Callers publish ``new_path`` (for example by recording it as the table's
-    current version) once this returns; the old folder stays readable meanwhile.
+    The table is partitioned into ``buckets`` by a hash of the key, always the same
+    number. Only buckets that hold an updated key are rewritten; Spark puts the new
+    ones in place once all are written. An update stopped in between can simply be
+    repeated. ``updates`` must hold each key once and must not read the table itself.
+    A missing table is created.
     """
-    if table_exists(spark, current_path):
-        merged = upsert(spark.read.parquet(current_path), updates, keys, order_by)
-    else:
-        merged = upsert(updates.limit(0), updates, keys, order_by)
-    merged.write.mode("errorifexists").parquet(new_path)
-    return new_path
+    spark = updates.sparkSession
+    placed = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    if is_written(spark, path):
+        touched = [r["bucket"] for r in placed.select("bucket").distinct().collect()]
+        if not touched:
+            return
+        kept = spark.read.schema(placed.schema).parquet(path).where(F.col("bucket").isin(touched))
+        # Null keys are equal here, as they are when grouping.
+        placed = kept.join(updates.select(F.col(key).alias("_key")), F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(placed)
+    replace_partitions(placed.repartition("bucket"), path, "bucket")

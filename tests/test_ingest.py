@@ -74,44 +74,34 @@ def test_features_from_store_equal_raw_path(spark):
     assert re.search(r"PartitionFilters: \[month#\d+ IN \(201501,201502,201503,201504\)\]", plan)
 
 
-def test_compaction_keeps_the_current_table(spark):
-    base = compare.data_dir("sf0.001")
-    raw, stored = _raw(spark, base)
-    job = SubscriberIngest(spark, new_work_dir(spark, "test-compact"))
-    job.run(raw, stored, one_pass=False)
-    before = sorted(map(tuple, job.profiles.current().collect()))
-    compacted = job.profiles.compact(new_work_dir(spark, "test-compacted"))
-    assert sorted(map(tuple, compacted.current().collect())) == before
-
-
-def test_upsert_table_writes_a_new_version(spark):
+def test_upsert_table_replaces_rows_and_only_touched_buckets(spark):
     from handsetiq.sources.sinks import upsert_table
 
-    root = new_work_dir(spark, "test-upsert-table")
-    spark.createDataFrame([("a", 1), ("b", 2)], "k string, v int").write.parquet(f"{root}/v1")
-    updates = spark.createDataFrame([("b", 9), ("c", 3), ("c", 4)], "k string, v int")
-    path = upsert_table(spark, f"{root}/v1", updates, ["k"], f"{root}/v2", order_by=["v"])
-    assert sorted(map(tuple, spark.read.parquet(path).collect())) == [("a", 1), ("b", 9), ("c", 4)]
-    assert sorted(map(tuple, spark.read.parquet(f"{root}/v1").collect())) == [("a", 1), ("b", 2)]
+    path = f"{new_work_dir(spark, 'test-upsert-table')}/t"
+    frame = lambda *rows: spark.createDataFrame(list(rows), "k string, v int")
+    upsert_table(frame(("a", 1), ("b", 2), (None, 0)), path, "k", 64)
+    files = lambda: {r[0]: r[1] for r in spark.read.parquet(path).select("k", "_metadata.file_path").collect()}
+    before = files()
+    for _ in range(2):
+        upsert_table(frame(("b", 9), ("c", 4), (None, None)), path, "k", 64)
+        assert {tuple(r) for r in spark.read.parquet(path).select("k", "v").collect()} == {("a", 1), ("b", 9), ("c", 4), (None, None)}
+    assert files()["a"] == before["a"] and files()["b"] != before["b"]
+    upsert_table(frame(), path, "k", 64)
+    assert spark.read.parquet(path).count() == 4
 
 
-def test_in_place_compaction_bounds_deltas(spark):
-    from handsetiq.operators.profile_store import ProfileStore
+def test_batches_merged_in_any_order_and_again_give_current_profiles(spark):
+    from handsetiq.operators.profile_table import ProfileTable, profile_rows
+    from handsetiq.operators.usage import latest_month_rows
 
     base = compare.data_dir("sf0.001")
     raw, stored = _raw(spark, base)
-    root = new_work_dir(spark, "test-auto-compact")
-    store = ProfileStore(spark, root, compact_every=3).initialize(stored)
-    months = ["201501", "201502", "201503", "201504", "201505", "201506", "201507", "201508"]
-    for v, m in enumerate(months, start=1):
-        store.apply(raw.where(raw.month == m), v, m)
-    assert store.compacted_versions() == [3, 6]
+    root = new_work_dir(spark, "test-merge")
+    profiles = ProfileTable(spark, root).initialize(stored)
+    for month in ["201508", "201502", "201505", "201502", "201501", "201503", "201507", "201504", "201506", "201508"]:
+        profiles.merge(profile_rows(latest_month_rows(raw.where(raw.month == month))))
     con = compare.duck(base)
-    compare.assert_same_rows(store.current(), con, oracles.oracle_sql("current_profiles"))
-    # A reopened store reads the latest base plus the deltas after it.
-    reopened = ProfileStore(spark, root, compact_every=3)
-    compare.assert_same_rows(reopened.current(), con, oracles.oracle_sql("current_profiles"))
-    assert reopened.apply(raw.where(raw.month == "201508"), 8, "201508") is False
+    compare.assert_same_rows(ProfileTable(spark, root).initialize(stored.limit(0)).current(), con, oracles.oracle_sql("current_profiles"))
 
 
 SUBSCRIBERS = "month string, imsi string, net string, sex string, age string, arpu string, brand string, model string, data string, call string, msg string, file_name string"
@@ -142,5 +132,18 @@ def test_late_malformed_and_corrected_rows(spark):
     assert job.quarantine().where("month = '201502' and problem = 'bad_call'").count() == 0
     job.reingest(frame(_row("201502", "7", "g")), "201502")
     assert models() == {"1": "a", "3": "base", "4": "d", "5": "e", "6": "f", "7": "g", "9": "idle"}
-    job.profiles.compact_in_place()
     assert "2" not in models()
+
+
+def test_file_sent_again_with_other_values_replaces_its_rows(spark):
+    frame = lambda *rows: spark.createDataFrame(list(rows), SUBSCRIBERS)
+    job, none = SubscriberIngest(spark, new_work_dir(spark, "test-sent-again")), spark.createDataFrame([], "imsi string, net int, sex int, age int, brand string, model string")
+    other = _row("201502", "2", "b", "f_2.csv")
+    first, second = [_row("201501", "1", "a", call="7"), other], [_row("201501", "1", "a", call="8"), other]
+    assert job.run(frame(*first), none) == ["201501", "201502"]
+    for rows, calls in ((second, 8), (first, 7)):
+        assert job.run(frame(*rows), none) == ["201501"] and job.run(frame(*rows[::-1]), none) == []
+        assert [r["call_duration"] for r in job.usage().where("IMSI = '1'").collect()] == [calls]
+    # A null that moves from one field to another is a change too.
+    moved = [(*other[:6], None, *other[7:]), (*other[:7], None, *other[8:])]
+    assert job.run(frame(first[0], moved[0]), none) == ["201502"] == job.run(frame(first[0], moved[1]), none)
