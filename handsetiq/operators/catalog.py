@@ -16,8 +16,13 @@ def load_catalog(rows: DataFrame) -> DataFrame:
     Equivalent to upserting the files one at a time in ascending order, and
     idempotent: loading the same files again gives the same table.
     """
+    return load_catalog_with_source(rows).select(*CATALOG_COLUMNS)
+
+
+def load_catalog_with_source(rows: DataFrame) -> DataFrame:
+    """``load_catalog`` with the file that each row came from."""
     w = F.max(F.struct(F.col("file_name"), F.col("create_time"))).alias("_w")
-    return rows.groupBy("brand", "model").agg(w).select("brand", "model", F.col("_w.create_time").alias("create_time"))
+    return rows.groupBy("brand", "model").agg(w).select("brand", "model", "_w.create_time", "_w.file_name")
 
 
 def upsert_catalog(current: DataFrame, rows: DataFrame) -> DataFrame:

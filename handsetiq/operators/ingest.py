@@ -137,6 +137,10 @@ class SubscriberIngest:
         """Load a month again (a corrected file): usage and quarantine are replaced, its profiles derived anew."""
         self.ingest_month(raw, month)
 
+    def rows_by_file(self) -> DataFrame:
+        """How many rows of the usage table came from each file."""
+        return self._stored().groupBy("file_name").count()
+
     def usage(self) -> DataFrame:
         return self._stored().select(*usage_ops.USAGE_COLUMNS)
 

@@ -25,7 +25,7 @@ def split_cdr_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def write_cdr_split(lines: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write the call table, the SMS table and the quarantine of malformed lines.
+    """Write the call table, the SMS table and the quarantine of malformed lines, each row with its file's name.
 
     Returns the line count and the row count of each output; the line count is
     gathered with ``observe`` while the quarantine is written, so the log is
@@ -37,8 +37,9 @@ def write_cdr_split(lines: DataFrame, out_dir: str) -> dict[str, int]:
     observed = lines.observe(obs, F.count(F.lit(1)).alias("lines"))
     fields = cdr_ops.with_fields(observed)
     fields.where(~F.col("_wellformed")).select("line", "file_name").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    cdr_ops.call_records(lines).write.mode("overwrite").parquet(f"{out_dir}/calls")
-    cdr_ops.sms_records(lines).write.mode("overwrite").parquet(f"{out_dir}/sms")
+    records = cdr_ops.split_records(lines, keep=["file_name"])
+    records.where("record_kind = 'call'").drop("record_kind").write.mode("overwrite").parquet(f"{out_dir}/calls")
+    records.where("record_kind = 'sms'").drop("record_kind").write.mode("overwrite").parquet(f"{out_dir}/sms")
     spark = lines.sparkSession
     return {
         "lines": int(obs.get["lines"]),
