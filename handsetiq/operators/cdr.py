@@ -123,3 +123,18 @@ def heavy_senders(records: DataFrame, kind: str = "sms", share: float = 0.01) ->
     total = recs.select(F.count(F.lit(1))).scalar()
     counts = recs.groupBy("send").agg(F.count(F.lit(1)).alias("sms"))
     return counts.where(F.col("sms") >= F.lit(share) * total).select("send", "sms", (F.col("sms") / total).alias("share"))
+
+
+def monthly_usage(lines: DataFrame) -> DataFrame:
+    """Each number's calls, talk time in seconds and SMS per month, by the day that a line records.
+
+    A line counts once, however often and in however many files it was delivered.
+    Lines without a valid date are left out; calls without valid times add no talk time.
+    """
+    wanted = split_records(lines, keep=["line"]).where(cf.parse_day(F.col("day")).isNotNull())
+    once = wanted.groupBy("line").agg(*[F.first(c).alias(c) for c in ("record_kind", "day", "send", "start_time", "end_time")])
+    is_call = F.col("record_kind") == "call"
+    seconds = F.when(is_call, cf.call_duration_seconds(F.col("start_time"), F.col("end_time")))
+    return once.groupBy(F.col("send").alias("number"), F.substring("day", 1, 6).alias("month")).agg(
+        F.count(F.when(is_call, 1)).alias("calls"), F.coalesce(F.sum(seconds), F.lit(0)).alias("call_duration_s"), F.count(F.when(~is_call, 1)).alias("msg_num")
+    )

@@ -69,6 +69,11 @@ def top_call_senders(spark: SparkSession, base_dir: str) -> DataFrame:
     return cdr_ops.top_senders(_records(spark, base_dir), "call", 20)
 
 
+def monthly_usage_from_cdr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each number's monthly calls, talk time and SMS count; log files delivered again change nothing."""
+    return cdr_ops.monthly_usage(_lines(spark, base_dir))
+
+
 def hourly_traffic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Call and SMS record counts by hour of day over the whole log."""
     return cdr_ops.hourly_profile(_records(spark, base_dir))

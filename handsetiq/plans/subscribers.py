@@ -12,6 +12,8 @@ from handsetiq.operators import features as feature_ops
 from handsetiq.operators import profiles as profile_ops
 from handsetiq.operators import usage as usage_ops
 from handsetiq.operators import usage_reports as reports
+from handsetiq.operators.drift import feature_drift
+from handsetiq.operators.retention import retention_curve
 from handsetiq.plans.landing import store_catalog
 from handsetiq.session import new_work_dir
 from handsetiq.sources import tables
@@ -206,3 +208,14 @@ def profile_upserts_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.profile_upserts_by_month(
         usage_ops.usage_history_with_codes(_raw(spark, base_dir)), tables.stored_profiles(spark, base_dir)
     )
+
+
+def handset_retention_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per brand, the share of subscribers who still use a new handset after each month."""
+    return retention_curve(usage_table(spark, base_dir))
+
+
+def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far every model feature has moved from the training month, for each later month."""
+    later = [m for m in FEATURE_MONTHS if m > TRAIN_MONTH]
+    return feature_drift(features_for_months(spark, base_dir, FEATURE_MONTHS), feature_ops.MODEL_INPUT_COLUMNS, TRAIN_MONTH, later)
