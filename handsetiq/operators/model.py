@@ -7,6 +7,7 @@ ranking margin), never the 0/1 prediction.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,16 +29,16 @@ HANDSET_MODEL_PARAMS = {"maxIter": 210, "maxDepth": 10, "stepSize": 0.23, "seed"
 LIBSVM_MODEL_PARAMS = {"maxIter": 15, "maxDepth": 5, "stepSize": 1.0}
 
 
-def with_model_inputs(features: DataFrame, label_col: str = "is_change") -> DataFrame:
-    """Feature rows with doubles for the 34 model inputs (null -> -1) and a double ``label``."""
-    filled = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in MODEL_INPUT_COLUMNS]
-    keep = [c for c in features.columns if c not in MODEL_INPUT_COLUMNS]
+def with_model_inputs(features: DataFrame, label_col: str = "is_change", inputs: Sequence[str] = MODEL_INPUT_COLUMNS) -> DataFrame:
+    """Feature rows with doubles for the model inputs (null -> -1) and a double ``label``."""
+    filled = [F.coalesce(F.col(c).cast("double"), F.lit(MISSING)).alias(c) for c in inputs]
+    keep = [c for c in features.columns if c not in inputs]
     return features.select(*keep, *filled, F.col(label_col).cast("double").alias("label"))
 
 
-def assembler() -> VectorAssembler:
-    """The 34 model inputs as one vector column."""
-    return VectorAssembler(inputCols=list(MODEL_INPUT_COLUMNS), outputCol="features", handleInvalid="error")
+def assembler(inputs: Sequence[str] = MODEL_INPUT_COLUMNS) -> VectorAssembler:
+    """The model inputs as one vector column."""
+    return VectorAssembler(inputCols=list(inputs), outputCol="features", handleInvalid="error")
 
 
 def training_matrix(features: DataFrame) -> DataFrame:
@@ -46,25 +47,24 @@ def training_matrix(features: DataFrame) -> DataFrame:
     return vec.select("month", "IMSI", "label", vector_to_array("features").alias("features"))
 
 
-def handset_pipeline(**params) -> Pipeline:
+def handset_pipeline(inputs: Sequence[str] = MODEL_INPUT_COLUMNS, **params) -> Pipeline:
     """Feature vector plus boosted trees, with the handset-change defaults unless overridden."""
     p = dict(HANDSET_MODEL_PARAMS)
     p.update(params)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", **p)
-    return Pipeline(stages=[assembler(), gbt])
+    return Pipeline(stages=[assembler(inputs), gbt])
 
 
-def fit_handset_model(train_features: DataFrame, with_count: bool = False, **params):
+def fit_handset_model(train_features: DataFrame, with_count: bool = False, label_col: str = "is_change", inputs: Sequence[str] = MODEL_INPUT_COLUMNS, **params):
     """Fit the handset-change pipeline (feature transform + boosted trees) on feature rows.
 
     The training rows are cached for the boosting passes; with ``with_count``
     their number is returned too, counted from the cache.
     """
-    inputs = with_model_inputs(train_features)
-    train = inputs.hint("rebalance").cache()
+    train = with_model_inputs(train_features, label_col, inputs).hint("rebalance").cache()
     try:
         n = train.count()
-        model = handset_pipeline(**params).fit(train)
+        model = handset_pipeline(inputs, **params).fit(train)
         return (model, n) if with_count else model
     finally:
         train.unpersist()
@@ -75,9 +75,9 @@ def class1_score(predictions: DataFrame, prob_col: str = "probability") -> DataF
     return predictions.withColumn("score", vector_to_array(F.col(prob_col))[1])
 
 
-def score_features(model: PipelineModel, features: DataFrame) -> DataFrame:
+def score_features(model: PipelineModel, features: DataFrame, label_col: str = "is_change", inputs: Sequence[str] = MODEL_INPUT_COLUMNS) -> DataFrame:
     """Apply a fitted pipeline to feature rows; adds ``label`` and ``score``."""
-    return class1_score(model.transform(with_model_inputs(features)))
+    return class1_score(model.transform(with_model_inputs(features, label_col, inputs)))
 
 
 # ---------- LIBSVM text ----------
