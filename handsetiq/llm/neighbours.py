@@ -31,6 +31,7 @@ CELL_ROWS = 2048
 LEAF_ROWS = 64
 SAMPLE_ROWS = 100_000
 QUERY_BLOCK = 50_000
+QUERIES_AT_ONCE = 1024
 
 
 def chi_square_quantile(p: float, freedom: int = PROJECTIONS) -> float:
@@ -53,32 +54,46 @@ class KdTree:
     low: np.ndarray
     high: np.ndarray
     members: list[np.ndarray]
+    #: For every split the side, the middle, and what lies below and above it: another split, or leaf n as -1 - n.
+    splits: list[tuple[int, float, int, int]]
 
     @classmethod
     def build(cls, points: np.ndarray, leaf_rows: int) -> KdTree:
         width = points.shape[1]
-        boxes, open_boxes = [], [(np.arange(len(points)), np.full(width, -np.inf), np.full(width, np.inf))]
-        while open_boxes:
-            rows, low, high = open_boxes.pop()
+        boxes, splits, waiting = [], [], [(np.arange(len(points)), np.full(width, -np.inf), np.full(width, np.inf), None)]
+        while waiting:
+            rows, low, high, parent = waiting.pop()
             held = points[rows]
             side = int(np.argmax(np.ptp(held, axis=0))) if len(rows) else 0
-            middle = np.median(held[:, side]) if len(rows) else 0.0
+            middle = float(np.median(held[:, side])) if len(rows) else 0.0
             left = held[:, side] < middle
-            if len(rows) <= leaf_rows or not left.any():
+            is_leaf = len(rows) <= leaf_rows or not left.any()
+            if parent:
+                splits[parent[0]][parent[1]] = -1 - len(boxes) if is_leaf else len(splits)
+            if is_leaf:
                 boxes.append((low, high, rows))
                 continue
             up, down = low.copy(), high.copy()
             up[side] = down[side] = middle
-            open_boxes += [(rows[left], low, down), (rows[~left], up, high)]
-        return cls(np.array([b[0] for b in boxes]), np.array([b[1] for b in boxes]), [b[2] for b in boxes])
-
-    def gaps(self, point: np.ndarray) -> np.ndarray:
-        """Squared distance from a point to every leaf."""
-        return (np.maximum(np.maximum(self.low - point, point - self.high), 0) ** 2).sum(axis=1)
-
-    def leaf(self, point: np.ndarray) -> int:
-        """The leaf that holds a point."""
-        return int(np.flatnonzero(((self.low <= point) & (point < self.high)).all(axis=1))[0])
+            waiting += [(rows[left], low, down, (len(splits), 2)), (rows[~left], up, high, (len(splits), 3))]
+            splits.append([side, middle, 0, 0])
+        return cls(np.array([b[0] for b in boxes]), np.array([b[1] for b in boxes]), [b[2] for b in boxes], splits)
+
+    def gaps(self, points: np.ndarray) -> np.ndarray:
+        """Squared distance from each point to every leaf."""
+        total = np.zeros((len(points), len(self.members)))
+        for low, high, at in zip(self.low.T, self.high.T, points.T[:, :, None]):
+            total += np.maximum(np.maximum(low - at, at - high), 0) ** 2
+        return total
+
+    def leaves(self, points: np.ndarray) -> np.ndarray:
+        """The leaf that holds each point."""
+        place = np.zeros(len(points), np.int64) if self.splits else np.full(len(points), -1)
+        side, middle, below, above = (np.array(c) for c in zip(*self.splits)) if self.splits else (np.empty(0),) * 4
+        while (inner := np.flatnonzero(place >= 0)).size:
+            at = place[inner]
+            place[inner] = np.where(points[inner, side[at]] < middle[at], below[at], above[at])
+        return -1 - place
 
 
 class StableProjection:
@@ -95,34 +110,48 @@ class StableProjection:
     def queries(self, vectors: np.ndarray) -> np.ndarray:
         return vectors * (self._longest / np.linalg.norm(vectors, axis=1, keepdims=True)) @ self._directions[:-1]
 
-    def squared_distance(self, score: float, length: float) -> float:
-        """True squared distance between a query of this length and a row with this inner product."""
-        return max(2 * self._longest * (self._longest - score / length), 0.0)
+    def squared_distance(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """True squared distance between queries of these lengths and rows with these inner products."""
+        return np.maximum(2 * self._longest * (self._longest - scores / lengths), 0.0)
 
 
 def search_cell(rows: pd.DataFrame, queries: pd.DataFrame, projection: StableProjection, wanted: int, stop: float) -> pd.DataFrame:
     """Each query's best rows of one cell, verified leaf by leaf until the stopping test holds.
 
-    ``queries.bound`` is the score that a row has to reach, -inf at first.
+    ``queries.bound`` is the score that a row has to reach, -inf at first. All
+    queries take a step together; those at one leaf are scored in one matrix product.
     """
     vectors, ids = np.stack(rows["vector"]).astype(np.float64), rows["id"].to_numpy()
-    tree, asked = KdTree.build(projection.rows(vectors), LEAF_ROWS), np.stack(queries["vector"]).astype(np.float64)
+    tree, asked, bounds = KdTree.build(projection.rows(vectors), LEAF_ROWS), np.stack(queries["vector"]).astype(np.float64), queries["bound"].to_numpy()
+    # Products of matrices are rounded differently from place to place; what they let through is scored again, row by row.
+    slack = 1e-12 * np.linalg.norm(vectors, axis=1).max()
     found = []
-    for query, bound, vector, point in zip(queries["query"], queries["bound"], asked, projection.queries(asked)):
-        length, best, scores = np.linalg.norm(vector), np.empty(0, np.int64), np.empty(0)
-        gaps = tree.gaps(point)
-        for leaf in np.argsort(gaps, kind="stable"):
-            if gaps[leaf] > stop * projection.squared_distance(bound, length):
-                break
-            members = tree.members[leaf]
-            score = (vectors[members] * vector).sum(axis=1)
-            good = score >= bound
-            best, scores = np.concatenate([best, members[good]]), np.concatenate([scores, score[good]])
-            order = np.lexsort((ids[best], -scores))[:wanted]
-            best, scores = best[order], scores[order]
-            if len(best) == wanted:
-                bound = scores[-1]
-        found.append(pd.DataFrame({"query": query, "id": ids[best], "score": scores}))
+    for at in range(0, len(asked), QUERIES_AT_ONCE):
+        part, bound = asked[at : at + QUERIES_AT_ONCE], bounds[at : at + QUERIES_AT_ONCE].copy()
+        gaps, lengths = tree.gaps(projection.queries(part)), np.linalg.norm(part, axis=1)
+        order, best = np.argsort(gaps, axis=1, kind="stable"), np.full((len(part), wanted), -np.inf)
+        active, near = np.arange(len(part)), []
+        for step in range(len(tree.members)):
+            leaf = order[active, step]
+            open_still = gaps[active, leaf] <= stop * projection.squared_distance(bound[active], lengths[active])
+            active, leaf = active[open_still], leaf[open_still]
+            for number in np.unique(leaf):
+                asking, members = active[leaf == number], tree.members[number]
+                scores = part[asking] @ vectors[members].T
+                query, row = np.nonzero(scores >= bound[asking, None] - slack * lengths[asking, None])
+                near.append((asking[query], members[row]))
+                best[asking] = np.partition(np.concatenate([best[asking], scores], axis=1), -wanted, axis=1)[:, -wanted:]
+                bound[asking] = np.maximum(bound[asking], best[asking, 0])
+        query, row = (np.concatenate(c) for c in zip(*near)) if near else (np.empty(0, np.int64),) * 2
+        # The bounds have risen since the first leaves were scored.
+        scores = np.concatenate([np.empty(0), *((part[query[i : i + 65536]] * vectors[row[i : i + 65536]]).sum(axis=1) for i in range(0, len(query), 65536))])
+        kept = scores >= bound[query] - 2 * slack * lengths[query]
+        query, row, scores = query[kept], row[kept], scores[kept]
+        order = np.lexsort((ids[row], -scores, query))
+        query, row, scores = query[order], row[order], scores[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        taken = rank < wanted
+        found.append(pd.DataFrame({"query": queries["query"].to_numpy()[at + query[taken]], "id": ids[row[taken]], "score": scores[taken]}))
     return pd.concat(found)
 
 
@@ -151,35 +180,42 @@ def nearest_by_inner_product(
 
     first = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     held = materialized(rows.select("id", "vector").withColumn("nth", first).where(F.col("nth") <= wanted).drop("nth"), "vectors")
-    sample = np.stack([r["vector"] for r in held.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).collect()])
-    cells = KdTree.build(projection.rows(sample), max(16, CELL_ROWS * len(sample) // held.count()))
+    count = held.count()
+    sampled = F.pmod(F.xxhash64("vector"), F.lit(-(-count // SAMPLE_ROWS))) == 0
+    sample = np.array([r["vector"] for r in held.where(sampled).select("vector").collect()]).reshape(-1, sizes["size"])
+    cells = KdTree.build(projection.rows(sample), max(16, CELL_ROWS * len(sample) // count))
+    # The sample bounds the number of cells; in larger tables the rows of a cell are dealt out in shares.
+    shares = -(-count // (4 * CELL_ROWS * len(cells.members)))
 
     @F.pandas_udf("int")
     def home(values: pd.Series) -> pd.Series:
-        return pd.Series([cells.leaf(p) for p in projection.rows(np.stack(values))], dtype="int32")
+        return pd.Series(cells.leaves(projection.rows(np.stack(values))), dtype="int32")
 
     @F.pandas_udf("int")
     def query_home(values: pd.Series) -> pd.Series:
-        return pd.Series([cells.leaf(p) for p in projection.queries(np.stack(values))], dtype="int32")
+        return pd.Series(cells.leaves(projection.queries(np.stack(values))), dtype="int32")
 
     @F.pandas_udf("array<int>")
     def other_cells(values: pd.Series, bounds: pd.Series) -> pd.Series:
-        asked = np.stack(values)
-        out = []
-        for point, length, bound in zip(projection.queries(asked), np.linalg.norm(asked, axis=1), bounds):
-            near = np.flatnonzero(cells.gaps(point) <= stop * projection.squared_distance(bound, length))
-            out.append(near[near != cells.leaf(point)].astype("int32"))
+        asked, out = np.stack(values), []
+        for at in range(0, len(asked), QUERIES_AT_ONCE):
+            part = slice(at, at + QUERIES_AT_ONCE)
+            points, lengths = projection.queries(asked[part]), np.linalg.norm(asked[part], axis=1)
+            near = cells.gaps(points) <= stop * projection.squared_distance(bounds.to_numpy()[part], lengths)[:, None]
+            near[np.arange(len(near)), cells.leaves(points)] = False
+            out += [np.flatnonzero(row).astype("int32") for row in near]
         return pd.Series(out)
 
     def search(queries: DataFrame) -> DataFrame:
         run = lambda rows, queries: search_cell(rows, queries, projection, wanted, stop) if len(rows) and len(queries) else pd.DataFrame({"query": [], "id": [], "score": []})
-        return placed.groupBy("cell", "block").cogroup(queries.groupBy("cell", "block")).applyInPandas(run, "query long, id long, score double")
+        queries = queries.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+        return placed.groupBy("cell", "share", "block").cogroup(queries.groupBy("cell", "share", "block")).applyInPandas(run, "query long, id long, score double")
 
     asked = materialized(rows.where("asks").groupBy("vector").agg(F.min("id").alias("query")), "query-vectors")
     # Queries meet a cell in blocks of bounded size, each with its own copy of the cell.
     blocks = -(-asked.count() // QUERY_BLOCK) or 1
     asked = asked.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(blocks)).cast("int"))
-    placed = held.withColumn("cell", home("vector")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    placed = held.withColumn("cell", home("vector")).withColumn("share", F.pmod(F.xxhash64("id"), F.lit(shares)).cast("int")).withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     near = materialized(search(asked.withColumn("cell", query_home("vector")).withColumn("bound", F.lit(float("-inf")))), "near-vectors")
     reached = near.groupBy("query").agg(F.when(F.count("id") >= wanted, F.min("score")).otherwise(F.lit(float("-inf"))).alias("bound"))
     onwards = asked.join(reached, "query", "left").withColumn("bound", F.coalesce("bound", F.lit(float("-inf"))))
