@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from handsetiq.llm.columns import column, text_or_empty
 from handsetiq.llm.word_tokens import word_tokenizer
 
-SLICE = 256
+SLICE = 1024
 PIECE = [("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())]
 
 

@@ -1,19 +1,39 @@
 """Fast encoding with a word-level BPE vocabulary.
 
 For vocabularies that drop white space and never join words across it, a text's
-ids are the ids of its words in a row. Words repeat, so each Python worker
-remembers the ids of recent words and asks the tokenizer only for new ones.
+ids are the ids of its words in a row. Words repeat: those of a batch are first
+numbered by Arrow, each is looked up once among the words that the Python worker
+remembers, and only new ones go to the tokenizer.
 """
 
 from __future__ import annotations
 
 import os
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED_WORDS = 1_000_000
+#: Longer texts are encoded in pieces of about so many characters, cut at white space.
+PIECE = 2_000_000
+#: A vocabulary that joins words, keeps white space or marks beginnings encodes this otherwise than word by word.
+PROBE = "The fox's den, far away,\nis 42 km  off. No one's there: \u00dcber den Berg"
+
+
+def _pieces(text: str) -> Iterator[str]:
+    start = 0
+    while len(text) - start > PIECE:
+        cut = max(text.rfind(" ", start, start + PIECE), text.rfind("\n", start, start + PIECE))
+        if cut <= start:
+            break
+        yield text[start:cut]
+        start = cut + 1
+    yield text[start:] if start else text
 
 
 class WordTokenizer:
@@ -23,19 +43,44 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._end = array("I", [end_id]).tobytes()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        if self.encode([PROBE]) != [array("I", [*self._tokenizer.encode(PROBE, add_special_tokens=False).ids, end_id]).tobytes()]:
+            raise ValueError(f"{path} doesn't encode texts word by word")
+
+    def _word_ids(self, words: list[str]) -> list[bytes]:
+        if len(self._known) + len(words) > REMEMBERED_WORDS // 2:
+            # Words of the older half that come up again move to the newer one.
+            self._older, self._known = self._known, {}
+        known, older = self._known, self._older
+        ids = [known.get(w) or older.get(w) for w in words]
+        new = [i for i, found in enumerate(ids) if found is None]
+        for i, found in zip(new, self._tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)):
+            # The end id is kept too, so that no entry is empty.
+            ids[i] = array("I", found.ids).tobytes() + self._end
+        known.update(zip(words, ids))
+        return ids
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        ids = self._word_ids(words.dictionary.to_pylist())
+        room, number = np.fromiter(map(len, ids), np.int64, len(ids)) // 4, words.indices.to_numpy()
+        held = (room - 1)[number]
+        ends = np.cumsum(held)
+        place = np.arange(ends[-1] if len(ends) else 0)
+        place += np.repeat((np.cumsum(room) - room)[number] - (ends - held), held)
+        found = np.frombuffer(b"".join(ids), np.uint32)[place]
+        edges = np.r_[0, ends][np.asarray(split.offsets) - split.offsets[0].as_py()]
+        return [found[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null and empty texts have only the end id."""
-        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
-        words = set().union(*split)
-        new = words.difference(self._known)
-        if len(self._known) + len(new) > REMEMBERED_WORDS:
-            self._known.clear()
-            new = words
-        new = list(new)
-        for word, found in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self._known[word] = array("I", found.ids).tobytes()
-        return [b"".join(map(self._known.__getitem__, words)) + self._end for words in split]
+        short = [text if text and len(text) <= PIECE else "" for text in texts]
+        found = self._encode(short)
+        for i, text in enumerate(texts):
+            if text and len(text) > PIECE:
+                found[i] = b"".join(ids for piece in _pieces(text) for ids in self._encode([piece]))
+        return [ids + self._end for ids in found]
 
 
 @lru_cache(maxsize=4)
