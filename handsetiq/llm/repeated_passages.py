@@ -37,6 +37,8 @@ LENGTH, ANCHOR = 50, 16
 # A string's anchor may start at this many places in it; they are checked in runs of REACH.
 PLACES, REACH = LENGTH - ANCHOR + 1, 12
 SLICE_BYTES = 4_000_000
+# Anchors are chosen in pieces of so many bytes, whatever the length of a text.
+PIECE_BYTES = 1 << 19
 # Anchors with more fragments than BUSY are busy, as far as every SAMPLE-th text shows. This decides who compares strings, not the result.
 BUSY, SAMPLE = 4096, 32
 # Eight-byte words at these places cover a string.
@@ -55,8 +57,17 @@ def _slide(values: np.ndarray, width: int) -> np.ndarray:
 
 def fragments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Runs of strings with one anchor, in texts that lie end to end: text number, first start, strings, anchor's place after that start, anchor hash."""
-    if len(data) < LENGTH:
-        return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),)
+    found = [(np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),)]
+    for at in range(0, len(data) - LENGTH + 1, PIECE_BYTES):
+        # Pieces overlap, so that every string lies whole in the piece that it starts in.
+        stop = min(at + PIECE_BYTES + LENGTH - 1, len(data))
+        low, high = np.searchsorted(ends, [at, stop - 1], side="right")
+        text, first, *rest = _fragments(data[at:stop], np.minimum(ends[low : high + 1], stop) - at)
+        found.append((text + low, first + at, *rest))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _fragments(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     hashes, width = (data.astype(np.uint64) + np.uint64(1)) * ODD, 1
     while width < ANCHOR:  # twice as many bytes a step
         hashes = hashes[:-width] * np.uint64(pow(BASE, width, 1 << 64)) + hashes[width:]
@@ -321,6 +332,16 @@ def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
     return _per_text(dealt_fragments(rows, texts, parts).groupBy("part").applyInPandas(merge, "doc bigint, row bigint, found binary"), "spans")
 
 
+def merged_spans(spans: np.ndarray) -> list[tuple[int, int]]:
+    """Overlapping and touching spans as one, in order."""
+    if not len(spans):
+        return []
+    spans = spans[np.argsort(spans[:, 0], kind="stable")]
+    reach = np.maximum.accumulate(spans[:, 1])
+    begins = np.flatnonzero(np.r_[True, spans[1:, 0] > reach[:-1]])
+    return list(zip(spans[begins, 0].tolist(), reach[np.r_[begins[1:], len(spans)] - 1].tolist()))
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text", parts: int | None = None) -> DataFrame:
     """One row per document: the key, ``n_bytes``, ``n_removed``, ``n_spans`` and the ``kept`` bytes.
 
@@ -350,13 +371,10 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
         for batch in batches:
             out = []
             for key, data, found, copy in zip(*(batch[c].to_pylist() for c in ("key", "bytes", "spans", "copy"))):
-                spans = np.frombuffer(b"".join(found or []), np.int64).reshape(-1, 2) if not copy else np.array([[0, len(data)]])
-                covered = np.zeros(len(data) + 1, np.int32)
-                np.add.at(covered, spans[:, 0], 1)
-                np.add.at(covered, spans[:, 1], -1)
-                gone = np.cumsum(covered[:-1]) > 0
-                begun = int((gone & ~np.r_[False, gone[:-1]]).sum())
-                out.append((key, len(data), int(gone.sum()), begun, np.frombuffer(data, np.uint8)[~gone].tobytes()))
+                spans = merged_spans(np.frombuffer(b"".join(found or []), np.int64).reshape(-1, 2)) if not copy else [(0, len(data))]
+                edges = [0, *(edge for span in spans for edge in span), len(data)]
+                kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
+                out.append((key, len(data), len(data) - len(kept), len(spans), kept))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["key", "n_bytes", "n_removed", "n_spans", "kept"])
 
