@@ -77,8 +77,11 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", salts: int = 16) -> DataFrame:
     """The input rows with one row left of each text, chosen as ``exact_duplicates`` does; all columns stay."""
-    kept = exact_duplicates(docs, key, text, salts).where("kept").select(F.col(key).alias("kept_key"), "text_sha256").distinct()
-    rows = docs.select(whole_row(docs).alias("row"), column(key).alias("key"), F.sha2(without_white_space(text_or_empty(text)), 256).alias("digest"), F.char_length(text_or_empty(text)).alias("points"))
-    same = rows["key"].eqNullSafe(kept["kept_key"]) & (rows["digest"] == kept["text_sha256"])
+    # A key inside a struct may be null and still equal another, and one pair of columns serves both the join and the grouping.
+    kept = exact_duplicates(docs, key, text, salts).where("kept").select(F.struct(F.col(key).alias("key")).alias("place"), F.col("text_sha256").alias("digest")).distinct()
+    rows = docs.select(
+        whole_row(docs).alias("row"), F.struct(column(key).alias("key")).alias("place"),
+        F.sha2(without_white_space(text_or_empty(text)), 256).alias("digest"), F.char_length(text_or_empty(text)).alias("points"),
+    )
     # One key may hold the same text twice, spaced differently: the longest stays.
-    return rows.join(kept, same, "left_semi").groupBy("key", "digest").agg(F.max_by("row", "points").alias("row")).select("row.*")
+    return rows.join(kept, ["place", "digest"], "left_semi").groupBy("place", "digest").agg(F.max_by("row", "points").alias("row")).select("row.*")

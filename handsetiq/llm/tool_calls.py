@@ -36,6 +36,8 @@ CHOICES = ("allOf", "anyOf", "oneOf")
 NAMED = ("properties", "patternProperties", "$defs", "definitions")
 OTHERS = {"type", "enum", "const", "pattern", "required", "additionalProperties", "items", "uniqueItems", "not", "$ref"}
 NOTES = {"title", "description", "default", "examples", "deprecated", "readOnly", "writeOnly", "$schema", "$comment"}
+#: Deeper nesting counts as malformed.
+DEEPEST = 100
 
 
 def has_type(value: object, kind: str) -> bool:
@@ -155,6 +157,32 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def parsed_object(text: str | None) -> dict | None:
+    """The JSON object in a text, if it is one that can be written as JSON again.
+
+    Half a surrogate pair, as in text that was cut off, numbers beyond the range of
+    doubles, NaN, and more than ``DEEPEST`` levels of nesting make it malformed.
+    """
+
+    def finite(number: str) -> float:
+        if abs(value := float(number)) == float("inf") or value != value:
+            raise ValueError(number)
+        return value
+
+    try:
+        found = json.loads(text or "", parse_float=finite, parse_constant=finite)
+        level, depth = [found], 0
+        while level:
+            depth += 1
+            level = [part for value in level if isinstance(value, (dict, list)) for part in (value.values() if isinstance(value, dict) else value)]
+            if depth > DEEPEST:
+                return None
+        canonical(found).encode()
+    except (ValueError, RecursionError):
+        return None
+    return found if isinstance(found, dict) else None
+
+
 def link_tool_calls(turns: DataFrame, tools: dict[str, dict]) -> DataFrame:
     """One row per turn of ``conv_id, turn, role, text``: ids, order, ``status`` and the canonical ``message``.
 
@@ -176,7 +204,12 @@ def link_tool_calls(turns: DataFrame, tools: dict[str, dict]) -> DataFrame:
         except ValueError as wrong:
             raise ValueError(f"schema of tool {name}: {wrong}") from None
     tool_turn = F.coalesce(F.col("role").isin("call", "result"), F.lit(False))
-    call_id = F.when(tool_turn, F.get_json_object("text", "$.id"))
+
+    @F.pandas_udf("boolean")
+    def well_formed(text: pd.Series) -> pd.Series:
+        return text.map(lambda t: parsed_object(t) is not None).astype(bool)
+
+    call_id = F.when(well_formed(F.when(tool_turn, F.col("text"))), F.get_json_object("text", "$.id"))
     rows = turns.select("conv_id", "turn", "role", "text", call_id.alias("call_id"))
     tied = rows.where("call_id is not null").groupBy("conv_id", "call_id").agg(
         F.min(F.when(F.col("role") == "call", F.col("turn"))).alias("called"), F.count(F.when(F.col("role") == "result", 1)).alias("results")
@@ -189,11 +222,8 @@ def link_tool_calls(turns: DataFrame, tools: dict[str, dict]) -> DataFrame:
         for r, t in zip(role, text):
             errors, message = [], {"role": r, "content": t}
             if r in ("call", "result"):
-                try:
-                    parsed = json.loads(t or "")
-                except ValueError:
-                    parsed = None
-                if not isinstance(parsed, dict):
+                parsed = parsed_object(t)
+                if parsed is None:
                     errors = ["not a JSON object"]
                 else:
                     message = {"role": r} | {k: v for k, v in parsed.items() if k != "role"}
