@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from handsetiq.llm.columns import column
 from handsetiq.llm.exact_dedup import drop_exact_duplicates
 from handsetiq.llm.mixing import mix_sources
 from handsetiq.llm.queries import TOXIC_FROM, packed_pieces, table
@@ -35,7 +36,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents repeated or left out so that small sources gain weight, in random order."""
-    return mix_sources(docs).select(docs.columns)
+    number = "copy"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    return mix_sources(docs, copy_column=number).select([column(c) for c in docs.columns])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
