@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from handsetiq.llm.columns import column, text_or_empty
 from handsetiq.llm.word_tokens import word_tokenizer
 
-SLICE = 1024
+SLICE = 512
 PIECE = [("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())]
 
 
@@ -118,6 +118,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
                     yield as_batch(done)
         if done := list(packer.finish()):
             yield as_batch(done)
+        # The worker lives on for other tasks, which need the room.
+        pa.default_memory_pool().release_unused()
 
     out = rows.mapInArrow(pack, "key bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary")
     return out.withColumnRenamed("key", key)

@@ -32,7 +32,7 @@ ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 KEY = np.dtype([("key", "<i8"), ("null", "u1")])
 FOOTER = 9
 BATCH_BYTES = 16_000_000
-SLICE = 1024
+SLICE = 512
 
 
 def _skippable(magic: int, payload: bytes) -> bytes:
