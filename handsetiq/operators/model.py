@@ -18,6 +18,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from handsetiq.functions.codes import strip_space
 from handsetiq.operators.features import MODEL_INPUT_COLUMNS
 from handsetiq.session import ensure_checkpoint_dir
 
@@ -84,7 +85,7 @@ def score_features(model: PipelineModel, features: DataFrame, label_col: str = "
 
 def parse_libsvm(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """``label``, ``indices`` and ``values`` of LIBSVM text lines (surrounding space ignored)."""
-    tokens = F.split(F.trim(F.col(line_col)), " ")
+    tokens = F.split(strip_space(F.col(line_col)), " ")
     pairs = F.filter(F.slice(tokens, 2, 1 << 30), lambda t: t != "")
     return lines.select(
         "*",
