@@ -13,6 +13,9 @@ the transforms of two shards of the rest and merges them by refining how they
 interleave, two leading bytes a step. After ``LENGTH`` bytes the intervals
 that the steps did not part are exactly the repeated strings.
 
+Where a task reads one fragment in several texts, it sends on that of the smallest
+document only: the others are repeated for certain.
+
 A passage in very many texts gives its anchors more fragments than one task can
 take, all different where the surroundings differ. The strings of such busy
 anchors are dealt out one by one instead, and of equal ones that a task reads
@@ -27,6 +30,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +48,7 @@ BUSY, SAMPLE = 4096, 32
 # Eight-byte words at these places cover a string.
 WORDS = (*range(0, LENGTH - 8, 8), LENGTH - 8)
 NO_DOCUMENT = np.iinfo(np.int64).max
+COMPRESSOR, DECOMPRESSOR = zstandard.ZstdCompressor(level=3), zstandard.ZstdDecompressor()
 ODD, BASE = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 
 
@@ -180,6 +185,16 @@ def held_before(data: np.ndarray, starts: np.ndarray, documents: np.ndarray) ->
     return hashes, found
 
 
+def later_fragments(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, documents: np.ndarray) -> np.ndarray:
+    """Which fragments equal one of a smaller document there."""
+    whole, least = data.tobytes(), {}
+    found = [whole[a:b] for a, b in zip(starts.tolist(), (starts + sizes).tolist())]
+    for fragment, document in zip(found, documents.tolist()):
+        if document < least.get(fragment, NO_DOCUMENT + 1):
+            least[fragment] = document
+    return documents > np.fromiter((least[f] for f in found), np.int64, len(found))
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pd.DataFrame, np.ndarray, np.ndarray]]:
     """Rows in slices of bounded text size, with their bytes end to end and where each text ends."""
     for batch in batches:
@@ -197,11 +212,19 @@ def _by_text(doc: np.ndarray, row: np.ndarray, values: np.ndarray) -> pd.DataFra
     return pd.DataFrame({"doc": doc[at], "row": row[at], "found": [v.tobytes() for v in np.split(values, at[1:])] if len(at) else []})
 
 
+def _packed(values: bytes) -> bytes:
+    return COMPRESSOR.compress(values)
+
+
+def _unpacked(values: pd.Series) -> bytes:
+    return b"".join(DECOMPRESSOR.decompress(v) for v in values if v)
+
+
 def _wire(parts: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
-    """One line per destination task, each column as the bytes of its values."""
+    """One line per destination task, each column as the compressed bytes of its values."""
     order = np.argsort(parts, kind="stable")
     at = np.flatnonzero(np.r_[True, np.diff(parts[order]) != 0]) if len(parts) else np.empty(0, np.int64)
-    cut = lambda v: [x.tobytes() for x in np.split(v[order], at[1:])] if len(at) else []
+    cut = lambda v: [_packed(x.tobytes()) for x in np.split(v[order], at[1:])] if len(at) else []
     return pd.DataFrame({"part": parts[order][at]} | {c: cut(v) for c, v in columns.items()})
 
 
@@ -211,7 +234,7 @@ def _short(anchor: np.ndarray) -> np.ndarray:
 
 
 def _read(values: pd.Series, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(values), kind)
+    return np.frombuffer(_unpacked(values), kind)
 
 
 def _per_text(found: DataFrame, name: str) -> DataFrame:
@@ -279,14 +302,16 @@ def dealt_fragments(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
                 each = np.where(crowded, strings, 1)
                 which, step = np.repeat(np.arange(len(text)), each), _ranges(np.zeros(len(text), np.int64), each)
                 text, first, strings, place, anchor, crowded = text[which], first[which] + step, np.where(crowded, 1, strings)[which], place[which] - step, anchor[which], crowded[which]
-                held = np.zeros(len(text), bool)
+            held = np.zeros(len(text), bool)
+            if crowded.any():
                 anchor[crowded], held[crowded] = held_before(data, first[crowded], docs[text[crowded]])
-                at = np.flatnonzero(np.diff(first[held], prepend=-2) != 1)
-                if len(at):
-                    owner, start = text[held][at], first[held][at]
-                    end = first[held][np.r_[at[1:], held.sum()] - 1] + LENGTH
-                    spans = np.stack([docs[owner], numbers[owner], start - begin[owner], end - begin[owner]], axis=1)
-                    yield pa.RecordBatch.from_pandas(_wire(numbers[owner] % parts, {"settled": spans}).assign(**dict.fromkeys(sent[:-1], b"")), schema=schema, preserve_index=False)
+            held[~crowded] = later_fragments(data, first[~crowded], strings[~crowded] + LENGTH - 1, docs[text[~crowded]])
+            if held.any():
+                owner, start, end = text[held], first[held], first[held] + strings[held] + LENGTH - 1
+                at = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (start[1:] > end[:-1])])
+                owner, start, end = owner[at], start[at], end[np.r_[at[1:], len(end)] - 1]
+                spans = np.stack([docs[owner], numbers[owner], start - begin[owner], end - begin[owner]], axis=1)
+                yield pa.RecordBatch.from_pandas(_wire(numbers[owner] % parts, {"settled": spans}).assign(**dict.fromkeys(sent[:-1], b"")), schema=schema, preserve_index=False)
                 text, first, strings, place, anchor = text[~held], first[~held], strings[~held], place[~held], anchor[~held]
             part = (anchor % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
@@ -295,7 +320,7 @@ def dealt_fragments(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
             wire = _wire(part, {"docs": docs[text], "rows": numbers[text], "starts": first - begin[text], "sizes": sizes.astype(np.uint8), "places": place.astype(np.uint8)})
             held, edges = data[_ranges(first, sizes)], np.cumsum(np.r_[0, sizes])
             at = np.searchsorted(part, wire["part"].to_numpy()) if len(wire) else np.empty(0, np.int64)
-            wire["held"] = [held[edges[a] : edges[b]].tobytes() for a, b in zip(at, np.r_[at[1:], len(part)])]
+            wire["held"] = [_packed(held[edges[a] : edges[b]].tobytes()) for a, b in zip(at, np.r_[at[1:], len(part)])]
             yield pa.RecordBatch.from_pandas(wire.assign(settled=b""), schema=schema, preserve_index=False)
 
     dealt = texts.mapInArrow(anchors, "part bigint, docs binary, rows binary, anchors binary")
@@ -308,7 +333,7 @@ def repeated_spans(rows: DataFrame, texts: DataFrame, parts: int) -> DataFrame:
 
     def merge(group: pd.DataFrame) -> pd.DataFrame:
         doc, row, start, size = _read(group["docs"], np.int64), _read(group["rows"], np.int64), _read(group["starts"], np.int64), _read(group["sizes"], np.uint8).astype(np.int64)
-        held, edges = b"".join(group["held"]), np.cumsum(np.r_[0, size])
+        held, edges = _unpacked(group["held"]), np.cumsum(np.r_[0, size])
         # Equal fragments enter the transforms once, for the smallest document.
         number: dict[bytes, int] = {}
         which = np.array([number.setdefault(held[a:b], len(number)) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())], np.int64)
