@@ -1,33 +1,30 @@
-"""Training matrices, boosted-tree models, scoring and a pairwise ranking booster.
+"""Training matrices, the handset-change model and its scores, and LIBSVM text.
 
 Models are Spark ML pipelines: the same fitted feature transform scores the
-training and the test rows. Scores are the continuous class-1 probability (or
-ranking margin), never the 0/1 prediction.
+training and the test rows. Scores are the continuous class-1 probability, never
+the 0/1 prediction.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handsetiq.functions.codes import strip_space
 from handsetiq.operators.features import MODEL_INPUT_COLUMNS
-from handsetiq.session import ensure_checkpoint_dir
 
 MISSING = -1.0
 
 # Defaults of the handset-change model: 210 rounds of depth-10 trees, step 0.23, seed 10000.
 HANDSET_MODEL_PARAMS = {"maxIter": 210, "maxDepth": 10, "stepSize": 0.23, "seed": 10000}
-# Defaults of the LIBSVM classifier: 15 rounds of depth-5 trees, step 1.0.
-LIBSVM_MODEL_PARAMS = {"maxIter": 15, "maxDepth": 5, "stepSize": 1.0}
+# Defaults of the LIBSVM classifier, for the booster with penalised leaves.
+LIBSVM_MODEL_PARAMS = {"rounds": 15, "depth": 5, "step": 1.0, "penalty": 2.5}
 
 
 def with_model_inputs(features: DataFrame, label_col: str = "is_change", inputs: Sequence[str] = MODEL_INPUT_COLUMNS) -> DataFrame:
@@ -102,76 +99,3 @@ def libsvm_vectors(parsed: DataFrame, num_features: int) -> DataFrame:
         lambda i: F.when(F.array_contains("indices", i), F.element_at("values", F.array_position("indices", i).cast("int"))).otherwise(F.lit(0.0)),
     )
     return parsed.withColumn("features", array_to_vector(dense))
-
-
-def fit_classifier(train: DataFrame, with_count: bool = False, **params):
-    """Fit boosted trees on (label, features) rows, the LIBSVM defaults unless overridden."""
-    p = dict(LIBSVM_MODEL_PARAMS)
-    p.update(params)
-    train = train.hint("rebalance").cache()
-    try:
-        n = train.count()
-        model = Pipeline(stages=[GBTClassifier(featuresCol="features", labelCol="label", **p)]).fit(train)
-        return (model, n) if with_count else model
-    finally:
-        train.unpersist()
-
-
-# ---------- pairwise ranking booster ----------
-
-@dataclass
-class PairwiseRanker:
-    """Boosted regression trees minimising a pairwise ranking loss.
-
-    Loss over all (positive i, negative j) pairs of one group:
-    sum (1 - (s_i - s_j))^2 / (P * N). Its gradients need only per-class counts
-    and score sums, so each round costs one aggregation and one tree fit,
-    with no pair ever materialised:
-      positive i: g = -2 (N (1 - s_i) + S_neg) / (P N),  h = 2 / P
-      negative j: g =  2 (P (1 + s_j) - S_pos) / (P N),  h = 2 / N
-    Each round fits a weighted regression tree to the Newton step -g / h.
-    """
-
-    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
-    step: float = 0.23
-
-    def score(self, df: DataFrame, features_col: str = "features") -> DataFrame:
-        out = df.withColumn("score", F.lit(0.0))
-        for i, t in enumerate(self.trees):
-            t = t.copy().setPredictionCol(f"_t{i}").setFeaturesCol(features_col)
-            out = t.transform(out)
-            out = out.withColumn("score", F.col("score") + F.lit(self.step) * F.col(f"_t{i}")).drop(f"_t{i}")
-        return out
-
-
-def fit_pairwise_ranker(
-    train: DataFrame, rounds: int = 210, max_depth: int = 10, step: float = 0.23, seed: int = 10000,
-    checkpoint_every: int = 5, with_count: bool = False,
-):
-    """Fit :class:`PairwiseRanker` on rows with ``features`` and a 0/1 ``label``."""
-    ensure_checkpoint_dir(train.sparkSession)
-    model = PairwiseRanker(step=step)
-    state = train.select("features", "label", F.lit(0.0).alias("s")).hint("rebalance").checkpoint()
-    n = state.count()
-    for r in range(rounds):
-        agg = state.select(
-            F.count(F.when(F.col("label") == 1, 1)).alias("P"),
-            F.count(F.when(F.col("label") == 0, 1)).alias("N"),
-            F.coalesce(F.sum(F.when(F.col("label") == 1, F.col("s"))), F.lit(0.0)).alias("Sp"),
-            F.coalesce(F.sum(F.when(F.col("label") == 0, F.col("s"))), F.lit(0.0)).alias("Sn"),
-        ).first()
-        P, N, Sp, Sn = agg["P"], agg["N"], agg["Sp"], agg["Sn"]
-        if P == 0 or N == 0:
-            break
-        pn = float(P) * float(N)
-        g = F.when(F.col("label") == 1, -2.0 * (N * (1.0 - F.col("s")) + Sn) / pn).otherwise(2.0 * (P * (1.0 + F.col("s")) - Sp) / pn)
-        h = F.when(F.col("label") == 1, F.lit(2.0 / P)).otherwise(F.lit(2.0 / N))
-        step_df = state.withColumn("_h", h).withColumn("_target", -g / F.col("_h"))
-        tree = DecisionTreeRegressor(
-            featuresCol="features", labelCol="_target", weightCol="_h", maxDepth=max_depth, seed=seed + r, predictionCol="_p"
-        ).fit(step_df)
-        model.trees.append(tree)
-        state = tree.transform(state).select("features", "label", (F.col("s") + step * F.col("_p")).alias("s"))
-        if (r + 1) % checkpoint_every == 0:
-            state = state.checkpoint()
-    return (model, n) if with_count else model

@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handsetiq.operators import forecast, metrics
+from handsetiq.operators import boosting, forecast, metrics
 from handsetiq.operators import model as model_ops
 from handsetiq.operators import usage as usage_ops
 from handsetiq.plans import subscribers
@@ -129,12 +129,13 @@ def forecast_handset_change(spark: SparkSession, base_dir: str, month: str = sub
 
 
 def train_pairwise_ranker(spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = DEPTH) -> DataFrame:
-    """Pairwise-loss boosted trees on the training month; holdout AUC on the test month."""
+    """Trees boosted with a logistic loss over pairs on the training month; holdout AUC on the test month."""
     asm = model_ops.assembler()
     train_rows, test_rows = train_test_features(spark, base_dir, subscribers.TRAIN_MONTH, subscribers.TEST_MONTH)
     train = asm.transform(model_ops.with_model_inputs(train_rows))
     test = asm.transform(model_ops.with_model_inputs(test_rows))
-    ranker, train_rows = model_ops.fit_pairwise_ranker(train, rounds=rounds, max_depth=depth, with_count=True)
+    step, seed = model_ops.HANDSET_MODEL_PARAMS["stepSize"], model_ops.HANDSET_MODEL_PARAMS["seed"]
+    ranker, train_rows = boosting.fit_boosted_trees(train, boosting.pairwise_logistic_loss, rounds, depth, step, seed=seed)
     scored = ranker.score(test.select("features", "label")).select("label", "score")
     return _holdout_report(train_rows, scored)
 
@@ -151,6 +152,6 @@ def classify_libsvm(spark: SparkSession, base_dir: str, train_file: str = "hands
     vecs = model_ops.libsvm_vectors(parsed, LIBSVM_WIDTH)
     train = vecs.where(F.col("file_name") == train_file).select("label", "features")
     test = vecs.where(F.col("file_name") == test_file).select("label", "features")
-    model, train_rows = model_ops.fit_classifier(train, with_count=True)
-    scored = model_ops.class1_score(model.transform(test)).select("label", "score")
+    model, train_rows = boosting.fit_boosted_trees(train, boosting.logistic_loss, **model_ops.LIBSVM_MODEL_PARAMS)
+    scored = model.score(test).select("label", "score")
     return _holdout_report(train_rows, scored)
