@@ -17,7 +17,7 @@ from handsetiq.operators import boosting, forecast, metrics
 from handsetiq.operators import model as model_ops
 from handsetiq.operators import usage as usage_ops
 from handsetiq.plans import subscribers
-from handsetiq.session import ensure_checkpoint_dir, new_work_dir
+from handsetiq.session import Scratch, ensure_checkpoint_dir, new_work_dir
 from handsetiq.sources import tables
 from handsetiq.sources.sinks import is_written
 
@@ -104,9 +104,16 @@ def score_next_month(spark: SparkSession, base_dir: str, month: str = "201505",
     return score_month(spark, base_dir, model_dir, month)
 
 
-def fit_forecast(spark: SparkSession, base_dir: str, model_dir: str, month: str = subscribers.TRAIN_MONTH, rounds: int = QUICK_ROUNDS, depth: int = DEPTH) -> None:
-    """Fit a forecast of the handset changes that follow ``month``, and keep it in ``model_dir``."""
-    history = usage_ops.usage_history_with_codes(tables.subscriber_months(spark, base_dir))
+def fit_forecast(
+    spark: SparkSession, base_dir: str, model_dir: str, month: str = subscribers.TRAIN_MONTH, rounds: int = QUICK_ROUNDS, depth: int = DEPTH,
+    history: DataFrame | None = None,
+) -> None:
+    """Fit a forecast of the handset changes that follow ``month``, and keep it in ``model_dir``.
+
+    ``history`` is the usage history with the profile codes, if it is at hand.
+    """
+    if history is None:
+        history = usage_ops.usage_history_with_codes(tables.subscriber_months(spark, base_dir))
     known = forecast.known_by(history, subscribers.catalog_table(spark, base_dir), month)
     train = known.join(forecast.next_change(history, month), "IMSI")
     model = model_ops.fit_handset_model(train, label_col="changed_next", inputs=forecast.FORECAST_COLUMNS, maxIter=rounds, maxDepth=depth)
@@ -118,14 +125,18 @@ def forecast_handset_change(spark: SparkSession, base_dir: str, month: str = sub
 
     Scores rest on that and earlier months alone. They come from the model in
     ``model_dir``; one is fitted on the training month only if none is kept there yet.
+    The usage history is derived once and written, as fitting and scoring read it several times.
     """
     model_dir = model_dir or f"{new_work_dir(spark, 'forecast')}/model"
+    steps, result = Scratch(spark, "forecast-history"), Scratch(spark, "forecast-scores")
+    history = steps.write(usage_ops.usage_history_with_codes(tables.subscriber_months(spark, base_dir)))
     if not is_written(spark, f"{model_dir}/metadata"):
-        fit_forecast(spark, base_dir, model_dir)
-    history = usage_ops.usage_history_with_codes(tables.subscriber_months(spark, base_dir))
+        fit_forecast(spark, base_dir, model_dir, history=history)
     known = forecast.known_by(history, subscribers.catalog_table(spark, base_dir), month).withColumn("unknown", F.lit(0))
     scored = model_ops.score_features(PipelineModel.load(model_dir), known, "unknown", forecast.FORECAST_COLUMNS).select("IMSI", "score")
-    return scored.join(forecast.next_change(history, month), "IMSI", "left")
+    found = result.write(scored.join(forecast.next_change(history, month), "IMSI", "left"))
+    steps.drop()
+    return found
 
 
 def train_pairwise_ranker(spark: SparkSession, base_dir: str, rounds: int = QUICK_ROUNDS, depth: int = DEPTH) -> DataFrame:

@@ -34,3 +34,13 @@ def test_kept_model_ranks_changes_of_the_next_month(spark, tmp_path):
     assert auc["positives"] > 100 and auc["auc"] > 0.6
     again = modeling.forecast_handset_change(spark, base, model_dir=model)
     assert again.exceptAll(first).isEmpty()
+
+
+def test_history_is_derived_once_for_fitting_and_scoring(spark, monkeypatch):
+    derive, fit, calls = usage_history_with_codes, modeling.fit_forecast, []
+    monkeypatch.setattr(modeling.usage_ops, "usage_history_with_codes", lambda raw: calls.append(raw) or derive(raw))
+    monkeypatch.setattr(modeling, "fit_forecast", lambda *args, **more: fit(*args, **more, rounds=1, depth=2))
+    base = compare.data_dir("sf0.001")
+    scored = modeling.forecast_handset_change(spark, base)
+    assert scored.count() == tables.subscriber_months(spark, base).where("month = '201504'").select("imsi").distinct().count()
+    assert len(calls) == 1
