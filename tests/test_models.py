@@ -53,3 +53,14 @@ def test_parse_libsvm_odd_lines(spark):
     df = spark.createDataFrame([("1",), ("0 3:1 7:0.5 ",), (" 1 2:2",)], "line string")
     got = [(r.label, r.indices, r.values) for r in model_ops.parse_libsvm(df).collect()]
     assert got == [(1.0, [], []), (0.0, [3, 7], [1.0, 0.5]), (1.0, [2], [2.0])]
+
+
+def test_features_are_built_once_when_a_first_model_is_fitted(spark, tmp_path, monkeypatch):
+    build, calls = subscribers.profile_ops.current_profiles, []
+    monkeypatch.setattr(subscribers.profile_ops, "current_profiles", lambda *args: calls.append(args) or build(*args))
+    monkeypatch.setattr(modeling, "QUICK_ROUNDS", 1)
+    monkeypatch.setattr(modeling, "DEPTH", 2)
+    base, model = compare.data_dir("sf0.001"), str(tmp_path / "model")
+    rows = lambda: sorted(map(tuple, modeling.score_next_month(spark, base, model_dir=model).collect()))
+    first = rows()
+    assert len(calls) == 1 and first == rows()
