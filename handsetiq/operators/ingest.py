@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from handsetiq.operators import usage as usage_ops
 from handsetiq.operators.profile_table import ProfileTable, profile_rows
 from handsetiq.operators.usage_reports import validate_subscriber_rows
+from handsetiq.session import Scratch
 from handsetiq.sources.sinks import is_written, replace_partitions
 from handsetiq.sources.tables import SUBSCRIBER_COLUMNS
 
@@ -69,9 +70,9 @@ class SubscriberIngest:
             return self.spark.createDataFrame([], FILES_SCHEMA)
         return self.spark.read.schema(FILES_SCHEMA).parquet(self.files_path)
 
-    def months_with_news(self, raw: DataFrame) -> set[str | None]:
-        """Months for which ``raw`` holds a file that was not ingested yet, or holds other rows now."""
-        new, old, same = self._sources(raw).alias("new"), self._ingested_files().alias("old"), F.lit(True)
+    def months_with_news(self, sources: DataFrame) -> set[str | None]:
+        """Months for which ``sources`` has a file that was not ingested yet, or that holds other rows now."""
+        new, old, same = sources.alias("new"), self._ingested_files().alias("old"), F.lit(True)
         for c in ("month", "file_name", "rows", "checksum"):
             same = same & F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}"))
         return {r["month"] for r in new.join(old, same, "left_anti").select("month").distinct().collect()}
@@ -83,7 +84,7 @@ class SubscriberIngest:
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(USAGE_SCHEMA).parquet(self.usage_path)
 
-    def ingest_months(self, raw: DataFrame, months: list[str | None]) -> None:
+    def ingest_months(self, raw: DataFrame, months: list[str | None], sources: DataFrame | None = None) -> None:
         """Ingest several months in one pass per output.
 
         Each output is written once for all of them: the usage and quarantine
@@ -91,6 +92,7 @@ class SubscriberIngest:
         changes go in together. Because
         the profile merge does not depend on order, this equals ingesting the
         months one at a time, at the cost of one scan instead of one per month.
+        ``sources`` says what each file of ``raw`` brought, if that is known already.
         """
         months = sorted({m or "" for m in months})
         if not months:
@@ -105,7 +107,8 @@ class SubscriberIngest:
         self.profiles.merge(profile_rows(self._stored().where(_among(F.col("month"), months))))
         if again:
             self.profiles.derive_again(_among(F.col("src.month"), again), self._stored())
-        replace_partitions(self._sources(rows), self.files_path, "month")
+        brought = self._sources(rows) if sources is None else sources.where(_among(F.col("month"), months))
+        replace_partitions(brought, self.files_path, "month")
 
     def ingest_month(self, raw: DataFrame, month: str) -> None:
         self.ingest_months(raw, [month])
@@ -120,17 +123,23 @@ class SubscriberIngest:
         With ``one_pass`` (a backfill) the pending months share one scan per
         output; otherwise they are ingested one at a time in order. Both give
         the same tables. Returns the months ingested by this call.
+
+        ``raw`` is read twice, whatever the number of months: to see what its files
+        bring, and to set the rows of the pending months aside, each month on its own.
         """
         self.profiles.initialize(stored)
-        if months is None:
-            months = [r["month"] for r in raw.select("month").distinct().collect()]
-        news = {m or "" for m in self.months_with_news(raw)}
-        pending = [m for m in sorted({m or "" for m in months}) if m in news and (stop_after is None or m <= stop_after)]
-        if one_pass:
-            self.ingest_months(raw, pending)
-        else:
-            for m in pending:
-                self.ingest_month(raw, m)
+        steps = Scratch(self.spark, "pending-months")
+        sources = steps.write(self._sources(raw))
+        news = {m or "" for m in self.months_with_news(sources)}
+        wanted = news if months is None else news & {m or "" for m in months}
+        pending = sorted(m for m in wanted if stop_after is None or m <= stop_after)
+        if pending:
+            # Partitions don't tell empty text from null, so the month itself stays a column.
+            rows = raw.where(_among(F.col("month"), pending)).withColumn("pending_month", F.concat(F.lit("m"), F.coalesce("month", F.lit(""))))
+            rows = steps.write(rows, "pending_month")
+            for group in [pending] if one_pass else [[m] for m in pending]:
+                self.ingest_months(rows.where(F.col("pending_month").isin([f"m{m}" for m in group])).drop("pending_month"), group, sources)
+        steps.drop()
         return pending
 
     def reingest(self, raw: DataFrame, month: str) -> None:

@@ -88,11 +88,11 @@ class Scratch:
         self._root = new_work_dir(spark, purpose)
         self._tables = 0
 
-    def write(self, df: DataFrame) -> DataFrame:
-        """``df``, written and read back."""
+    def write(self, df: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """``df``, written and read back; with ``partition_by``, filters on that column skip the other rows' files."""
         path = f"{self._root}/table-{self._tables}"
         self._tables += 1
-        df.write.parquet(path)
+        (df.write.partitionBy(partition_by) if partition_by else df.write).parquet(path)
         return self._spark.read.schema(df.schema).parquet(path)
 
     def drop(self) -> None:

@@ -147,3 +147,14 @@ def test_file_sent_again_with_other_values_replaces_its_rows(spark):
     # A null that moves from one field to another is a change too.
     moved = [(*other[:6], None, *other[7:]), (*other[:7], None, *other[8:])]
     assert job.run(frame(first[0], moved[0]), none) == ["201502"] == job.run(frame(first[0], moved[1]), none)
+
+
+def test_files_are_summed_up_once_however_many_months_they_bring(spark, monkeypatch):
+    sum_up, calls = SubscriberIngest._sources, []
+    monkeypatch.setattr(SubscriberIngest, "_sources", staticmethod(lambda raw: calls.append(raw) or sum_up(raw)))
+    months = ["201501", "201502", "", None]
+    raw = spark.createDataFrame([_row(m, str(i), "a") for i, m in enumerate(months)], SUBSCRIBERS)
+    none = spark.createDataFrame([], "imsi string, net int, sex int, age int, brand string, model string")
+    job = SubscriberIngest(spark, new_work_dir(spark, "test-summed-up"))
+    assert job.run(raw, none, one_pass=False) == ["", "201501", "201502"] and len(calls) == 1
+    assert job.usage().count() == 4 and job.run(raw, none) == []
