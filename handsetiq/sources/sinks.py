@@ -69,4 +69,5 @@ def upsert_table(updates: DataFrame, path: str, key: str, buckets: int = 16) ->
         kept = spark.read.schema(placed.schema).parquet(path).where(F.col("bucket").isin(touched))
         # Null keys are equal here, as they are when grouping.
         placed = kept.join(updates.select(F.col(key).alias("_key")), F.col(key).eqNullSafe(F.col("_key")), "left_anti").unionByName(placed)
-    replace_partitions(placed.repartition("bucket"), path, "bucket")
+    # One task a bucket; dealt by a hash, several buckets could meet in one.
+    replace_partitions(placed.repartitionById(buckets, "bucket"), path, "bucket")

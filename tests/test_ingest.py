@@ -158,3 +158,12 @@ def test_files_are_summed_up_once_however_many_months_they_bring(spark, monkeypa
     job = SubscriberIngest(spark, new_work_dir(spark, "test-summed-up"))
     assert job.run(raw, none, one_pass=False) == ["", "201501", "201502"] and len(calls) == 1
     assert job.usage().count() == 4 and job.run(raw, none) == []
+
+
+def test_each_bucket_is_written_by_a_task_of_its_own(spark):
+    from handsetiq.sources.sinks import upsert_table
+
+    path = f"{new_work_dir(spark, 'test-bucket-tasks')}/t"
+    upsert_table(spark.range(1000), path, "id", 16)
+    tasks = {r[0] for r in spark.read.parquet(path).selectExpr("regexp_extract(_metadata.file_name, 'part-([0-9]+)', 1)").collect()}
+    assert len(tasks) == 16
