@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from handsetiq.functions import cdr as cf
 from handsetiq.operators.components import connected
-from handsetiq.session import ensure_checkpoint_dir
+from handsetiq.session import Scratch, ensure_checkpoint_dir
 
 
 def vertices(calls: DataFrame) -> DataFrame:
@@ -55,10 +55,16 @@ def _all_vertices(edge_pairs: DataFrame) -> DataFrame:
 
 
 def connected_components(edge_pairs: DataFrame) -> DataFrame:
-    """Label every vertex with the smallest vertex of its undirected component."""
-    linked = connected(edge_pairs.select("send", "receive"))
-    alone = _all_vertices(edge_pairs)
-    return alone.join(linked, "id", "left").select(F.col("id").alias("number"), F.coalesce("component", "id").alias("component"))
+    """Label every vertex with the smallest vertex of its undirected component.
+
+    The pairs are written first, so that whatever they derive from is computed once.
+    """
+    steps, result = Scratch(edge_pairs.sparkSession, "linked-numbers"), Scratch(edge_pairs.sparkSession, "number-components")
+    pairs = steps.write(edge_pairs.select("send", "receive").distinct())
+    joined = _all_vertices(pairs).join(connected(pairs), "id", "left")
+    found = result.write(joined.select(F.col("id").alias("number"), F.coalesce("component", "id").alias("component")))
+    steps.drop()
+    return found
 
 
 def pagerank(

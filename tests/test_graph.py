@@ -80,3 +80,17 @@ def test_size_estimates_stay_small_over_many_rounds(spark):
 def test_links_without_two_ends_connect_nothing(spark):
     links = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "a long, b long")
     assert connected(links).collect() == []
+
+
+def test_components_compute_their_pairs_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    pairs = spark.createDataFrame([("1", "2"), ("3", "2"), ("4", "4")], "send string, receive string")
+    found = graph.connected_components(pairs.mapInPandas(counted, pairs.schema))
+    assert {tuple(r) for r in found.collect()} == {("1", "1"), ("2", "1"), ("3", "1"), ("4", "4")}
+    assert read.value == 3
