@@ -13,7 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from handsetiq.operators import boosting, forecast, metrics
+from handsetiq.operators import boosting, features, forecast, metrics
 from handsetiq.operators import model as model_ops
 from handsetiq.operators import usage as usage_ops
 from handsetiq.plans import subscribers
@@ -61,7 +61,7 @@ def train_test_features(spark: SparkSession, base_dir: str, train_month: str, te
     Both months share one scan, one deduplication and one look-back window; the
     cache (two months of feature rows) serves fitting and scoring.
     """
-    feats = subscribers.features_for_months(spark, base_dir, sorted({train_month, test_month})).cache()
+    feats = subscribers.features_for_months(spark, base_dir, [train_month, test_month]).cache()
     return feats.where(F.col("month") == train_month), feats.where(F.col("month") == test_month)
 
 
@@ -99,14 +99,20 @@ def score_month(spark: SparkSession, base_dir: str, model_dir: str, month: str)
 def score_next_month(spark: SparkSession, base_dir: str, month: str = "201505", model_dir: str | None = None) -> DataFrame:
     """Score a later month with the kept model; a model is fitted only if there is none yet.
 
-    In that case the features of both months are built in one pass.
+    In that case the usage history and the profiles are derived once for both months.
     """
     model_dir = model_dir or model_folder(spark, base_dir, QUICK_ROUNDS, DEPTH)
     if is_written(spark, f"{model_dir}/metadata"):
         return score_month(spark, base_dir, model_dir, month)
-    train, later = train_test_features(spark, base_dir, subscribers.TRAIN_MONTH, month)
-    model_ops.fit_handset_model(train, maxIter=QUICK_ROUNDS, maxDepth=DEPTH).write().overwrite().save(model_dir)
-    return model_ops.score_features(PipelineModel.load(model_dir), later).select("IMSI", "is_change", "score")
+    steps, result = Scratch(spark, "score-features"), Scratch(spark, "scores")
+    months = features.months_needed([subscribers.TRAIN_MONTH, month])
+    usage = steps.write(subscribers.usage_table(spark, base_dir).where(F.col("month").isin(months)))
+    profiles = steps.write(subscribers.profile_table(spark, base_dir))
+    table = lambda m: features.feature_table(usage, profiles, subscribers.catalog_table(spark, base_dir), m)
+    model_ops.fit_handset_model(table(subscribers.TRAIN_MONTH), maxIter=QUICK_ROUNDS, maxDepth=DEPTH).write().overwrite().save(model_dir)
+    found = result.write(model_ops.score_features(PipelineModel.load(model_dir), table(month)).select("IMSI", "is_change", "score"))
+    steps.drop()
+    return found
 
 
 def fit_forecast(
