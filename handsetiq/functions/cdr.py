@@ -32,9 +32,18 @@ def field(fields: Column, i: int) -> Column:
     return F.get(fields, i)
 
 
-def record_kind(fields: Column) -> Column:
-    """'call', 'sms' or null for a well-formed line's type field (exact match)."""
-    t = field(fields, 2)
+def is_well_formed(line: Column) -> Column:
+    """Whether a line has at least ``MIN_FIELDS`` fields.
+
+    A line with so many gets shorter when cut at its last required separator.
+    Filters on this need not split the line.
+    """
+    return F.substring_index(line, "|", MIN_FIELDS - 1) != line
+
+
+def record_kind(line: Column) -> Column:
+    """'call', 'sms' or null for a well-formed line's type field (exact match), read without splitting the line."""
+    t = F.substring_index(F.substring_index(line, "|", 3), "|", -1)
     return F.when(t == F.lit(CALL_TYPE), F.lit("call")).when(t == F.lit(SMS_TYPE), F.lit("sms"))
 
 

@@ -17,14 +17,13 @@ RECORD_COLUMNS = ["record_kind", "day", "terminal_type", "send", "receive", "sta
 
 def with_fields(lines: DataFrame) -> DataFrame:
     """Adds ``_f`` (the split fields) and ``_wellformed``."""
-    f = cf.split_fields(F.col("line"))
-    return lines.withColumn("_f", f).withColumn("_wellformed", F.size(F.col("_f")) >= cf.MIN_FIELDS)
+    return lines.withColumn("_f", cf.split_fields(F.col("line"))).withColumn("_wellformed", cf.is_well_formed(F.col("line")))
 
 
 def split_records(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Call and SMS records of a log, one per qualifying line occurrence."""
     x = with_fields(lines).where(F.col("_wellformed"))
-    x = x.withColumn("record_kind", cf.record_kind(F.col("_f"))).where(F.col("record_kind").isNotNull())
+    x = x.withColumn("record_kind", cf.record_kind(F.col("line"))).where(F.col("record_kind").isNotNull())
     return x.select(
         "record_kind",
         cf.field(F.col("_f"), 1).alias("day"),
@@ -54,7 +53,7 @@ def malformed_lines(lines: DataFrame) -> DataFrame:
 
 def lines_per_file(lines: DataFrame) -> DataFrame:
     """Per file: lines, malformed lines, calls and SMS, in one aggregation."""
-    x = with_fields(lines).withColumn("_k", F.when(F.col("_wellformed"), cf.record_kind(F.col("_f"))))
+    x = with_fields(lines).withColumn("_k", F.when(F.col("_wellformed"), cf.record_kind(F.col("line"))))
     return x.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(~F.col("_wellformed"), 1)).alias("malformed"),

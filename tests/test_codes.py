@@ -46,3 +46,12 @@ def test_cdr_helpers(spark):
     assert got == [120, 30, None, None]
     f = _eval(spark, lambda c: F.size(cf.split_fields(c)), ["a|b||", "", "|"])
     assert f == [4, 1, 2]
+
+def test_log_filters_agree_with_the_split_line(spark):
+    """Made-up lines with 12 to 14 fields, short ones, and types that only begin alike."""
+    lines = ["|".join(["1", "20150101", kind, *[""] * (n - 3)]) for n in (12, 13, 14) for kind in ("A1CALL", "A1SMS", "A1CALLX", "")]
+    lines += ["", "|", "a|b", "A1CALL", "|" * 12, None]
+    fields = [line.split("|") if line is not None else None for line in lines]
+    assert _eval(spark, cf.is_well_formed, lines) == [f and len(f) >= 13 for f in fields]
+    kinds = {"A1CALL": "call", "A1SMS": "sms"}
+    assert _eval(spark, lambda c: F.when(cf.is_well_formed(c), cf.record_kind(c)), lines) == [kinds.get(f[2]) if f and len(f) >= 13 else None for f in fields]

@@ -66,3 +66,9 @@ def test_pagerank_iterations_move_only_messages(spark, monkeypatch):
     for plan in iterations:
         assert not re.search(r"hashpartitioning\(src#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
         assert not re.search(r"hashpartitioning\(id#\d+, \d+\), ENSURE_REQUIREMENTS", plan)
+
+
+def test_log_lines_are_chosen_before_they_are_split(spark):
+    records = cdr.split_cdr_log(spark, compare.data_dir("sf0.001")).where("record_kind = 'call'")
+    conditions = re.findall(r"Condition : (.*)", records._jdf.queryExecution().explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    assert conditions and not any("split(" in c for c in conditions)
