@@ -104,7 +104,8 @@ class SubscriberIngest:
         blank = self.spark.createDataFrame([(None, None, None, m) for m in months], QUARANTINE_SCHEMA)
         replace_partitions(report.select("file_name", "IMSI", "problem", "month").unionByName(blank), self.quarantine_path, "month")
         again = sorted(set(months) & set(self.completed_months()))
-        self.profiles.merge(profile_rows(self._stored().where(_among(F.col("month"), months))))
+        # The usage table holds a subscriber once a month; only null and empty months are taken together.
+        self.profiles.merge(profile_rows(self._stored().where(_among(F.col("month"), months))), one_each=len(months) == 1 and months != [""])
         if again:
             self.profiles.derive_again(_among(F.col("src.month"), again), self._stored())
         brought = self._sources(rows) if sources is None else sources.where(_among(F.col("month"), months))

@@ -70,11 +70,14 @@ class ProfileTable:
         """The current-profile table (IMSI, net, sex, age, brand, model)."""
         return self.rows().where(~F.col("gone")).select(*PROFILE_COLUMNS)
 
-    def merge(self, candidates: DataFrame) -> None:
-        """Take in the newest of the candidate rows wherever it is newer than the subscriber's current one."""
+    def merge(self, candidates: DataFrame, one_each: bool = False) -> None:
+        """Take in the newest of the candidate rows wherever it is newer than the subscriber's current one.
+
+        With ``one_each`` the candidates hold each IMSI once, so none has to be chosen.
+        """
         now = self.rows().where(~F.col("gone")).select("IMSI", F.col("src").alias("_now"), F.lit(True).alias("_known"))
         newer = F.col("_known").isNull() | F.coalesce(F.struct("src") > F.struct("_now"), F.lit(False))
-        self._upsert(newest(candidates).join(now, "IMSI", "left").where(newer).drop("_now", "_known"))
+        self._upsert((candidates if one_each else newest(candidates)).join(now, "IMSI", "left").where(newer).drop("_now", "_known"))
 
     def derive_again(self, replaced: Column, usage: DataFrame) -> None:
         """Choose anew the profiles that came from rows for which ``replaced`` holds, a condition on ``src``.

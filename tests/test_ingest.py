@@ -167,3 +167,18 @@ def test_each_bucket_is_written_by_a_task_of_its_own(spark):
     upsert_table(spark.range(1000), path, "id", 16)
     tasks = {r[0] for r in spark.read.parquet(path).selectExpr("regexp_extract(_metadata.file_name, 'part-([0-9]+)', 1)").collect()}
     assert len(tasks) == 16
+
+
+def test_profiles_of_a_single_month_are_not_grouped_again(spark, monkeypatch):
+    from handsetiq.operators import profile_table
+
+    choose, calls = profile_table.newest, []
+    monkeypatch.setattr(profile_table, "newest", lambda rows: calls.append(rows) or choose(rows))
+    none = spark.createDataFrame([], "imsi string, net int, sex int, age int, brand string, model string")
+    job = SubscriberIngest(spark, new_work_dir(spark, "test-one-month"))
+    rows = [_row("201501", "1", "a"), _row("201501", "1", "b", "f_2.csv"), _row("201502", "2", "c"), _row("201502", "1", "d")]
+    job.run(spark.createDataFrame(rows, SUBSCRIBERS), none, one_pass=False)
+    assert {r["IMSI"]: r["model"] for r in job.profiles.current().collect()} == {"1": "d", "2": "c"} and not calls
+    # Null and empty months are taken together, so one subscriber may have two rows.
+    job.run(spark.createDataFrame([_row(None, "3", "e"), _row("", "3", "f", "f_2.csv")], SUBSCRIBERS), none)
+    assert [r["model"] for r in job.profiles.current().where("IMSI = '3'").collect()] == ["f"] and len(calls) == 1
