@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from handsetiq.llm.columns import column, text_or_empty
-from handsetiq.llm.word_tokens import word_tokenizer
+from handsetiq.llm.word_tokens import slices, word_tokenizer
 
-SLICE = 512
 PIECE = [("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary())]
 
 
@@ -111,8 +110,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, key: str = "doc
         packer = HarmonicPacker(TaskContext.get().partitionId() << 40, capacity, slack)
         as_batch = lambda pieces: pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*pieces), schema)], schema=schema)
         for batch in batches:
-            for at in range(0, batch.num_rows, SLICE):
-                part = batch.slice(at, SLICE)
+            for part in slices(batch):
                 done = [p for k, ids in zip(part["key"].to_pylist(), encoder.encode(part["text"].to_pylist())) for p in packer.add(k, ids)]
                 if done:
                     yield as_batch(done)

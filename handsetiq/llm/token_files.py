@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from handsetiq.llm.columns import column, text_or_empty
 from handsetiq.llm.storage import open_store
-from handsetiq.llm.word_tokens import word_tokenizer
+from handsetiq.llm.word_tokens import slices, word_tokenizer
 
 # Magic numbers of the Zstandard formats: a skippable frame, one with the seek table, and the table's end.
 KEYS_FRAME, TABLE_FRAME, TABLE_END = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
@@ -32,7 +32,6 @@ ENTRY = np.dtype([("stored", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 KEY = np.dtype([("key", "<i8"), ("null", "u1")])
 FOOTER = 9
 BATCH_BYTES = 16_000_000
-SLICE = 512
 
 
 def _skippable(magic: int, payload: bytes) -> bytes:
@@ -115,8 +114,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
         with store.open_output_stream(f"{folder}/{name}", compression=None) as sink:
             writer = TokenFileWriter(sink)
             for batch in batches:
-                for at in range(0, batch.num_rows, SLICE):
-                    part = batch.slice(at, SLICE)
+                for part in slices(batch):
                     for k, ids in zip(part["key"].to_pylist(), encoder.encode(part["text"].to_pylist())):
                         writer.add(k, ids)
             documents = writer.finish()

@@ -19,12 +19,23 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 REMEMBERED_WORDS = 500_000
+#: Texts encoded at once: the more there are, the fewer words are looked up again, but they take several times this room.
+SLICE_BYTES = 6_000_000
 #: Longer texts are encoded in pieces of about so many characters, cut at white space.
 PIECE = 2_000_000
 #: A vocabulary that joins words, keeps white space or marks beginnings encodes this otherwise than word by word.
 PROBE = "The fox's den, far away,\nis 42 km  off. No one's there: \u00dcber den Berg"
 
 
+def slices(batch: pa.RecordBatch, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in order, in parts whose texts hold about ``SLICE_BYTES``."""
+    size = pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    part = (np.cumsum(size) - size) // SLICE_BYTES
+    edges = [*np.flatnonzero(np.diff(part, prepend=-1)).tolist(), batch.num_rows]
+    for start, end in zip(edges, edges[1:]):
+        yield batch.slice(start, end - start)
+
+
 def _pieces(text: str) -> Iterator[str]:
     start = 0
     while len(text) - start > PIECE:

@@ -6,6 +6,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,13 @@ def test_merged_spans():
     assert repeated_passages.merged_spans(spans) == [(0, 4), (5, 12), (20, 30)] and repeated_passages.merged_spans(spans[:0]) == []
 
 
+def test_texts_are_encoded_together_up_to_a_size(monkeypatch):
+    sizes = lambda texts: [part.num_rows for part in word_tokens.slices(pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())}))]
+    assert sizes(["a b"] * 5000) == [5000] and sizes([]) == []
+    monkeypatch.setattr(word_tokens, "SLICE_BYTES", 10)
+    assert sizes(["abcdef", None, "abcdef", "", "x" * 50, "y"]) == [3, 2, 1]
+
+
 def test_long_text_is_encoded_in_pieces(monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["one two, three\nfour " * 40, "x" * 90, None, "", "a " * 31]
