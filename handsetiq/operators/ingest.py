@@ -125,19 +125,23 @@ class SubscriberIngest:
         output; otherwise they are ingested one at a time in order. Both give
         the same tables. Returns the months ingested by this call.
 
-        ``raw`` is read twice, whatever the number of months: to see what its files
-        bring, and to set the rows of the pending months aside, each month on its own.
+        The rows of the pending months are set aside, each month on its own. A new
+        store needs them all, so ``raw`` is read once, and what its files bring is
+        seen from the rows set aside. Later ``raw`` is first read for news alone.
         """
         self.profiles.initialize(stored)
         steps = Scratch(self.spark, "pending-months")
+        # Partitions don't tell empty text from null, so the month itself stays a column.
+        raw = raw.withColumn("pending_month", F.concat(F.lit("m"), F.coalesce("month", F.lit(""))))
+        is_new = not is_written(self.spark, self.files_path)
+        if is_new:
+            raw = steps.write(raw, "pending_month")
         sources = steps.write(self._sources(raw))
         news = {m or "" for m in self.months_with_news(sources)}
         wanted = news if months is None else news & {m or "" for m in months}
         pending = sorted(m for m in wanted if stop_after is None or m <= stop_after)
         if pending:
-            # Partitions don't tell empty text from null, so the month itself stays a column.
-            rows = raw.where(_among(F.col("month"), pending)).withColumn("pending_month", F.concat(F.lit("m"), F.coalesce("month", F.lit(""))))
-            rows = steps.write(rows, "pending_month")
+            rows = raw if is_new else steps.write(raw.where(_among(F.col("month"), pending)), "pending_month")
             for group in [pending] if one_pass else [[m] for m in pending]:
                 self.ingest_months(rows.where(F.col("pending_month").isin([f"m{m}" for m in group])).drop("pending_month"), group, sources)
         steps.drop()

@@ -32,9 +32,12 @@ def profile_rows(coded: DataFrame) -> DataFrame:
 
 
 def newest(rows: DataFrame) -> DataFrame:
-    """Per IMSI the row with the greatest ``src`` (null lowest); a partial aggregate."""
+    """Per IMSI the row with the greatest ``src`` (null lowest).
+
+    Rows are brought together by a hash of the IMSI and sorted once, by that hash first.
+    """
     rest = [c for c in rows.columns if c not in ("IMSI", "src")]
-    return rows.groupBy("IMSI").agg(F.max(F.struct("src", *rest)).alias("_w")).select("IMSI", *[F.col(f"_w.{c}").alias(c) for c in rows.columns if c != "IMSI"])
+    return rows.withColumn("_key", F.xxhash64("IMSI")).repartition("_key").groupBy("_key", "IMSI").agg(F.max(F.struct("src", *rest)).alias("_w")).select("IMSI", *[F.col(f"_w.{c}").alias(c) for c in rows.columns if c != "IMSI"])
 
 
 class ProfileTable:

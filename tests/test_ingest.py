@@ -3,6 +3,8 @@
 import re
 
 import compare
+from pyspark.sql import functions as F
+
 from handsetiq.operators.ingest import SubscriberIngest
 from handsetiq.plans import ingest, oracles
 from handsetiq.session import new_work_dir
@@ -182,3 +184,29 @@ def test_profiles_of_a_single_month_are_not_grouped_again(spark, monkeypatch):
     # Null and empty months are taken together, so one subscriber may have two rows.
     job.run(spark.createDataFrame([_row(None, "3", "e"), _row("", "3", "f", "f_2.csv")], SUBSCRIBERS), none)
     assert [r["model"] for r in job.profiles.current().where("IMSI = '3'").collect()] == ["f"] and len(calls) == 1
+
+
+def test_a_new_store_reads_its_files_once(spark):
+    none = spark.createDataFrame([], "imsi string, net int, sex int, age int, brand string, model string")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(imsi):
+        seen.add(1)
+        return imsi
+
+    rows = [_row("201501", "1", "a"), _row("201502", "1", "b"), _row("201502", "2", "c"), _row(None, "3", "d")]
+    raw = spark.createDataFrame(rows, SUBSCRIBERS).withColumn("imsi", F.udf(count, "string").asNondeterministic()("imsi"))
+    job = SubscriberIngest(spark, new_work_dir(spark, "test-one-read"))
+    assert job.run(raw, none) == ["", "201501", "201502"] and seen.value == len(rows)
+    assert {r["IMSI"]: r["model"] for r in job.profiles.current().collect()} == {"1": "b", "2": "c", "3": "d"}
+    assert job.run(raw, none) == []
+
+
+def test_rows_are_sorted_once_to_choose_among_them(spark):
+    from handsetiq.operators import profile_table, usage
+
+    raw = spark.createDataFrame([_row("201501", "1", "a"), _row("201501", "1", "b", "f_2.csv")], SUBSCRIBERS)
+    chosen = usage.usage_rows_with_source(raw)
+    for df in (chosen, profile_table.newest(profile_table.profile_rows(usage.coded_rows(raw)))):
+        assert df._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+        assert [r["model"] for r in df.collect()] == ["b"]
