@@ -1,9 +1,9 @@
 """Fast encoding with a word-level BPE vocabulary.
 
 For vocabularies that drop white space and never join words across it, a text's
-ids are the ids of its words in a row. Words repeat: those of a batch are first
-numbered by Arrow, each is looked up once among the words that the Python worker
-remembers, and only new ones go to the tokenizer.
+ids are the ids of its words in a row. Words repeat: Arrow numbers those of a
+batch together with the words that the Python worker remembers, and only new ones
+go to the tokenizer.
 """
 
 from __future__ import annotations
@@ -18,7 +18,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-REMEMBERED_WORDS = 500_000
+#: Beyond so many, only the words of the last texts are remembered.
+REMEMBERED_WORDS = 1_000_000
+WORDS_AT_ONCE = 100
 #: Texts encoded at once: the more there are, the fewer words are looked up again, but they take several times this room.
 SLICE_BYTES = 6_000_000
 #: Longer texts are encoded in pieces of about so many characters, cut at white space.
@@ -53,36 +55,41 @@ class WordTokenizer:
     def __init__(self, path: str, end_id: int):
         self._tokenizer = Tokenizer.from_file(path)
         self._end = array("I", [end_id]).tobytes()
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-        if self.encode([PROBE]) != [array("I", [*self._tokenizer.encode(PROBE, add_special_tokens=False).ids, end_id]).tobytes()]:
+        # Distinct words, and the ids of each as bytes.
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+        ids = lambda text: self._tokenizer.encode(text, add_special_tokens=False).ids
+        whole = ids(PROBE)
+        if whole != [i for word in PROBE.split() for i in ids(word)] or self.encode([PROBE]) != [array("I", [*whole, end_id]).tobytes()]:
             raise ValueError(f"{path} doesn't encode texts word by word")
 
-    def _word_ids(self, words: list[str]) -> list[bytes]:
-        if len(self._known) + len(words) > REMEMBERED_WORDS // 2:
-            # Words of the older half that come up again move to the newer one.
-            self._older, self._known = self._known, {}
-        known, older = self._known, self._older
-        ids = [known.get(w) or older.get(w) for w in words]
-        new = [i for i, found in enumerate(ids) if found is None]
-        for i, found in zip(new, self._tokenizer.encode_batch_fast([words[i] for i in new], add_special_tokens=False)):
-            # The end id is kept too, so that no entry is empty.
-            ids[i] = array("I", found.ids).tobytes() + self._end
-        known.update(zip(words, ids))
-        return ids
+    def _word_ids(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each word. Many are encoded as one text, since a text costs more than a word; an id's place tells its word."""
+        room = pc.utf8_length(words).to_numpy() + 1
+        starts, edges = np.cumsum(room) - room, np.r_[np.arange(0, len(words), WORDS_AT_ONCE), len(words)]
+        texts = pc.binary_join(pa.LargeListArray.from_arrays(edges, words), pa.scalar(" ", pa.large_string())).to_pylist()
+        ids, places = array("I"), array("q")
+        for begin, found in zip(starts[edges[:-1]].tolist(), self._tokenizer.encode_batch(texts, add_special_tokens=False)):
+            ids.extend(found.ids)
+            places.extend([begin + at for at, _ in found.offsets])
+        ends = np.searchsorted(np.frombuffer(places, np.int64), np.r_[starts, room.sum()]) * ids.itemsize
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(ids)])
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
-        words = split.flatten().dictionary_encode()
-        ids = self._word_ids(words.dictionary.to_pylist())
-        room, number = np.fromiter(map(len, ids), np.int64, len(ids)) // 4, words.indices.to_numpy()
-        held = (room - 1)[number]
-        ends = np.cumsum(held)
-        place = np.arange(ends[-1] if len(ends) else 0)
-        place += np.repeat((np.cumsum(room) - room)[number] - (ends - held), held)
-        found = np.frombuffer(b"".join(ids), np.uint32)[place]
-        edges = np.r_[0, ends][np.asarray(split.offsets) - split.offsets[0].as_py()]
-        return [found[a:b].tobytes() for a, b in zip(edges[:-1].tolist(), edges[1:].tolist())]
+        # Remembered words come first and keep their numbers, new ones follow.
+        words = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
+        number = words.indices[len(self._words) :]
+        if new := len(words.dictionary) - len(self._words):
+            self._ids = pa.concat_arrays([self._ids, self._word_ids(words.dictionary[-new:])])
+            self._words = words.dictionary
+        found = self._ids.take(number)
+        if len(self._words) > REMEMBERED_WORDS:
+            last = number.unique()
+            self._words, self._ids = self._words.take(last), self._ids.take(last)
+        _, ends, ids = found.buffers()
+        edges = np.frombuffer(ends, np.int64)[np.asarray(split.offsets) - split.offsets[0].as_py()].tolist()
+        ids = memoryview(ids)
+        return [bytes(ids[a:b]) for a, b in zip(edges, edges[1:])]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null and empty texts have only the end id."""

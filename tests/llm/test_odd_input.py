@@ -83,6 +83,31 @@ def test_long_text_is_encoded_in_pieces(monkeypatch):
         word_tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), 2)
 
 
+def test_new_words_are_encoded_many_at_once(monkeypatch):
+    class Counting:
+        def __init__(self, tokenizer):
+            self._tokenizer, self.texts = tokenizer, 0
+
+        def __getattr__(self, name):
+            def encode(texts, **options):
+                self.texts += len(texts)
+                return getattr(self._tokenizer, name)(texts, **options)
+
+            return encode
+
+    encoder = word_tokens.WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2)
+    plain, encoder._tokenizer = encoder._tokenizer, Counting(encoder._tokenizer)
+    # Made-up words, some with characters that the vocabulary composes, splits or drops.
+    texts = [" ".join(f"w{i}x{i * j}" for j in range(50)) for i in range(40)] + ["e\u0301 \u0344a \u0130s\t\u0958  \u200b\n\u1e9b\u0323 it's<|endoftext|>so", "\t", " ", ""]
+    want = [np.array([*found.ids, 2], np.uint32).tobytes() for found in plain.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == want and 0 < encoder._tokenizer.texts < 40
+    known = encoder._tokenizer.texts
+    assert encoder.encode(texts[::-1]) == want[::-1] and encoder._tokenizer.texts == known
+    monkeypatch.setattr(word_tokens, "REMEMBERED_WORDS", 10)
+    for text, ids in zip(texts * 2, want * 2):
+        assert encoder.encode([text]) == [ids]
+
+
 def test_exact_copies_match_brute_force(spark):
     rnd = np.random.default_rng(6)
     rows = [(i, "".join(rnd.choice(["a", "b", " ", "\t", "é"], size=rnd.integers(0, 5)))) for i in range(200)] + [(200, None)]
